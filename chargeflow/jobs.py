@@ -14,7 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.plans import gold, layers
+from chargeflow.plans import gold, history, layers, merges
+from chargeflow.session import run_folder, work_dir
 from chargeflow.sources import landing
 
 # The landing folder the feed's snapshots are written to.
@@ -167,3 +168,113 @@ def assign_timezone(spark: SparkSession, folder: str) -> DataFrame:
     t = FeedTables(spark, folder)
     pts = t.records.select("AddressInfo.Latitude", "AddressInfo.Longitude")
     return assign(pts, t.zones, lat="Latitude", lon="Longitude")
+
+
+# ---------------------------------------------------------------- history
+
+
+def _snapshot_files(records: DataFrame) -> list[tuple[str, object]]:
+    """Landed files in snapshot-time order; one row per file reaches the driver."""
+    idx = history.snapshot_index(records).orderBy("snap_idx").collect()
+    return [(r["source_file"], r["snapshot_at"]) for r in idx]
+
+
+def _settle(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition a fold step's result by its key and checkpoint it, so each
+    step starts from a short lineage and a fixed number of partitions."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys).checkpoint()
+
+
+def snapshot_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return history.snapshot_inventory(FeedTables(spark, folder).records)
+
+
+def deduplicate_snapshot_records(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedTables(spark, folder)
+    kept, quarantine = history.deduplicate_records(t.records)
+    out = run_folder(spark, "dedup")
+    kept.write.mode("overwrite").parquet(f"{out}/records")
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/records").select(
+        "source_file", "ID", "UUID", "OperatorID", "DateLastStatusUpdate", "record_count")
+
+
+def duplicate_record_report(spark: SparkSession, folder: str) -> DataFrame:
+    return history.duplicate_record_report(FeedTables(spark, folder).records)
+
+
+def field_fill_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return history.field_fill_rates(FeedTables(spark, folder).records)
+
+
+def removed_sites(spark: SparkSession, folder: str) -> DataFrame:
+    return history.removed_sites(FeedTables(spark, folder).records)
+
+
+def site_churn_per_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return history.site_churn_per_snapshot(FeedTables(spark, folder).records)
+
+
+def operator_site_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return history.operator_site_trend(FeedTables(spark, folder).records)
+
+
+def connection_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    return history.connection_change_log(FeedTables(spark, folder).records)
+
+
+def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedTables(spark, folder)
+    diff = history.snapshot_diff(t.records)
+    out = run_folder(spark, "snapshot-diff")
+    diff.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def location_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold every snapshot, oldest first, into the current-sites table."""
+    records = FeedTables(spark, folder).records
+    used = history.used_records(records, ["UUID", "OperatorID", "OperatorInfo", "AddressInfo"])
+    used = used.withColumnRenamed("source_file", "_file")
+    work_dir(spark)
+    current = spark.createDataFrame([], merges.CURRENT_SITES_SCHEMA)
+    newest = None
+    for path, at in _snapshot_files(records):
+        newest = at if newest is None else max(newest, at)
+        incoming = merges.site_view(used.where(F.col("_file") == path))
+        current = _settle(merges.upsert_sites(current, incoming, at, newest), "ID")
+    return current
+
+
+def location_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold every snapshot, oldest first, into the site version history."""
+    records = FeedTables(spark, folder).records
+    content = history.content_columns(records)
+    used = history.used_records(records, [c for c in content if c != "ID"])
+    used = used.withColumnRenamed("source_file", "_file")
+    work_dir(spark)
+    hist = spark.createDataFrame([], merges.HISTORY_SCHEMA)
+    for path, at in _snapshot_files(records):
+        incoming = merges.history_view(used.where(F.col("_file") == path), content)
+        hist = _settle(merges.scd2_merge(hist, incoming, at), "ID")
+    return hist.drop("content_hash")
+
+
+def connector_units_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold every snapshot's units, oldest first, into the current units table."""
+    records = FeedTables(spark, folder).records
+    work_dir(spark)
+    current = spark.createDataFrame([], merges.UNITS_SCHEMA)
+    for path, _ in _snapshot_files(records):
+        incoming = merges.snapshot_units(records.where(F.col("source_file") == path))
+        merged = merges.merge_units(current, incoming)
+        current = _settle(merged.where(F.col("action") != "delete").drop("action"), *merges.UNIT_KEY)
+    return current
+
+
+def bronze_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedTables(spark, folder)
+    out = run_folder(spark, "bronze-history")
+    return merges.backfill_bronze_history(spark, t.records, t.snapshots, f"{out}/history",
+                                          f"{out}/ledger", t.run_at)

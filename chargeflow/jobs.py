@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.plans import gold, history, layers, merges
+from chargeflow.plans import gold, history, layers, merges, reports
 from chargeflow.session import run_folder, work_dir
 from chargeflow.sources import landing
 
@@ -278,3 +278,90 @@ def bronze_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "bronze-history")
     return merges.backfill_bronze_history(spark, t.records, t.snapshots, f"{out}/history",
                                           f"{out}/ledger", t.run_at)
+
+
+# ---------------------------------------------------------------- newest-snapshot reports
+
+
+def _distinct_newest(t: FeedTables) -> DataFrame:
+    """The newest snapshot with records identical in every field counted once."""
+    return t.newest_records.dropDuplicates()
+
+
+def validate_snapshot_records(spark: SparkSession, folder: str) -> DataFrame:
+    _, quarantine = reports.validate_records(FeedTables(spark, folder).newest_records)
+    return reports.broken_rules(quarantine)
+
+
+def connection_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.connection_id_conflicts(FeedTables(spark, folder).newest_records)
+
+
+def connector_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.connector_id_collisions(FeedTables(spark, folder).newest_records)
+
+
+def connections_without_units(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.connections_without_units(FeedTables(spark, folder).newest_records)
+
+
+def locations_without_connections(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.locations_without_connections(FeedTables(spark, folder).newest_records)
+
+
+def number_of_points_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.number_of_points_mismatch(FeedTables(spark, folder).newest_records)
+
+
+def stale_status_sites(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedTables(spark, folder)
+    return reports.stale_status_sites(t.newest_records, t.latest.path)
+
+
+def state_value_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.state_value_variants(FeedTables(spark, folder).newest_records)
+
+
+def operator_title_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.operator_title_variants(FeedTables(spark, folder).records)
+
+
+def operator_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.operator_summary(_distinct_newest(FeedTables(spark, folder)))
+
+
+def top_operators_by_units(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_operators_by_units(_distinct_newest(FeedTables(spark, folder)))
+
+
+def top_cities_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_cities_per_state(FeedTables(spark, folder).newest_records)
+
+
+def connector_type_mix_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.connector_type_mix_by_state(_distinct_newest(FeedTables(spark, folder)))
+
+
+def power_capacity_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.power_capacity_by_state(_distinct_newest(FeedTables(spark, folder)))
+
+
+def status_mix_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.status_mix_by_state(FeedTables(spark, folder).newest_records)
+
+
+def grid_cell_density(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.grid_cell_density(_distinct_newest(FeedTables(spark, folder)))
+
+
+def power_class_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.power_class_by_snapshot(FeedTables(spark, folder).records)
+
+
+def invalid_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    from chargeflow.operators.geo import assign_timezone as assign
+    t = FeedTables(spark, folder)
+    newest = t.newest_records
+    lat, lon = F.col("AddressInfo.Latitude"), F.col("AddressInfo.Longitude")
+    zoned = assign(newest.select(lat.alias("latitude"), lon.alias("longitude")), t.zones)
+    return reports.invalid_coordinates(newest, zoned)

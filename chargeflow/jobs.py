@@ -14,9 +14,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.plans import gold, history, layers, merges, reports
+from chargeflow.plans import gold, history, layers, merges, refresh, reports
 from chargeflow.session import run_folder, work_dir
-from chargeflow.sources import landing
+from chargeflow.sources import api, landing, snapshots
 
 # The landing folder the feed's snapshots are written to.
 LANDING_FOLDER = "/data/landing/charge_sites/"
@@ -365,3 +365,44 @@ def invalid_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     lat, lon = F.col("AddressInfo.Latitude"), F.col("AddressInfo.Longitude")
     zoned = assign(newest.select(lat.alias("latitude"), lon.alias("longitude")), t.zones)
     return reports.invalid_coordinates(newest, zoned)
+
+
+# ---------------------------------------------------------------- feed responses
+
+
+def parse_api_responses(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedTables(spark, folder)
+    return api.site_summary(api.parse_responses(t.responses))
+
+
+def api_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return api.fetch_outcomes(FeedTables(spark, folder).responses)
+
+
+def write_landing_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the usable feed responses as one snapshot, stamped with the time the
+    last usable response arrived, in a fresh landing folder."""
+    t = FeedTables(spark, folder)
+    chosen = api.classify_responses(t.responses).where(F.col("usable"))
+    run_at = chosen.agg(F.max("fetched_at")).first()[0]
+    if run_at is None:
+        raise landing.NoSnapshotError("no usable feed response to land")
+    landing_dir = run_folder(spark, "landing")
+    path = snapshots.write_snapshot(api.site_objects(t.responses), landing_dir, run_at)
+    return snapshots.snapshot_report(spark, path)
+
+
+# ---------------------------------------------------------------- refresh and views
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedTables(spark, folder)
+    out = run_folder(spark, "warehouse")
+    counts = refresh.full_refresh(spark, t.snapshots, t.records, t.zones, out, run_at=t.run_at)
+    return spark.createDataFrame(counts.collect(), counts.schema)
+
+
+def publish_gold_views(spark: SparkSession, folder: str) -> DataFrame:
+    full_refresh(spark, folder)
+    counts = refresh.publish_gold_views(spark)
+    return spark.createDataFrame(counts.collect(), counts.schema)

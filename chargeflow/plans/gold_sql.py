@@ -92,3 +92,20 @@ FROM location GROUP BY timezone"""
 
 ORPHAN_EVSE_SQL = "WITH " + EVSE_CTE + """
 SELECT evse_id, chargepoint_id FROM evse WHERE location_id IS NULL"""
+
+FULL_REFRESH_SQL = "WITH " + CONNECTOR_CTE + """
+SELECT 'bronze_poi' AS table_name, count(*) AS row_count FROM bronze
+UNION ALL SELECT 'charger_location', count(*) FROM location
+UNION ALL SELECT 'charger_evse', count(*) FROM evse
+UNION ALL SELECT 'charger_connector', count(*) FROM connector"""
+
+PUBLISH_GOLD_VIEWS_SQL = "WITH " + CONNECTOR_CTE + """,
+hier AS (SELECT l.location_id""" + HIERARCHY + """)
+SELECT 'charger_master_info' AS view_name, (SELECT count(*) FROM hier) AS row_count
+UNION ALL SELECT 'charger_count_by_state',
+  (SELECT count(*) FROM (SELECT DISTINCT l.county, c.power_type""" + HIERARCHY + """))
+UNION ALL SELECT 'charger_power_distribution',
+  (SELECT count(*) FROM (SELECT DISTINCT """ + SPEED_CASE_SQL.format(kw='power_kw', pt='power_type') + """ FROM connector))
+UNION ALL SELECT 'charging_stations_over_time',
+  (SELECT count(DISTINCT commissioned) FROM location)
+UNION ALL SELECT 'key_metrics', 1"""

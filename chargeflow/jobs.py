@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.plans import gold, history, layers, merges, refresh, reports
+from chargeflow.plans import approx, gold, history, layers, merges, overlap, refresh, reports, spatial
 from chargeflow.session import run_folder, work_dir
 from chargeflow.sources import api, landing, snapshots
 
@@ -406,3 +406,56 @@ def publish_gold_views(spark: SparkSession, folder: str) -> DataFrame:
     full_refresh(spark, folder)
     counts = refresh.publish_gold_views(spark)
     return spark.createDataFrame(counts.collect(), counts.schema)
+
+
+# ---------------------------------------------------------------- estimates and overlap
+
+
+def approx_distinct_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_by_state(FeedTables(spark, folder).records)
+
+
+def approx_power_quantiles_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_power_quantiles_by_state(_distinct_newest(FeedTables(spark, folder)))
+
+
+def approx_top_towns(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.top_towns(FeedTables(spark, folder).records)
+
+
+def operator_cell_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return overlap.operator_cell_overlap(FeedTables(spark, folder).newest_records)
+
+
+# ---------------------------------------------------------------- distances
+
+
+def site_pairs_within_100m(spark: SparkSession, folder: str) -> DataFrame:
+    work_dir(spark)
+    return spatial.pairs_within(spatial.site_points(FeedTables(spark, folder).newest_records), 100.0)
+
+
+def nearest_site_distance(spark: SparkSession, folder: str) -> DataFrame:
+    work_dir(spark)
+    pts = spatial.site_points(FeedTables(spark, folder).newest_records).checkpoint()
+    out = spatial.nearest(pts, pts, exclude_same_id=True)
+    return out.select("ID", "latitude", "longitude", F.col("target_id").alias("nearest_id"),
+                      "distance_km")
+
+
+def nearest_fast_charger(spark: SparkSession, folder: str) -> DataFrame:
+    work_dir(spark)
+    distinct = _distinct_newest(FeedTables(spark, folder))
+    pts = spatial.site_points(distinct).checkpoint()
+    units = reports.connection_rows(distinct.where(F.col("ID").isNotNull()), ["ID"])
+    fast_ids = units.where((F.col("power_type") == "DC") & (F.col("power_kw") >= 50)
+                           & (F.col("q") > 0)).select("ID").distinct()
+    fast = pts.join(fast_ids, "ID", "left_semi")
+    out = spatial.nearest(pts, fast, exclude_same_id=False)
+    return out.select("ID", "latitude", "longitude", F.col("target_id").alias("fast_id"),
+                      "distance_km")
+
+
+def duplicate_site_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    work_dir(spark)
+    return spatial.duplicate_site_clusters(FeedTables(spark, folder).newest_records)

@@ -14,7 +14,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.plans import approx, gold, history, layers, merges, overlap, refresh, reports, spatial
+from chargeflow.plans import (
+    approx,
+    gold,
+    history,
+    layers,
+    merges,
+    models,
+    overlap,
+    refresh,
+    reports,
+    spatial,
+)
 from chargeflow.session import run_folder, work_dir
 from chargeflow.sources import api, landing, snapshots
 
@@ -459,3 +470,17 @@ def nearest_fast_charger(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_site_clusters(spark: SparkSession, folder: str) -> DataFrame:
     work_dir(spark)
     return spatial.duplicate_site_clusters(FeedTables(spark, folder).newest_records)
+
+
+def connector_units(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.connector_units(_distinct_newest(FeedTables(spark, folder)))
+
+
+def site_kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    work_dir(spark)
+    pts = spatial.site_points(FeedTables(spark, folder).newest_records)
+    return models.kmeans_sites(pts, k=40)
+
+
+def impute_missing_power(spark: SparkSession, folder: str) -> DataFrame:
+    return models.impute_missing_power(_distinct_newest(FeedTables(spark, folder)))

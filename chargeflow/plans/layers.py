@@ -161,3 +161,18 @@ def hierarchy(location: DataFrame, evse: DataFrame, connector: DataFrame) -> Dat
     con = connector.select([F.col(c).alias(f"c_{c}") for c in connector.columns])
     j = loc.join(ev, loc["l_location_id"] == ev["e_location_id"], "inner")
     return j.join(con, j["e_evse_id"] == con["c_evse_id"], "inner")
+
+
+def connector_units(distinct_records: DataFrame) -> DataFrame:
+    """Physical units keyed safely by (site ID, connection ID, ordinal).
+
+    Unlike the connector table, nothing is joined back by connection ID, so a
+    connection ID shared by two sites cannot multiply rows, and the 64-bit IDs
+    never overflow.  Records identical in every field should be passed once."""
+    conns = distinct_records.select(F.col("ID").alias("location_id"), F.explode("Connections").alias("c"))
+    units = expand_by_quantity(conns, F.col("c.Quantity"))
+    return units.select(
+        "location_id", F.col("c.ID").alias("evse_id"), "ordinal",
+        normalize_power_type(F.col("c.CurrentType.Title")).alias("power_type"),
+        phase_from_current_type(F.col("c.CurrentTypeID")).alias("phase"),
+        power_decimal(F.col("c.PowerKW")).alias("power_kw"))

@@ -162,3 +162,8 @@ flagged AS (
   FROM p LEFT JOIN point_zone z ON p.latitude = z.lat AND p.longitude = z.lon
 )
 SELECT DISTINCT ID, latitude, longitude, problem FROM flagged WHERE problem IS NOT NULL"""
+
+CONNECTOR_UNITS_SQL = "WITH " + UNITS_CTE + """
+SELECT ID AS location_id, c.ID AS evse_id, ordinal::INTEGER AS ordinal, power_type,
+       CASE WHEN c.CurrentTypeID = 20 THEN 3 ELSE 1 END AS phase, power_kw
+FROM units"""

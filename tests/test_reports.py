@@ -27,6 +27,7 @@ CASES = [
     ("grid_cell_density", R.GRID_CELL_DENSITY_SQL),
     ("power_class_by_snapshot", R.POWER_CLASS_BY_SNAPSHOT_SQL),
     ("invalid_coordinates", R.INVALID_COORDINATES_SQL),
+    ("connector_units", R.CONNECTOR_UNITS_SQL),
 ]
 
 

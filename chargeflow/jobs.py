@@ -190,11 +190,15 @@ def _snapshot_files(records: DataFrame) -> list[tuple[str, object]]:
     return [(r["source_file"], r["snapshot_at"]) for r in idx]
 
 
-def _settle(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition a fold step's result by its key and checkpoint it, so each
-    step starts from a short lineage and a fixed number of partitions."""
+CHECKPOINT_EVERY = 3
+
+
+def _settle(df: DataFrame, step: int, last: bool, *keys: str) -> DataFrame:
+    """Hash-partition a fold step's result by its key, and checkpoint it every few
+    steps (and at the end), so the plan never carries more than a few merges."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *keys).checkpoint()
+    out = df.repartition(n, *keys)
+    return out.checkpoint() if last or step % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 else out
 
 
 def snapshot_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,15 +250,17 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 def location_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Fold every snapshot, oldest first, into the current-sites table."""
     records = FeedTables(spark, folder).records
-    used = history.used_records(records, ["UUID", "OperatorID", "OperatorInfo", "AddressInfo"])
-    used = used.withColumnRenamed("source_file", "_file")
     work_dir(spark)
+    used = history.used_records(records, ["UUID", "OperatorID", "OperatorInfo", "AddressInfo"])
+    used = used.withColumnRenamed("source_file", "_file").checkpoint()
     current = spark.createDataFrame([], merges.CURRENT_SITES_SCHEMA)
     newest = None
-    for path, at in _snapshot_files(records):
+    files = _snapshot_files(records)
+    for step, (path, at) in enumerate(files):
         newest = at if newest is None else max(newest, at)
         incoming = merges.site_view(used.where(F.col("_file") == path))
-        current = _settle(merges.upsert_sites(current, incoming, at, newest), "ID")
+        current = _settle(merges.upsert_sites(current, incoming, at, newest), step,
+                          step == len(files) - 1, "ID")
     return current
 
 
@@ -262,13 +268,17 @@ def location_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """Fold every snapshot, oldest first, into the site version history."""
     records = FeedTables(spark, folder).records
     content = history.content_columns(records)
-    used = history.used_records(records, [c for c in content if c != "ID"])
-    used = used.withColumnRenamed("source_file", "_file")
     work_dir(spark)
+    used = history.used_records(records, [c for c in content if c != "ID"])
+    # Hash every used record's content once; the fold then reads only the
+    # narrow history values of one snapshot per step.
+    views = merges.history_view(used, content, keep=["source_file"]) \
+        .withColumnRenamed("source_file", "_file").checkpoint()
     hist = spark.createDataFrame([], merges.HISTORY_SCHEMA)
-    for path, at in _snapshot_files(records):
-        incoming = merges.history_view(used.where(F.col("_file") == path), content)
-        hist = _settle(merges.scd2_merge(hist, incoming, at), "ID")
+    files = _snapshot_files(records)
+    for step, (path, at) in enumerate(files):
+        incoming = views.where(F.col("_file") == path).drop("_file")
+        hist = _settle(merges.scd2_merge(hist, incoming, at), step, step == len(files) - 1, "ID")
     return hist.drop("content_hash")
 
 
@@ -277,10 +287,12 @@ def connector_units_merge(spark: SparkSession, folder: str) -> DataFrame:
     records = FeedTables(spark, folder).records
     work_dir(spark)
     current = spark.createDataFrame([], merges.UNITS_SCHEMA)
-    for path, _ in _snapshot_files(records):
+    files = _snapshot_files(records)
+    for step, (path, _) in enumerate(files):
         incoming = merges.snapshot_units(records.where(F.col("source_file") == path))
         merged = merges.merge_units(current, incoming)
-        current = _settle(merged.where(F.col("action") != "delete").drop("action"), *merges.UNIT_KEY)
+        current = _settle(merged.where(F.col("action") != "delete").drop("action"), step,
+                          step == len(files) - 1, *merges.UNIT_KEY)
     return current
 
 

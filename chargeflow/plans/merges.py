@@ -78,14 +78,14 @@ HISTORY_VALUES = ["UUID", "OperatorID", "operator_title", "state", "latitude", "
                   "connection_count", "content_hash"]
 
 
-def history_view(used: DataFrame, content: list[str]) -> DataFrame:
+def history_view(used: DataFrame, content: list[str], keep: list[str] | None = None) -> DataFrame:
     """Used records as history values plus a SHA-256 of their whole content.
 
     The hash stands in for the content in comparisons, so the history table
     never stores the feed's long free-text fields."""
     digest = F.sha2(F.to_json(F.struct(*[c for c in content if c != "ID"])), 256)
     return used.select(
-        "ID", "UUID", "OperatorID", F.col("OperatorInfo.Title").alias("operator_title"),
+        *(keep or []), "ID", "UUID", "OperatorID", F.col("OperatorInfo.Title").alias("operator_title"),
         F.col("AddressInfo.StateOrProvince").alias("state"),
         F.col("AddressInfo.Latitude").alias("latitude"),
         F.col("AddressInfo.Longitude").alias("longitude"),

@@ -13,7 +13,7 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,9 +122,11 @@ def impute_missing_power(distinct_records: DataFrame, holdout_mod: int = 5,
         .withColumn("held_out", labelled & (F.col("connection_id") % holdout_mod == 0))
     train = e.where(F.col("_labelled") & ~F.col("held_out"))
     vec = VectorAssembler(inputCols=feature_columns(), outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="actual_kw", predictionCol="_pred",
-                       maxIter=60, maxDepth=6, stepSize=0.1, seed=seed, lossType="absolute")
-    model = Pipeline(stages=[vec, gbt]).fit(train)
+    # A random forest grows all its trees in the same passes over the data, so
+    # training costs a few distributed passes per tree level.
+    forest = RandomForestRegressor(featuresCol="features", labelCol="actual_kw", predictionCol="_pred",
+                                   numTrees=40, maxDepth=10, seed=seed)
+    model = Pipeline(stages=[vec, forest]).fit(train)
     targets = e.where(F.col("held_out") | ~F.col("_labelled"))
     pred = model.transform(targets)
     clipped = F.least(F.greatest(F.coalesce(F.col("_pred"), F.lit(0.0)), F.lit(0.0)), F.lit(1000.0))

@@ -26,7 +26,7 @@ from chargeflow.functions import EARTH_RADIUS_KM, haversine_km, valid_coordinate
 
 KM_PER_DEG = math.pi / 180.0 * EARTH_RADIUS_KM
 # Cell sizes of the nearest-neighbour ladder, in degrees; each divides 360.
-NEAREST_LEVELS = (0.005, 0.05, 0.5, 5.0, 90.0)
+NEAREST_LEVELS = (0.01, 0.2, 4.0, 90.0)
 
 
 def site_points(records: DataFrame) -> DataFrame:
@@ -130,6 +130,8 @@ def nearest(points: DataFrame, targets: DataFrame, exclude_same_id: bool,
         final = best.where(F.col("distance_km") <= F.lit(guaranteed_km))
         settled.append(final)
         remaining = remaining.join(final.select(*keys), keys, "left_anti").checkpoint()
+        if remaining.isEmpty():
+            break
     out = settled[0]
     for s in settled[1:]:
         out = out.unionByName(s)

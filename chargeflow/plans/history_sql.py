@@ -1,9 +1,9 @@
 """Reference SQL (DuckDB dialect) for the snapshot-history reports and tables.
 
 Statements over ``poi_records`` (and ``landing_files`` where a listing is
-needed), independent of the Spark code; the tests compare the two.  Where a
-contract leaves the choice among tied records open, the tests compare only
-the determined columns.
+needed), independent of the Spark code; the tests compare the two.  Where the
+choice among tied records is left open, the tests compare only the determined
+columns.
 """
 
 from chargeflow.plans.silver_sql import FEED_TIME_SQL, SNAPSHOTS_CTE

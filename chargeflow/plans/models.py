@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_REFINEMENTS = 200
+# Centroid movement (degrees) below which a refinement round counts as converged;
+# sums of the same points may differ in the last bits between runs.
+CONVERGED_SHIFT = 1e-10
 
 
 def _nearest_centroid(centroids: list[tuple[float, float]]) -> Column:
@@ -45,37 +48,25 @@ def kmeans_sites(points: DataFrame, k: int = 40, seed: int = 11) -> DataFrame:
                              F.lit(None).cast("double").alias("centroid_lat"),
                              F.lit(None).cast("double").alias("centroid_lon"))
     vec = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features")
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0).fit(vec.transform(coords))
+    model = KMeans(k=k, seed=seed, maxIter=20, tol=0.0).fit(vec.transform(coords))
     centroids = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     while len(centroids) < k:
         centroids.append(centroids[-1])
     pts = points.select("ID", "latitude", "longitude").checkpoint()
-    assigned = None
     for _ in range(MAX_REFINEMENTS):
-        step = pts.withColumn("cluster", _nearest_centroid(centroids).cast("int")).checkpoint()
+        # One aggregation per round: assign every point, then average per cluster.
+        # Assignment is a function of the centroids, so equal centroids mean a
+        # fixed point has been reached.
+        step = pts.withColumn("cluster", _nearest_centroid(centroids).cast("int"))
         means = {r["cluster"]: (r["a"], r["b"]) for r in step.groupBy("cluster").agg(
             F.avg("latitude").alias("a"), F.avg("longitude").alias("b")).collect()}
         empty = [i for i in range(k) if i not in means]
-        if empty:
-            cen = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in centroids])
-            far = step.withColumn("_c", cen[F.col("cluster")]).withColumn(
-                "_d", F.pow(F.col("latitude") - F.col("_c.a"), 2) + F.pow(F.col("longitude") - F.col("_c.b"), 2))
-            taken = set()
-            for i in empty:
-                row = far.where(~F.struct("latitude", "longitude").isin(
-                    [F.struct(F.lit(a), F.lit(b)) for a, b in taken]) if taken else F.lit(True)) \
-                    .orderBy(F.col("_d").desc()).select("latitude", "longitude").first()
-                taken.add((row["latitude"], row["longitude"]))
-                means[i] = (row["latitude"], row["longitude"])
+        for i in empty:
+            means[i] = _farthest_point(step, centroids, [means[j] for j in means if j in empty])
         new_centroids = [means[i] for i in range(k)]
-        moved = step.join(assigned, "ID", "left").where(
-            F.col("cluster") != F.col("_prev")).limit(1).count() if assigned is not None else 1
-        assigned = step.select("ID", F.col("cluster").alias("_prev"))
-        stable = moved == 0 and not empty and all(
-            math.isclose(a, c, abs_tol=1e-12) and math.isclose(b, d, abs_tol=1e-12)
-            for (a, b), (c, d) in zip(centroids, new_centroids))
+        shift = max(max(abs(a - c), abs(b - d)) for (a, b), (c, d) in zip(centroids, new_centroids))
         centroids = new_centroids
-        if stable:
+        if not empty and shift <= CONVERGED_SHIFT:
             break
     cen = F.array(*[F.struct(F.lit(a).alias("lat"), F.lit(b).alias("lon")) for a, b in centroids])
     final = pts.withColumn("cluster", _nearest_centroid(centroids).cast("int"))
@@ -84,6 +75,19 @@ def kmeans_sites(points: DataFrame, k: int = 40, seed: int = 11) -> DataFrame:
                         cen[F.col("cluster")]["lon"].alias("centroid_lon"))
 
 
+def _farthest_point(step: DataFrame, centroids: list[tuple[float, float]],
+                    taken: list[tuple[float, float]]) -> tuple[float, float]:
+    """The point farthest from its centroid (a distributed top-1), skipping
+    coordinates already used to reseed an empty cluster."""
+    cen = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in centroids])
+    far = step.withColumn("_c", cen[F.col("cluster")]).withColumn(
+        "_d", F.pow(F.col("latitude") - F.col("_c.a"), 2) + F.pow(F.col("longitude") - F.col("_c.b"), 2))
+    for a, b in taken:
+        far = far.where(~((F.col("latitude") == a) & (F.col("longitude") == b)))
+    row = far.orderBy(F.col("_d").desc()).select("latitude", "longitude").first()
+    return (row["latitude"], row["longitude"])
+
+
 FEATURES = ["ConnectionTypeID", "CurrentTypeID", "Voltage", "Amps", "LevelID"]
 
 

@@ -106,38 +106,45 @@ def nearest(points: DataFrame, targets: DataFrame, exclude_same_id: bool,
     """For every point, the closest target (ties to the smallest target ID).
 
     Returns ``ID, latitude, longitude, target_id, distance_km``; both NULL when
-    no eligible target exists.  Each level compares remaining points with the
-    targets in their neighbourhood and settles those whose best distance is
-    within the guaranteed radius; the final level's neighbourhood is the globe."""
-    remaining = points.select("ID", "latitude", "longitude")
+    no eligible target exists.  Each level finds, for every remaining point, its
+    best target among the neighbouring cells (one left join and one grouped
+    minimum, written once with ``checkpoint``).  Points whose best distance lies
+    within the level's guaranteed radius are settled; the others move on.  The
+    final level's neighbourhood is the whole globe."""
+    keys = ["ID", "latitude", "longitude"]
+    remaining = points.select(*keys)
     settled = []
     for i, cs in enumerate(levels):
         last = i == len(levels) - 1
-        guaranteed_km = cs * KM_PER_DEG
-        cand = _neighbourhood(remaining, targets, cs, last)
-        if exclude_same_id:
-            cand = cand.where(F.col("id_l") != F.col("id_r"))
-        best = cand.groupBy("id_l", "lat_l", "lon_l").agg(
-            F.min(F.struct("distance_km", "id_r")).alias("b"))
-        best = best.select(F.col("id_l").alias("ID"), F.col("lat_l").alias("latitude"),
-                           F.col("lon_l").alias("longitude"), F.col("b.id_r").alias("target_id"),
-                           F.col("b.distance_km").alias("distance_km"))
-        keys = ["ID", "latitude", "longitude"]
+        best = _best_in_neighbourhood(remaining, targets, cs, last, exclude_same_id).checkpoint()
         if last:
-            done = remaining.join(best, keys, "left")
-            settled.append(done.select(*keys, "target_id", "distance_km"))
+            settled.append(best)
             break
-        final = best.where(F.col("distance_km") <= F.lit(guaranteed_km))
-        settled.append(final)
-        remaining = remaining.join(final.select(*keys), keys, "left_anti").checkpoint()
+        done = F.col("distance_km") <= F.lit(cs * KM_PER_DEG)
+        settled.append(best.where(done))
+        remaining = best.where(~done | F.col("distance_km").isNull()).select(*keys)
         if remaining.isEmpty():
             break
     out = settled[0]
-    for s in settled[1:]:
-        out = out.unionByName(s)
+    for part in settled[1:]:
+        out = out.unionByName(part)
     return out
 
 
+def _best_in_neighbourhood(points: DataFrame, targets: DataFrame, cs: float, everything: bool,
+                           exclude_same_id: bool) -> DataFrame:
+    """Each point's closest target among its neighbourhood's candidates; points
+    without a candidate keep NULL target and distance."""
+    cand = _neighbourhood(points, targets, cs, everything)
+    if exclude_same_id:
+        cand = cand.where(F.col("id_l") != F.col("id_r"))
+    best = cand.groupBy("id_l", "lat_l", "lon_l").agg(F.min(F.struct("distance_km", "id_r")).alias("b"))
+    best = best.select(F.col("id_l").alias("ID"), F.col("lat_l").alias("latitude"),
+                       F.col("lon_l").alias("longitude"), F.col("b.id_r").alias("target_id"),
+                       F.col("b.distance_km").alias("distance_km"))
+    return points.join(best, ["ID", "latitude", "longitude"], "left")
+
+
 def _neighbourhood(points: DataFrame, targets: DataFrame, cs: float, everything: bool) -> DataFrame:
     """Candidate (point, target) pairs from the 3 x (2k+1) cells around each point;
     at the last level every target is a candidate of every remaining point."""

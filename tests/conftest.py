@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the feed tables and a DuckDB oracle.
+"""Shared fixtures: one local Spark session, the feed tables and DuckDB checks.
 
 The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 """

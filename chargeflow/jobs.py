@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargeflow.operators import latest_per_key
 from chargeflow.plans import (
     approx,
     gold,
@@ -251,14 +252,18 @@ def location_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Fold every snapshot, oldest first, into the current-sites table."""
     records = FeedTables(spark, folder).records
     work_dir(spark)
-    used = history.used_records(records, ["UUID", "OperatorID", "OperatorInfo", "AddressInfo"])
+    # Narrow each record to the table's columns before choosing the used record,
+    # so the shuffle never carries the feed's free-text fields.
+    narrow = merges.site_view(records.where(F.col("ID").isNotNull()),
+                              keep=["source_file", "DateLastStatusUpdate"])
+    used = latest_per_key(narrow, ["source_file", "ID"], "DateLastStatusUpdate", merges.SITE_COLUMNS)
     used = used.withColumnRenamed("source_file", "_file").checkpoint()
     current = spark.createDataFrame([], merges.CURRENT_SITES_SCHEMA)
     newest = None
     files = _snapshot_files(records)
     for step, (path, at) in enumerate(files):
         newest = at if newest is None else max(newest, at)
-        incoming = merges.site_view(used.where(F.col("_file") == path))
+        incoming = used.where(F.col("_file") == path).drop("_file")
         current = _settle(merges.upsert_sites(current, incoming, at, newest), step,
                           step == len(files) - 1, "ID")
     return current
@@ -269,11 +274,12 @@ def location_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     records = FeedTables(spark, folder).records
     content = history.content_columns(records)
     work_dir(spark)
-    used = history.used_records(records, [c for c in content if c != "ID"])
-    # Hash every used record's content once; the fold then reads only the
-    # narrow history values of one snapshot per step.
-    views = merges.history_view(used, content, keep=["source_file"]) \
-        .withColumnRenamed("source_file", "_file").checkpoint()
+    # Hash every record's content before choosing the used record, so the
+    # shuffle carries only the narrow history values and a 256-bit digest.
+    narrow = merges.history_view(records.where(F.col("ID").isNotNull()), content,
+                                 keep=["source_file", "DateLastStatusUpdate"])
+    views = latest_per_key(narrow, ["source_file", "ID"], "DateLastStatusUpdate", merges.HISTORY_VALUES)
+    views = views.withColumnRenamed("source_file", "_file").checkpoint()
     hist = spark.createDataFrame([], merges.HISTORY_SCHEMA)
     files = _snapshot_files(records)
     for step, (path, at) in enumerate(files):

@@ -22,10 +22,10 @@ from chargeflow.plans.history import SNAP, content_columns, used_records
 SITE_COLUMNS = ["UUID", "OperatorID", "operator_title", "state", "latitude", "longitude"]
 
 
-def site_view(used: DataFrame) -> DataFrame:
-    """The current-sites columns of used records."""
+def site_view(used: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The current-sites columns of records (plus ``keep`` columns)."""
     return used.select(
-        "ID", "UUID", "OperatorID", F.col("OperatorInfo.Title").alias("operator_title"),
+        *(keep or []), "ID", "UUID", "OperatorID", F.col("OperatorInfo.Title").alias("operator_title"),
         F.col("AddressInfo.StateOrProvince").alias("state"),
         F.col("AddressInfo.Latitude").alias("latitude"),
         F.col("AddressInfo.Longitude").alias("longitude"))
@@ -97,26 +97,27 @@ def scd2_merge(history: DataFrame, incoming: DataFrame, incoming_at: datetime) -
 
     Unchanged sites keep their open version; changed sites get their open
     version closed at this snapshot and a new one opened; sites the snapshot
-    lacks are closed.  A snapshot not newer than the newest version start is
-    already in the history, so merging it again changes nothing."""
+    lacks are closed.  One full outer join on ID against the open versions
+    (closed versions pass through it unmatched) yields every output row, so the
+    history is read once per merge."""
     at = F.lit(incoming_at).cast("timestamp")
-    closed = history.where(~F.col("is_current"))
-    cur = history.where(F.col("is_current")).select(
-        "ID", "valid_from", *[F.col(c).alias(f"c_{c}") for c in HISTORY_VALUES])
-    inc = incoming.select("ID", *[F.col(c).alias(f"i_{c}") for c in HISTORY_VALUES]) \
-        .withColumn("_inc", F.lit(True))
-    j = cur.join(inc, "ID", "full").withColumn("_cur", F.col("valid_from").isNotNull())
-    same = F.col("_cur") & F.col("_inc").isNotNull() & (F.col("c_content_hash") == F.col("i_content_hash"))
-    keep_open = j.where(same).select("ID", "valid_from", F.lit(None).cast("timestamp").alias("valid_to"),
-                                     F.lit(True).alias("is_current"),
-                                     *[F.col(f"c_{c}").alias(c) for c in HISTORY_VALUES])
-    close = j.where(F.col("_cur") & ~same).select(
-        "ID", "valid_from", at.alias("valid_to"), F.lit(False).alias("is_current"),
-        *[F.col(f"c_{c}").alias(c) for c in HISTORY_VALUES])
-    open_new = j.where(F.col("_inc").isNotNull() & ~same).select(
-        "ID", at.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"),
-        F.lit(True).alias("is_current"), *[F.col(f"i_{c}").alias(c) for c in HISTORY_VALUES])
-    return closed.unionByName(keep_open).unionByName(close).unionByName(open_new)
+    h = history.select(*[F.col(c).alias(f"h_{c}") for c in history.columns])
+    inc = incoming.select(*[F.col(c).alias(f"i_{c}") for c in incoming.columns])
+    j = h.join(inc, (F.col("h_ID") == F.col("i_ID")) & F.col("h_is_current"), "full")
+    has_h, has_i = F.col("h_ID").isNotNull(), F.col("i_ID").isNotNull()
+    same = has_h & has_i & (F.col("h_content_hash") == F.col("i_content_hash"))
+    closes = has_h & F.col("h_is_current") & ~same
+    old = F.when(has_h, F.struct(
+        F.col("h_ID").alias("ID"), F.col("h_valid_from").alias("valid_from"),
+        F.when(closes, at).otherwise(F.col("h_valid_to")).alias("valid_to"),
+        (F.col("h_is_current") & ~closes).alias("is_current"),
+        *[F.col(f"h_{c}").alias(c) for c in HISTORY_VALUES]))
+    new = F.when(has_i & ~same, F.struct(
+        F.col("i_ID").alias("ID"), at.alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"),
+        *[F.col(f"i_{c}").alias(c) for c in HISTORY_VALUES]))
+    rows = j.select(F.explode(F.filter(F.array(old, new), lambda r: r.isNotNull())).alias("r"))
+    return rows.select("r.*")
 
 
 UNITS_SCHEMA = T.StructType([

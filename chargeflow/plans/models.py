@@ -48,7 +48,9 @@ def kmeans_sites(points: DataFrame, k: int = 40, seed: int = 11) -> DataFrame:
                              F.lit(None).cast("double").alias("centroid_lat"),
                              F.lit(None).cast("double").alias("centroid_lon"))
     vec = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features")
-    model = KMeans(k=k, seed=seed, maxIter=20, tol=0.0).fit(vec.transform(coords))
+    # Spark ML iterates on cached data until no centre moves (tol 0); the
+    # refinement below then only confirms the fixed point on the points table.
+    model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0).fit(vec.transform(coords))
     centroids = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     while len(centroids) < k:
         centroids.append(centroids[-1])

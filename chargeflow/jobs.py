@@ -502,3 +502,11 @@ def site_kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_missing_power(spark: SparkSession, folder: str) -> DataFrame:
     return models.impute_missing_power(_distinct_newest(FeedTables(spark, folder)))
+
+
+def evse_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return history.evse_status_changes(FeedTables(spark, folder).records)
+
+
+def operator_power_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.operator_power_growth(FeedTables(spark, folder).records)

@@ -204,9 +204,11 @@ def snapshot_diff(records: DataFrame, old_file: str | None = None,
     keyed = records.where(F.col("ID").isNotNull())
 
     def side(path: str, flag: str) -> DataFrame:
+        # A SHA-256 of the content stands in for it, so the join shuffles
+        # 32 bytes per record instead of the feed's free text.
+        digest = F.sha2(F.to_json(F.struct(*[c for c in cols if c != "ID"])), 256)
         return keyed.where(F.col("source_file") == path).select(
-            "ID", F.struct(*[c for c in cols if c != "ID"]).alias("content")).distinct() \
-            .withColumn(flag, F.lit(True))
+            "ID", digest.alias("content")).distinct().withColumn(flag, F.lit(True))
 
     o, n = side(old_file, "_old"), side(new_file, "_new")
     j = o.join(n, ["ID", "content"], "full")
@@ -217,3 +219,23 @@ def snapshot_diff(records: DataFrame, old_file: str | None = None,
     kind = (F.when(~F.col("in_old"), "added").when(~F.col("in_new"), "removed")
             .when(F.col("differs"), "changed"))
     return per_id.select("ID", kind.alias("change_type")).where(F.col("change_type").isNotNull())
+
+
+def evse_status_changes(records: DataFrame) -> DataFrame:
+    """Status-code changes of each connection between consecutive snapshots of
+    its site that both contain it (NULL against a code counts as a change).
+
+    Uses each snapshot's used record per site and, where a record lists a
+    connection ID twice, its first element."""
+    used = used_records(records, ["Connections"])
+    conns = used.select("source_file", "ID", F.posexplode("Connections").alias("_pos", "c")) \
+        .where(F.col("c.ID").isNotNull())
+    first = conns.groupBy("source_file", "ID", F.col("c.ID").alias("connection_id")).agg(
+        F.min_by(F.col("c.StatusTypeID"), F.col("_pos")).alias("status"))
+    first = first.withColumn(SNAP, snapshot_time("source_file"))
+    w = Window.partitionBy("ID", "connection_id").orderBy(SNAP, "source_file")
+    seq = first.select("ID", "connection_id", SNAP, F.lag("status").over(w).alias("old_status"),
+                       F.col("status").alias("new_status"),
+                       F.lag(SNAP).over(w).alias("_prev"))
+    return seq.where(F.col("_prev").isNotNull() & ~F.col("old_status").eqNullSafe(F.col("new_status"))) \
+        .drop("_prev")

@@ -197,3 +197,40 @@ SELECT DISTINCT ID FROM (
 JOIN (SELECT source_file, ID, max(DateLastStatusUpdate) AS top FROM poi_records
       WHERE ID IS NOT NULL GROUP BY ALL) m USING (source_file, ID)
 WHERE t.versions > 1 AND t.DateLastStatusUpdate IS NOT DISTINCT FROM m.top"""
+
+EVSE_STATUS_CHANGES_SQL = "WITH " + USED_CTE + f""",
+elems AS (
+  SELECT source_file, ID, unnest(Connections) AS c,
+         unnest(generate_series(1, len(Connections))) AS pos
+  FROM used
+),
+firsts AS (
+  SELECT source_file, ID, c.ID AS connection_id, arg_min(c.StatusTypeID, pos) AS status,
+         {SNAPSHOT_AT_SQL.format(c='source_file')} AS snapshot_at
+  FROM elems WHERE c.ID IS NOT NULL GROUP BY source_file, ID, c.ID
+),
+seq AS (
+  SELECT *, lag(status) OVER w AS old_status, lag(snapshot_at) OVER w AS prev_at
+  FROM firsts WINDOW w AS (PARTITION BY ID, connection_id ORDER BY snapshot_at, source_file)
+)
+SELECT ID, connection_id, snapshot_at, old_status, status AS new_status
+FROM seq WHERE prev_at IS NOT NULL AND old_status IS DISTINCT FROM status"""
+
+OPERATOR_POWER_GROWTH_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM poi_records WHERE OperatorID IS NOT NULL),
+ops AS (SELECT DISTINCT source_file, OperatorID FROM d),
+e AS (SELECT source_file, OperatorID, unnest(Connections) AS c FROM d),
+u AS (SELECT source_file, OperatorID,
+             TRY_CAST(CAST(c.PowerKW AS VARCHAR) AS DECIMAL(7, 2)) AS power_kw,
+             unnest(generate_series(1, greatest(coalesce(c.Quantity, 1), 0))) AS ordinal
+      FROM e),
+g AS (SELECT o.source_file, o.OperatorID, count(u.ordinal) AS units,
+             CAST(sum(u.power_kw) AS DECIMAL(17, 2)) AS total_kw
+      FROM ops o LEFT JOIN u ON o.source_file = u.source_file AND o.OperatorID = u.OperatorID
+      GROUP BY 1, 2),
+s AS (SELECT *, {SNAPSHOT_AT_SQL.format(c='source_file')} AS snapshot_at FROM g)
+SELECT snapshot_at, OperatorID, units, total_kw,
+       CASE WHEN lag(snapshot_at) OVER w IS NOT NULL
+            THEN CAST(coalesce(total_kw, 0) - coalesce(lag(total_kw) OVER w, 0) AS DECIMAL(17, 2)) END
+         AS kw_change
+FROM s WINDOW w AS (PARTITION BY OperatorID ORDER BY snapshot_at, source_file)"""

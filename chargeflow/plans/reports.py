@@ -278,3 +278,22 @@ def invalid_coordinates(records: DataFrame, zoned: DataFrame) -> DataFrame:
         .where(F.col("timezone").isNull()).select("ID", "latitude", "longitude",
                                                   F.lit("no_zone").alias("problem"))
     return bad.unionByName(rest).distinct()
+
+
+def operator_power_growth(records: DataFrame) -> DataFrame:
+    """Installed units and power per operator and snapshot, with the change in
+    power since the operator's previous snapshot.
+
+    Identical rows of a snapshot count once.  The window runs per operator over
+    its snapshots only, a group bounded by the number of landed files."""
+    distinct = records.where(F.col("OperatorID").isNotNull()).dropDuplicates()
+    c = connection_rows(distinct, ["source_file", "OperatorID"], outer=True)
+    g = c.groupBy("source_file", "OperatorID").agg(
+        F.sum("q").cast("long").alias("units"),
+        unit_power_sum(F.col("q"), F.col("power_kw")).alias("total_kw"))
+    g = g.withColumn(SNAP, snapshot_time("source_file"))
+    w = Window.partitionBy("OperatorID").orderBy(SNAP, "source_file")
+    prev = F.lag("total_kw").over(w)
+    change = F.coalesce(F.col("total_kw"), F.lit(0)) - F.coalesce(prev, F.lit(0))
+    return g.select(SNAP, "OperatorID", "units", "total_kw",
+                    F.when(F.lag(SNAP).over(w).isNotNull(), change.cast(TOTAL_KW)).alias("kw_change"))

@@ -26,7 +26,7 @@ from chargeflow.functions import EARTH_RADIUS_KM, haversine_km, valid_coordinate
 
 KM_PER_DEG = math.pi / 180.0 * EARTH_RADIUS_KM
 # Cell sizes of the nearest-neighbour ladder, in degrees; each divides 360.
-NEAREST_LEVELS = (0.01, 0.2, 4.0, 90.0)
+NEAREST_LEVELS = (0.01, 0.2, 4.0, 30.0, 90.0)
 
 
 def site_points(records: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ CASES = [
     ("location_upsert_latest", H.LOCATION_UPSERT_LATEST_SQL, [0, 7, 8, 9]),
     ("connector_units_merge", H.CONNECTOR_UNITS_MERGE_SQL, [0, 1, 2]),
     ("bronze_history_backfill", H.BRONZE_HISTORY_BACKFILL_SQL, None),
+    ("evse_status_changes", H.EVSE_STATUS_CHANGES_SQL, None),
+    ("operator_power_growth", H.OPERATOR_POWER_GROWTH_SQL, None),
 ]
 
 

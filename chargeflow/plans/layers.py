@@ -23,7 +23,13 @@ from chargeflow.functions import (
     power_decimal,
     surrogate_id,
 )
-from chargeflow.operators import add_null_columns, enrich, expand_by_quantity
+from chargeflow.operators import (
+    add_null_columns,
+    enrich,
+    expand_by_quantity,
+    explode_children,
+    flatten_fields,
+)
 from chargeflow.operators.geo import assign_timezone
 from chargeflow.schemas import CONNECTOR_COLUMNS, EVSE_COLUMNS, LOCATION_COLUMNS
 
@@ -68,27 +74,27 @@ def silver_location(bronze_df: DataFrame, zones: DataFrame,
                     bronze_name: str = BRONZE_TABLE) -> DataFrame:
     """One flat row per bronze row (repeats and NULL IDs kept), with its time zone."""
     a = "AddressInfo"
-    flat = bronze_df.select(
-        F.col("ID").try_cast("int").alias("location_id"),
-        F.col("UUID").alias("operator_location_id"),
-        F.col("ID").cast("string").alias("source_location_id"),
-        F.col(f"{a}.Country.ISOCode").alias("country_code"),
-        join_address(f"{a}.AddressLine1", f"{a}.AddressLine2").alias("address"),
-        F.col(f"{a}.Town").alias("city"),
-        F.col(f"{a}.StateOrProvince").alias("county"),
-        F.col(f"{a}.Postcode").alias("postal_code"),
-        F.col(f"{a}.Latitude").alias("latitude"),
-        F.col(f"{a}.Longitude").alias("longitude"),
-        F.col("OperatorInfo.Title").alias("operator"),
-        F.col("OperatorInfo.Title").alias("owning_company"),
-        F.col("created_timestamp").alias("created"),
-        F.col("ingest_timestamp").alias("modified"),
-        F.col("ingest_timestamp").alias("processed"),
-        feed_date("DatePlanned").alias("commissioned"),
-        F.lit("PUBLIC").alias("location_type"),
-        F.lit("active").alias("status"),
-        F.lit(bronze_name).alias("source"),
-    )
+    flat = flatten_fields(bronze_df, {
+        "location_id": F.col("ID").try_cast("int"),
+        "operator_location_id": "UUID",
+        "source_location_id": F.col("ID").cast("string"),
+        "country_code": f"{a}.Country.ISOCode",
+        "address": join_address(f"{a}.AddressLine1", f"{a}.AddressLine2"),
+        "city": f"{a}.Town",
+        "county": f"{a}.StateOrProvince",
+        "postal_code": f"{a}.Postcode",
+        "latitude": f"{a}.Latitude",
+        "longitude": f"{a}.Longitude",
+        "operator": "OperatorInfo.Title",
+        "owning_company": "OperatorInfo.Title",
+        "created": "created_timestamp",
+        "modified": "ingest_timestamp",
+        "processed": "ingest_timestamp",
+        "commissioned": feed_date("DatePlanned"),
+        "location_type": F.lit("PUBLIC"),
+        "status": F.lit("active"),
+        "source": F.lit(bronze_name),
+    })
     flat = add_null_columns(flat, {"location_sub_type": "string", "name": "string",
                                    "decommissioned": "date"})
     zoned = assign_timezone(flat, zones)
@@ -99,11 +105,9 @@ def silver_location(bronze_df: DataFrame, zones: DataFrame,
 def silver_evse(bronze_df: DataFrame, location: DataFrame) -> DataFrame:
     """One row per connection of each bronze row, enriched from every location
     row of the same site ID.  Connections with quantity 0 or less are kept."""
-    conns = bronze_df.select(
-        F.col("ID").try_cast("int").alias("_site_id"),
-        F.col("UUID").alias("chargepoint_id"),
-        F.explode("Connections").alias("c"),
-    ).select(
+    sites = bronze_df.select(F.col("ID").try_cast("int").alias("_site_id"),
+                             F.col("UUID").alias("chargepoint_id"), "Connections")
+    conns = explode_children(sites, "Connections", "c", keep=["_site_id", "chargepoint_id"]).select(
         "_site_id", "chargepoint_id",
         F.col("c.ID").try_cast("int").alias("evse_id"),
         F.col("c.ID").cast("string").alias("source_evse_id"),
@@ -120,7 +124,7 @@ def silver_evse(bronze_df: DataFrame, location: DataFrame) -> DataFrame:
 def connection_units(bronze_df: DataFrame) -> DataFrame:
     """One row per physical unit of each connection of each bronze row, with the
     connection's own attributes and its 1-based ``ordinal``."""
-    conns = bronze_df.select(F.explode("Connections").alias("c"))
+    conns = explode_children(bronze_df, "Connections", "c")
     units = expand_by_quantity(conns, F.col("c.Quantity"))
     return units.select(
         F.col("c.ID").alias("connection_id"),

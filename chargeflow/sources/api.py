@@ -148,3 +148,26 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
         F.max_by(count_usable, F.when(F.col("usable"), F.col("attempt"))).alias("_n"))
     return g.select("request_id", "attempts", "failed_attempts", "last_status", "succeeded",
                     F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("record_count"))
+
+
+class FetchError(RuntimeError):
+    """Raised when some feed request never produced a usable response."""
+
+
+def require_success(responses: DataFrame) -> None:
+    """Raise :class:`FetchError` naming the requests without a usable response.
+
+    Only the failing request ids (a small list) reach the driver."""
+    failed = [r["request_id"] for r in fetch_outcomes(responses).where(~F.col("succeeded"))
+              .select("request_id").orderBy("request_id").limit(100).collect()]
+    if failed:
+        raise FetchError(f"requests without a usable response: {failed}")
+
+
+def capped_responses(responses: DataFrame) -> DataFrame:
+    """Usable responses whose record count reached the request's ``max_results``:
+    the feed may have cut them off, so their area needs a finer request."""
+    c = classify_responses(responses).where(F.col("usable"))
+    n = F.json_array_length("body")
+    return c.where(F.col("max_results").isNotNull() & (n >= F.col("max_results"))).select(
+        "response_id", "request_id", "bounding_box", n.alias("record_count"), "max_results")

@@ -13,6 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chargeflow.schemas import RECORD, SITE
 
@@ -79,16 +80,27 @@ def snapshot_records(records: DataFrame, path: str) -> DataFrame:
 
 
 def read_json_snapshot(spark: SparkSession, path: str, multi_line: bool = False,
-                       mode: str = "FAILFAST") -> DataFrame:
-    """Read snapshot JSON against the declared site schema, adding ``source_file``.
+                       mode: str = "FAILFAST", keep_undeclared: bool = True) -> DataFrame:
+    """Read snapshot JSON with the declared site types, adding ``source_file``.
 
     ``multi_line=True`` reads one JSON array per file (as a feed dump is saved);
     the default reads JSON Lines parts, which Spark splits across tasks.
     ``FAILFAST`` turns a truncated or malformed file into an error instead of a
-    silent all-NULL row."""
-    df = (spark.read.schema(SITE).option("multiLine", multi_line).option("mode", mode)
+    silent all-NULL row.  With ``keep_undeclared`` a first pass infers the
+    file's schema, and top-level fields the declared schema lacks are read too
+    (with their inferred types), so bronze keeps every source field while the
+    declared fields keep their declared types even when a snapshot leaves them
+    all NULL.  Without it the read is a single declared-schema pass."""
+    schema = SITE
+    if keep_undeclared:
+        inferred = (spark.read.option("multiLine", multi_line).option("mode", mode)
+                    .json(path).schema)
+        extra = [f for f in inferred.fields
+                 if f.name not in SITE.fieldNames() and f.name != "_corrupt_record"]
+        schema = T.StructType(list(SITE.fields) + extra)
+    df = (spark.read.schema(schema).option("multiLine", multi_line).option("mode", mode)
           .json(path))
-    return df.select(F.col("_metadata.file_path").alias("source_file"), *SITE.fieldNames())
+    return df.select(F.col("_metadata.file_path").alias("source_file"), *schema.fieldNames())
 
 
 def empty_records(spark: SparkSession) -> DataFrame:

@@ -78,3 +78,12 @@ def test_write_snapshot_round_trip_and_replace(spark):
     assert visible == ["2026-08-03T06_00_00Z.json"]
     listed = landing.list_folder(spark, folder)
     assert listed.where(F.col("path").contains("_2026")).count() == 0
+
+
+def test_capped_responses_are_flagged(spark):
+    # Made-up responses: one body reaches its request's cap, one stays below it.
+    rows = [(1, 1, 1, 200, '[{"ID": 1}, {"ID": 2}]', 2, "(0,0),(1,1)"),
+            (2, 2, 1, 200, '[{"ID": 3}]', 5, "(1,1),(2,2)")]
+    df = spark.createDataFrame(rows, "response_id long, request_id long, attempt int, status_code int, "
+                                     "body string, max_results long, bounding_box string")
+    assert [r["response_id"] for r in api.capped_responses(df).collect()] == [1]

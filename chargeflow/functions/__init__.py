@@ -12,6 +12,7 @@ from chargeflow.functions.columns import (
     grid_cell,
     haversine_km,
     join_address,
+    list_length,
     normalize_power_type,
     phase_from_current_type,
     power_decimal,
@@ -23,7 +24,7 @@ from chargeflow.functions.columns import (
 
 __all__ = [
     "DEFAULT_SPEED_RULES", "EARTH_RADIUS_KM", "UNKNOWN_POWER", "SpeedRule", "canonical_text",
-    "charging_speed", "feed_date", "feed_time", "grid_cell", "haversine_km", "join_address",
+    "charging_speed", "feed_date", "feed_time", "grid_cell", "haversine_km", "join_address", "list_length",
     "normalize_power_type", "phase_from_current_type", "power_decimal", "snapshot_time",
     "surrogate_id", "unit_count", "valid_coordinates",
 ]

@@ -85,6 +85,13 @@ def surrogate_id(connection_id: Column | str, ordinal: Column | str) -> Column:
     return text.try_cast("int")
 
 
+def list_length(values: Column | str) -> Column:
+    """Number of elements, NULL for a NULL list whatever the session's ANSI setting
+    (with ANSI off, ``size(NULL)`` would be -1)."""
+    v = _col(values)
+    return F.when(v.isNotNull(), F.size(v))
+
+
 def unit_count(quantity: Column | str) -> Column:
     """Physical units of one connection: NULL quantity counts as one, zero or less as none."""
     return F.greatest(F.coalesce(_col(quantity), F.lit(1)), F.lit(0))

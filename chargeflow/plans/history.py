@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from chargeflow.functions import snapshot_time, unit_count
+from chargeflow.functions import list_length, snapshot_time, unit_count
 from chargeflow.operators import latest_per_key
 
 SNAP = "snapshot_at"
@@ -69,7 +69,7 @@ def snapshot_inventory(records: DataFrame) -> DataFrame:
         F.count_distinct("ID").alias("distinct_sites"),
         F.sum(F.when(F.col("ID").isNull(), n).otherwise(0)).alias("null_id_records"),
         (F.sum(n) - F.count(F.lit(1))).alias("repeated_rows"),
-        F.sum(n * F.coalesce(F.size("Connections"), F.lit(0))).cast("long").alias("connections"),
+        F.sum(n * F.coalesce(list_length("Connections"), F.lit(0))).cast("long").alias("connections"),
         F.sum(n * element_units(F.col("Connections"))).cast("long").alias("units"),
     ).select("source_file", snapshot_time("source_file").alias(SNAP), "records", "distinct_sites",
              "null_id_records", "repeated_rows", "connections", "units")

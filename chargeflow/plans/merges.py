@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargeflow.functions import feed_time, power_decimal
+from chargeflow.functions import feed_time, list_length, power_decimal
 from chargeflow.operators import expand_by_quantity
 from chargeflow.plans.history import SNAP, content_columns, used_records
 
@@ -89,7 +89,7 @@ def history_view(used: DataFrame, content: list[str], keep: list[str] | None = N
         F.col("AddressInfo.StateOrProvince").alias("state"),
         F.col("AddressInfo.Latitude").alias("latitude"),
         F.col("AddressInfo.Longitude").alias("longitude"),
-        F.size("Connections").alias("connection_count"), digest.alias("content_hash"))
+        list_length("Connections").alias("connection_count"), digest.alias("content_hash"))
 
 
 def scd2_merge(history: DataFrame, incoming: DataFrame, incoming_at: datetime) -> DataFrame:

@@ -19,6 +19,7 @@ from chargeflow.functions import (
     charging_speed,
     feed_time,
     grid_cell,
+    list_length,
     normalize_power_type,
     power_decimal,
     snapshot_time,
@@ -83,7 +84,7 @@ def validate_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         ("bad_created", feed_time("DateCreated").isNull()),
         ("bad_planned", F.col("DatePlanned").isNotNull() & feed_time("DatePlanned").isNull()),
         ("bad_coordinates", lat.isNull() | lon.isNull() | ~in_range),
-        ("no_connections", F.coalesce(F.size("Connections"), F.lit(0)) <= 0),
+        ("no_connections", F.coalesce(list_length("Connections"), F.lit(0)) <= 0),
         ("duplicate_id", F.coalesce(F.col("_dup"), F.lit(False))),
     ]
     rules = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in checks]), lambda x: x.isNotNull())
@@ -132,7 +133,7 @@ def connections_without_units(records: DataFrame) -> DataFrame:
 def locations_without_connections(records: DataFrame) -> DataFrame:
     """Sites whose connection list is NULL or empty."""
     reason = F.when(F.col("Connections").isNull(), "null_list").when(
-        F.size("Connections") == 0, "empty_list")
+        list_length("Connections") == 0, "empty_list")
     return records.select("ID", reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
 
 

@@ -85,9 +85,14 @@ class FeedTables:
     def location(self) -> DataFrame:
         return layers.silver_location(self.bronze, self.zones)
 
+    @cached_property
+    def site_rows(self) -> DataFrame:
+        """The location table without its time zone, for results that never read it."""
+        return layers.silver_location(self.bronze, None)
+
     @cached_property
     def evse(self) -> DataFrame:
-        return layers.silver_evse(self.bronze, self.location)
+        return layers.silver_evse(self.bronze, self.site_rows)
 
     @cached_property
     def connector(self) -> DataFrame:
@@ -124,12 +129,12 @@ def silver_connector(spark: SparkSession, folder: str) -> DataFrame:
 
 def charger_master_info(spark: SparkSession, folder: str) -> DataFrame:
     t = FeedTables(spark, folder)
-    return gold.charger_master_info(t.location, t.evse, t.connector)
+    return gold.charger_master_info(t.site_rows, t.evse, t.connector)
 
 
 def charger_count_by_state(spark: SparkSession, folder: str) -> DataFrame:
     t = FeedTables(spark, folder)
-    return gold.charger_count_by_state(t.location, t.evse, t.connector)
+    return gold.charger_count_by_state(t.site_rows, t.evse, t.connector)
 
 
 def classify_charging_speed(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,17 +146,17 @@ def charger_power_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def charging_stations_over_time(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.charging_stations_over_time(FeedTables(spark, folder).location)
+    return gold.charging_stations_over_time(FeedTables(spark, folder).site_rows)
 
 
 def cumulative_stations_over_time(spark: SparkSession, folder: str) -> DataFrame:
-    stations = gold.charging_stations_over_time(FeedTables(spark, folder).location)
+    stations = gold.charging_stations_over_time(FeedTables(spark, folder).site_rows)
     return gold.cumulative_stations_over_time(stations)
 
 
 def key_metrics(spark: SparkSession, folder: str) -> DataFrame:
     t = FeedTables(spark, folder)
-    return gold.key_metrics(t.location, t.evse, t.connector)
+    return gold.key_metrics(t.site_rows, t.evse, t.connector)
 
 
 def power_kw_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,11 +165,11 @@ def power_kw_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def speed_class_by_state(spark: SparkSession, folder: str) -> DataFrame:
     t = FeedTables(spark, folder)
-    return gold.speed_class_by_state(t.location, t.evse, t.connector)
+    return gold.speed_class_by_state(t.site_rows, t.evse, t.connector)
 
 
 def commissioning_by_month_and_state(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.commissioning_by_month_and_state(FeedTables(spark, folder).location)
+    return gold.commissioning_by_month_and_state(FeedTables(spark, folder).site_rows)
 
 
 def sites_per_timezone(spark: SparkSession, folder: str) -> DataFrame:

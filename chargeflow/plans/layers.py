@@ -70,9 +70,14 @@ def bronze(records: DataFrame, run_at: datetime | str | None = None,
     )
 
 
-def silver_location(bronze_df: DataFrame, zones: DataFrame,
+def silver_location(bronze_df: DataFrame, zones: DataFrame | None,
                     bronze_name: str = BRONZE_TABLE) -> DataFrame:
-    """One flat row per bronze row (repeats and NULL IDs kept), with its time zone."""
+    """One flat row per bronze row (repeats and NULL IDs kept), with its time zone.
+
+    With ``zones`` None the time-zone join is skipped and ``timezone`` is NULL.
+    The zone join has one row per point, so it never changes the row set; jobs
+    whose results do not read ``timezone`` (the device and connector tables,
+    the gold views) skip it, which the optimizer cannot prove on its own."""
     a = "AddressInfo"
     flat = flatten_fields(bronze_df, {
         "location_id": F.col("ID").try_cast("int"),
@@ -97,6 +102,8 @@ def silver_location(bronze_df: DataFrame, zones: DataFrame,
     })
     flat = add_null_columns(flat, {"location_sub_type": "string", "name": "string",
                                    "decommissioned": "date"})
+    if zones is None:
+        return flat.withColumn("timezone", F.lit(None).cast("string")).select(*LOCATION_COLUMNS)
     zoned = assign_timezone(flat, zones)
     out = flat.join(zoned, ["latitude", "longitude"], "left")
     return out.select(*LOCATION_COLUMNS)

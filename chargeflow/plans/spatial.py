@@ -172,13 +172,15 @@ def _neighbourhood(points: DataFrame, targets: DataFrame, cs: float, everything:
     return j.select("id_l", "lat_l", "lon_l", "id_r", "lat_r", "lon_r", d.alias("distance_km"))
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
     """``(ID, cluster_id)`` for every vertex of ``edges(src, dst)``, the cluster id
     being the smallest ID in its component.
 
     Minimum-label propagation: each round every vertex takes the smallest label
     among itself and its neighbours.  Rounds run until no label changes, with the
-    lineage cut after each round."""
+    lineage cut after each round.  The number of rounds is the longest
+    shortest path inside a component, which is short for duplicate clusters;
+    results are never truncated (a run that hits ``max_iterations`` fails)."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
                                                                F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
@@ -193,6 +195,8 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"labels still changing after {max_iterations} rounds")
     return labels.select("ID", F.col("label").alias("cluster_id"))
 
 

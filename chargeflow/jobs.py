@@ -319,7 +319,7 @@ def bronze_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def _distinct_newest(t: FeedTables) -> DataFrame:
     """The newest snapshot with records identical in every field counted once."""
-    return t.newest_records.dropDuplicates()
+    return history.distinct_records(t.newest_records)
 
 
 def validate_snapshot_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,10 +47,31 @@ def used_records(records: DataFrame, columns: list[str] | None = None) -> DataFr
     return latest_per_key(keyed, ["source_file", "ID"], "DateLastStatusUpdate", cols)
 
 
-def row_multiplicity(records: DataFrame) -> DataFrame:
-    """Distinct whole rows with their repeat count ``_n`` (one full-row shuffle,
-    combined map-side, so exact repeats are merged before they travel)."""
-    return records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_n"))
+def row_fingerprint(records: DataFrame) -> Column:
+    """SHA-256 of a whole row's JSON text: equal for identical rows, and 32 bytes
+    to shuffle instead of the row (feed rows carry kilobytes of free text)."""
+    return F.sha2(F.to_json(F.struct(*records.columns)), 256)
+
+
+# Free-text fields no report reads; distinct records leave them behind.
+FREE_TEXT = ("UsageCost", "GeneralComments")
+
+
+def distinct_records(records: DataFrame, drop: tuple[str, ...] = FREE_TEXT) -> DataFrame:
+    """Records identical in every field counted once, keyed by their fingerprint,
+    carrying every column except ``drop``."""
+    keep = [c for c in records.columns if c not in drop]
+    return records.select(*keep, row_fingerprint(records).alias("_fp")).dropDuplicates(["_fp"]) \
+        .drop("_fp")
+
+
+def row_multiplicity(records: DataFrame, keys: list[str], carry: list[str] = ()) -> DataFrame:
+    """Distinct whole rows (by fingerprint) with their repeat count ``_n``, their
+    ``keys`` and the ``carry`` columns; exact repeats combine map-side before
+    the shuffle, which moves only the fingerprint and these columns."""
+    return records.select(*keys, *carry, row_fingerprint(records).alias("_fp")) \
+        .groupBy("_fp", *keys) \
+        .agg(F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in carry])
 
 
 def element_units(connections: Column) -> Column:
@@ -62,15 +83,18 @@ def element_units(connections: Column) -> Column:
 def snapshot_inventory(records: DataFrame) -> DataFrame:
     """Per snapshot file: records, distinct sites, NULL-ID records, repeated rows,
     connections and physical units."""
-    m = row_multiplicity(records)
+    per_row = records.select(
+        "*", F.coalesce(list_length("Connections"), F.lit(0)).alias("_conns"),
+        element_units(F.col("Connections")).alias("_units"))
+    m = row_multiplicity(per_row, ["source_file", "ID"], ["_conns", "_units"])
     n = F.col("_n")
     return m.groupBy("source_file").agg(
         F.sum(n).alias("records"),
         F.count_distinct("ID").alias("distinct_sites"),
         F.sum(F.when(F.col("ID").isNull(), n).otherwise(0)).alias("null_id_records"),
         (F.sum(n) - F.count(F.lit(1))).alias("repeated_rows"),
-        F.sum(n * F.coalesce(list_length("Connections"), F.lit(0))).cast("long").alias("connections"),
-        F.sum(n * element_units(F.col("Connections"))).cast("long").alias("units"),
+        F.sum(n * F.col("_conns")).cast("long").alias("connections"),
+        F.sum(n * F.col("_units")).cast("long").alias("units"),
     ).select("source_file", snapshot_time("source_file").alias(SNAP), "records", "distinct_sites",
              "null_id_records", "repeated_rows", "connections", "units")
 
@@ -92,7 +116,7 @@ def deduplicate_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def duplicate_record_report(records: DataFrame) -> DataFrame:
     """Site IDs carried by two or more rows of one file, exact repeats told from conflicts."""
-    m = row_multiplicity(records.where(F.col("ID").isNotNull()))
+    m = row_multiplicity(records.where(F.col("ID").isNotNull()), ["source_file", "ID"])
     g = m.groupBy("source_file", "ID").agg(F.sum("_n").alias("records"),
                                            F.count(F.lit(1)).alias("distinct_records"))
     return g.where(F.col("records") >= 2).select(

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from chargeflow.functions import feed_time, list_length, power_decimal
 from chargeflow.operators import expand_by_quantity
-from chargeflow.plans.history import SNAP, content_columns, used_records
+from chargeflow.plans.history import SNAP, content_columns, distinct_records, used_records
 
 SITE_COLUMNS = ["UUID", "OperatorID", "operator_title", "state", "latitude", "longitude"]
 
@@ -131,7 +131,7 @@ UNIT_KEY = ["location_id", "evse_id", "ordinal"]
 def snapshot_units(records: DataFrame) -> DataFrame:
     """Units of one snapshot keyed (site, connection, ordinal): identical records
     once, NULL site or connection IDs skipped, one row per key."""
-    distinct = records.where(F.col("ID").isNotNull()).dropDuplicates()
+    distinct = distinct_records(records.where(F.col("ID").isNotNull()))
     conns = distinct.select(F.col("ID").alias("location_id"), F.explode("Connections").alias("c")) \
         .where(F.col("c.ID").isNotNull())
     units = expand_by_quantity(conns, F.col("c.Quantity"))

@@ -27,7 +27,7 @@ from chargeflow.functions import (
     valid_coordinates,
 )
 from chargeflow.operators import expand_by_quantity
-from chargeflow.plans.history import SNAP, element_units
+from chargeflow.plans.history import SNAP, distinct_records, element_units
 
 TOTAL_KW = T.DecimalType(17, 2)
 
@@ -255,7 +255,7 @@ def grid_cell_density(distinct_records: DataFrame, cell_deg: float = 0.5) -> Dat
 
 def power_class_by_snapshot(records: DataFrame, rules=DEFAULT_SPEED_RULES) -> DataFrame:
     """Units per snapshot and speed class, identical rows of a snapshot once."""
-    distinct = records.dropDuplicates()
+    distinct = distinct_records(records)
     c = connection_rows(distinct, ["source_file"])
     g = c.groupBy("source_file", charging_speed("power_kw", "power_type", rules).alias("charging_speed")) \
         .agg(F.sum("q").cast("long").alias("units"))
@@ -287,7 +287,7 @@ def operator_power_growth(records: DataFrame) -> DataFrame:
 
     Identical rows of a snapshot count once.  The window runs per operator over
     its snapshots only, a group bounded by the number of landed files."""
-    distinct = records.where(F.col("OperatorID").isNotNull()).dropDuplicates()
+    distinct = distinct_records(records.where(F.col("OperatorID").isNotNull()))
     c = connection_rows(distinct, ["source_file", "OperatorID"], outer=True)
     g = c.groupBy("source_file", "OperatorID").agg(
         F.sum("q").cast("long").alias("units"),

@@ -286,10 +286,13 @@ def location_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     views = latest_per_key(narrow, ["source_file", "ID"], "DateLastStatusUpdate", merges.HISTORY_VALUES)
     views = views.withColumnRenamed("source_file", "_file").checkpoint()
     hist = spark.createDataFrame([], merges.HISTORY_SCHEMA)
+    last_merged = None
     files = _snapshot_files(records)
     for step, (path, at) in enumerate(files):
         incoming = views.where(F.col("_file") == path).drop("_file")
-        hist = _settle(merges.scd2_merge(hist, incoming, at), step, step == len(files) - 1, "ID")
+        hist = _settle(merges.scd2_merge(hist, incoming, at, last_merged), step,
+                       step == len(files) - 1, "ID")
+        last_merged = at if last_merged is None else max(last_merged, at)
     return hist.drop("content_hash")
 
 

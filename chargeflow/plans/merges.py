@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from chargeflow.functions import feed_time, list_length, power_decimal
 from chargeflow.operators import expand_by_quantity
-from chargeflow.plans.history import SNAP, content_columns, distinct_records, used_records
+from chargeflow.plans.history import distinct_records
+from chargeflow.sources import files
 
 SITE_COLUMNS = ["UUID", "OperatorID", "operator_title", "state", "latitude", "longitude"]
 
@@ -92,14 +93,19 @@ def history_view(used: DataFrame, content: list[str], keep: list[str] | None = N
         list_length("Connections").alias("connection_count"), digest.alias("content_hash"))
 
 
-def scd2_merge(history: DataFrame, incoming: DataFrame, incoming_at: datetime) -> DataFrame:
+def scd2_merge(history: DataFrame, incoming: DataFrame, incoming_at: datetime,
+               last_merged_at: datetime | None = None) -> DataFrame:
     """Close and open versions for one snapshot's used records (``history_view``).
 
     Unchanged sites keep their open version; changed sites get their open
     version closed at this snapshot and a new one opened; sites the snapshot
     lacks are closed.  One full outer join on ID against the open versions
     (closed versions pass through it unmatched) yields every output row, so the
-    history is read once per merge."""
+    history is read once per merge.  Merging the newest merged snapshot again
+    changes nothing; a snapshot older than ``last_merged_at`` is ignored, since
+    versions are opened and closed in snapshot order."""
+    if last_merged_at is not None and incoming_at < last_merged_at:
+        return history
     at = F.lit(incoming_at).cast("timestamp")
     h = history.select(*[F.col(c).alias(f"h_{c}") for c in history.columns])
     inc = incoming.select(*[F.col(c).alias(f"i_{c}") for c in incoming.columns])
@@ -167,10 +173,10 @@ LEDGER_SCHEMA = T.StructType([
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
+    """The table at ``path``, or an empty one before the first run wrote it."""
+    if files.exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema)
 
 
 def write_history_files(records: DataFrame, files: list[str], history_path: str) -> None:
@@ -221,8 +227,3 @@ def read_history(spark: SparkSession, history_path: str, ledger_path: str) -> Da
     return hist.join(F.broadcast(ledger), "file_key", "left_semi").select(
         "storage_path", "ID", "UUID", "created_timestamp")
 
-
-__all__ = [
-    "SNAP", "content_columns", "used_records", "upsert_sites", "scd2_merge", "merge_units",
-    "snapshot_units", "backfill_bronze_history", "history_view", "site_view",
-]

@@ -45,7 +45,7 @@ def connection_rows(records: DataFrame, keep: list[Column | str], outer: bool =
     gen = F.explode_outer if outer else F.explode
     rows = records.select(*keep, gen("Connections").alias("c"))
     return rows.select(
-        *[k if isinstance(k, str) else k for k in rows.columns if k != "c"],
+        *[c for c in rows.columns if c != "c"],
         F.col("c"),
         F.when(F.col("c").isNull(), F.lit(0).cast("long"))
         .otherwise(unit_count(F.col("c.Quantity"))).cast("long").alias("q"),

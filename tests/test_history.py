@@ -47,3 +47,27 @@ def test_scd2_history_outside_ambiguous_sites(spark, sf001):
 def df_col(name):
     from pyspark.sql import functions as F
     return F.col(name)
+
+
+def test_backfill_catches_up_after_a_stop_without_duplicates(spark, sf001):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from chargeflow.plans import merges
+
+    t = jobs.FeedTables(spark, sf001)
+    out = tempfile.mkdtemp(prefix="history-")
+    hist, ledger = f"{out}/history", f"{out}/ledger"
+    files = [r["path"] for r in t.snapshots.orderBy("modification_time").collect()]
+    # A first run loads two files; a second run writes the next file's rows and
+    # stops before recording it in the ledger.
+    merges.write_history_files(t.records, files[:2], hist)
+    merges.record_loaded(spark, files[:2], ledger, t.run_at)
+    merges.write_history_files(t.records, files[2:3], hist)
+    partial = merges.read_history(spark, hist, ledger)
+    assert partial.where(F.col("storage_path") == files[2]).count() == 0
+    full = merges.backfill_bronze_history(spark, t.records, t.snapshots, hist, ledger, t.run_at)
+    again = merges.backfill_bronze_history(spark, t.records, t.snapshots, hist, ledger, t.run_at)
+    want = t.records.where(F.col("source_file").isin(files)).count()
+    assert full.count() == want and again.count() == want

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from chargeflow import jobs
 from chargeflow.plans import spatial, spatial_sql as S
-from chargeflow.plans.reports_sql import NEWEST_CTE, STATE_SQL, UNITS_CTE
+from chargeflow.plans.reports_sql import STATE_SQL, UNITS_CTE
 from tests.conftest import assert_matches, duck_rows
 
 

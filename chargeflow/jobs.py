@@ -518,3 +518,7 @@ def evse_status_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def operator_power_growth(spark: SparkSession, folder: str) -> DataFrame:
     return reports.operator_power_growth(FeedTables(spark, folder).records)
+
+
+def snapshot_volume_drops(spark: SparkSession, folder: str) -> DataFrame:
+    return history.snapshot_volume_drops(FeedTables(spark, folder).records)

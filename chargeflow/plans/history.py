@@ -263,3 +263,21 @@ def evse_status_changes(records: DataFrame) -> DataFrame:
                        F.lag(SNAP).over(w).alias("_prev"))
     return seq.where(F.col("_prev").isNotNull() & ~F.col("old_status").eqNullSafe(F.col("new_status"))) \
         .drop("_prev")
+
+
+def snapshot_volume_drops(records: DataFrame, max_drop: float = 0.1) -> DataFrame:
+    """Snapshots whose record count or distinct sites fell by more than
+    ``max_drop`` (a share) from the previous snapshot, a sign of a truncated feed.
+
+    Counts come from one aggregation per file; the window then runs over the
+    per-file table, whose size is the number of landed files."""
+    per_file = records.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("ID").alias("distinct_sites"))
+    per_file = per_file.withColumn(SNAP, snapshot_time("source_file"))
+    w = Window.orderBy(SNAP, "source_file")
+    prev_r, prev_s = F.lag("records").over(w), F.lag("distinct_sites").over(w)
+    out = per_file.select(
+        "source_file", SNAP, "records", "distinct_sites",
+        F.when(prev_r > 0, (prev_r - F.col("records")) / prev_r).alias("record_drop"),
+        F.when(prev_s > 0, (prev_s - F.col("distinct_sites")) / prev_s).alias("site_drop"))
+    return out.where((F.col("record_drop") > max_drop) | (F.col("site_drop") > max_drop))

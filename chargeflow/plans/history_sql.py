@@ -234,3 +234,21 @@ SELECT snapshot_at, OperatorID, units, total_kw,
             THEN CAST(coalesce(total_kw, 0) - coalesce(lag(total_kw) OVER w, 0) AS DECIMAL(17, 2)) END
          AS kw_change
 FROM s WINDOW w AS (PARTITION BY OperatorID ORDER BY snapshot_at, source_file)"""
+
+SNAPSHOT_VOLUME_DROPS_SQL = f"""
+WITH f AS (
+  SELECT source_file, {SNAPSHOT_AT_SQL.format(c='source_file')} AS snapshot_at, count(*) AS records,
+         count(DISTINCT ID) AS distinct_sites
+  FROM poi_records GROUP BY source_file
+),
+d AS (
+  SELECT *, lag(records) OVER w AS pr, lag(distinct_sites) OVER w AS ps
+  FROM f WINDOW w AS (ORDER BY snapshot_at, source_file)
+),
+r AS (
+  SELECT source_file, snapshot_at, records, distinct_sites,
+         CASE WHEN pr > 0 THEN (pr - records) / pr END AS record_drop,
+         CASE WHEN ps > 0 THEN (ps - distinct_sites) / ps END AS site_drop
+  FROM d
+)
+SELECT * FROM r WHERE record_drop > 0.1 OR site_drop > 0.1"""

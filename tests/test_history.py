@@ -71,3 +71,16 @@ def test_backfill_catches_up_after_a_stop_without_duplicates(spark, sf001):
     again = merges.backfill_bronze_history(spark, t.records, t.snapshots, hist, ledger, t.run_at)
     want = t.records.where(F.col("source_file").isin(files)).count()
     assert full.count() == want and again.count() == want
+
+
+def test_snapshot_volume_drops(spark, sf001):
+    assert_matches(jobs.snapshot_volume_drops(spark, sf001), H.SNAPSHOT_VOLUME_DROPS_SQL, sf001)
+
+
+def test_snapshot_volume_drop_is_flagged(spark):
+    from chargeflow.plans import history
+    # Made-up records: the third snapshot loses half of its sites.
+    rows = [(f"/l/2026-0{m}-01T00_00_00Z.json", i) for m, n in ((1, 10), (2, 10), (3, 5)) for i in range(n)]
+    df = spark.createDataFrame(rows, "source_file string, ID long")
+    got = history.snapshot_volume_drops(df).collect()
+    assert [(r["source_file"], r["record_drop"]) for r in got] == [("/l/2026-03-01T00_00_00Z.json", 0.5)]

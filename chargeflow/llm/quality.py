@@ -45,6 +45,8 @@ def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     terms = np.array([_term(w) for w in coded.dictionary.to_numpy(zero_copy_only=False)], np.int64).reshape(-1, 2)
     row = np.repeat(np.arange(len(texts)), np.diff(words.offsets.to_numpy()))
     word = coded.indices.to_numpy()
+    said = coded.dictionary.to_numpy(zero_copy_only=False) != ""  # white space at an end leaves an empty word
+    row, word = row[said[word]], word[said[word]]
     used = terms[word] + row[:, None] * TERMS
     counts = np.bincount(used.ravel(), minlength=1)
     counts = np.concatenate([counts, np.zeros(len(texts) * TERMS - len(counts), np.int64)])

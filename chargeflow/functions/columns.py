@@ -154,6 +154,17 @@ class SpeedRule:
             cond = cond & (power_type == F.lit(self.power_type))
         return cond
 
+    def sql(self, power_kw: str, power_type: str) -> str:
+        """The same condition as SQL text over the named columns."""
+        parts = []
+        if self.low is not None:
+            parts.append(f"{power_kw} {'>=' if self.low_inclusive else '>'} {self.low}")
+        if self.high is not None:
+            parts.append(f"{power_kw} {'<=' if self.high_inclusive else '<'} {self.high}")
+        if self.power_type is not None:
+            parts.append(f"{power_type} = '{self.power_type}'")
+        return " AND ".join(parts) or "true"
+
 
 UNKNOWN_POWER = "Unknown Power"
 

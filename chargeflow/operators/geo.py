@@ -13,10 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Edge copies up to this many rows are broadcast to every task; the count is
-# measured before the join, so the broadcast never grows unchecked.
-BROADCAST_EDGE_ROWS = 2_000_000
-
 
 def polygon_edges(zones: DataFrame) -> DataFrame:
     """Non-horizontal ring edges ``(polygon_id, zone, xa, ya, xb, yb)`` with ``ya < yb``.
@@ -48,7 +44,7 @@ def banded_edges(edges: DataFrame, band_deg: float) -> DataFrame:
 
 
 def assign_timezone(points: DataFrame, zones: DataFrame, lat: str = "latitude",
-                    lon: str = "longitude", band_deg: float = 1.0) -> DataFrame:
+                    lon: str = "longitude", band_deg: float = 0.25) -> DataFrame:
     """``(latitude, longitude, timezone)`` for each distinct non-NULL point.
 
     ``timezone`` is the smallest zone name (binary order) among polygons
@@ -60,8 +56,6 @@ def assign_timezone(points: DataFrame, zones: DataFrame, lat: str = "latitude",
            .distinct()
            .withColumn("band", F.floor(F.col("latitude") / band_deg)))
     edges = banded_edges(polygon_edges(zones), band_deg)
-    if edges.count() <= BROADCAST_EDGE_ROWS:
-        edges = F.broadcast(edges)
     y, x = F.col("latitude"), F.col("longitude")
     crosses = (
         (pts["band"] == edges["band"]) & (edges["ya"] <= y) & (y < edges["yb"])

@@ -12,17 +12,17 @@ HIERARCHY = """
   FROM location l JOIN evse e ON l.location_id = e.location_id
   JOIN connector c ON e.evse_id = c.evse_id"""
 
-SPEED_CASE_SQL = """CASE
-    WHEN {kw} IS NULL THEN 'Unknown Power'
-    WHEN {kw} BETWEEN 0 AND 2 THEN 'Ultra Low Power'
-    WHEN {kw} BETWEEN 3 AND 6 THEN 'Low Power'
-    WHEN {kw} BETWEEN 7 AND 43 AND {pt} = 'AC' THEN 'Slow'
-    WHEN {kw} <= 49 AND {pt} = 'DC' THEN 'Slow'
-    WHEN {kw} BETWEEN 50 AND 100 THEN 'Fast'
-    WHEN {kw} BETWEEN 101 AND 150 THEN 'Rapid (Ultra Fast)'
-    WHEN {kw} > 150 AND {kw} <= 350 THEN 'Ultra Rapid (High Power)'
-    WHEN {kw} > 350 THEN 'Ultra Rapid+ (Kelvin’s definition)'
-  END"""
+# The classes as a table of bounds: the first that holds a power, in kW, names its class.
+# Powers have two decimals, so "above 150" begins at 150.01.
+SPEED_BOUNDS = """(VALUES
+    (1, 0, 2, NULL, 'Ultra Low Power'), (2, 3, 6, NULL, 'Low Power'), (3, 7, 43, 'AC', 'Slow'),
+    (4, -1e9, 49, 'DC', 'Slow'), (5, 50, 100, NULL, 'Fast'), (6, 101, 150, NULL, 'Rapid (Ultra Fast)'),
+    (7, 150.01, 350, NULL, 'Ultra Rapid (High Power)'),
+    (8, 350.01, 1e12, NULL, 'Ultra Rapid+ (Kelvin’s definition)')
+  ) AS bounds(place, low, high, only_type, label)"""
+
+SPEED_CLASS_SQL = "if({kw} IS NULL, 'Unknown Power', (SELECT arg_min(label, place) FROM " + SPEED_BOUNDS + """
+    WHERE {kw} >= low AND {kw} <= high AND (only_type IS NULL OR only_type = {pt})))"""
 
 CHARGER_MASTER_INFO_SQL = "WITH " + CONNECTOR_CTE + """
 SELECT l.location_id, l.operator_location_id, l.location_type, l.location_sub_type,
@@ -37,11 +37,11 @@ GROUP BY l.county, c.power_type"""
 
 CLASSIFY_CHARGING_SPEED_SQL = "WITH " + CONNECTOR_CTE + f"""
 SELECT connector_id, power_type, power_kw,
-       {SPEED_CASE_SQL.format(kw='power_kw', pt='power_type')} AS charging_speed
+       {SPEED_CLASS_SQL.format(kw='power_kw', pt='power_type')} AS charging_speed
 FROM connector"""
 
 CHARGER_POWER_DISTRIBUTION_SQL = "WITH " + CONNECTOR_CTE + f"""
-SELECT {SPEED_CASE_SQL.format(kw='power_kw', pt='power_type')} AS charging_speed,
+SELECT {SPEED_CLASS_SQL.format(kw='power_kw', pt='power_type')} AS charging_speed,
        count(connector_id) AS charger_count
 FROM connector GROUP BY 1"""
 
@@ -77,7 +77,7 @@ POWER_KW_HISTOGRAM_SQL = "WITH " + CONNECTOR_CTE + """
 SELECT power_kw, count(*) AS connector_count FROM connector GROUP BY power_kw"""
 
 SPEED_CLASS_BY_STATE_SQL = "WITH " + CONNECTOR_CTE + f"""
-SELECT l.county AS state, {SPEED_CASE_SQL.format(kw='c.power_kw', pt='c.power_type')} AS charging_speed,
+SELECT l.county AS state, {SPEED_CLASS_SQL.format(kw='c.power_kw', pt='c.power_type')} AS charging_speed,
        count(c.connector_id) AS charger_count""" + HIERARCHY + """
 GROUP BY ALL"""
 
@@ -105,7 +105,7 @@ SELECT 'charger_master_info' AS view_name, (SELECT count(*) FROM hier) AS row_co
 UNION ALL SELECT 'charger_count_by_state',
   (SELECT count(*) FROM (SELECT DISTINCT l.county, c.power_type""" + HIERARCHY + """))
 UNION ALL SELECT 'charger_power_distribution',
-  (SELECT count(*) FROM (SELECT DISTINCT """ + SPEED_CASE_SQL.format(kw='power_kw', pt='power_type') + """ FROM connector))
+  (SELECT count(*) FROM (SELECT DISTINCT """ + SPEED_CLASS_SQL.format(kw='power_kw', pt='power_type') + """ FROM connector))
 UNION ALL SELECT 'charging_stations_over_time',
   (SELECT count(DISTINCT commissioned) FROM location)
 UNION ALL SELECT 'key_metrics', 1"""

@@ -17,7 +17,6 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_REFINEMENTS = 200
 # Centroid movement (degrees) below which a refinement round counts as converged;
 # sums of the same points may differ in the last bits between runs.
 CONVERGED_SHIFT = 1e-10
@@ -41,7 +40,7 @@ def kmeans_sites(points: DataFrame, k: int = 40, seed: int = 11) -> DataFrame:
     Spark ML's k-means|| seeds and trains the model; Lloyd refinement then runs
     until no point changes cluster.  A cluster left empty is reseeded with the
     point farthest from its centroid (a distributed top-1), so all k hold points."""
-    coords = points.select("latitude", "longitude").distinct()
+    coords = points.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).cast("double").alias("sites"))
     k = min(k, coords.count())
     if k == 0:
         return points.select("ID", "latitude", "longitude", F.lit(None).cast("int").alias("cluster"),
@@ -50,12 +49,12 @@ def kmeans_sites(points: DataFrame, k: int = 40, seed: int = 11) -> DataFrame:
     vec = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features")
     # Spark ML iterates on cached data until no centre moves (tol 0); the
     # refinement below then only confirms the fixed point on the points table.
-    model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0).fit(vec.transform(coords))
+    model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, weightCol="sites").fit(vec.transform(coords))
     centroids = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     while len(centroids) < k:
         centroids.append(centroids[-1])
     pts = points.select("ID", "latitude", "longitude").checkpoint()
-    for _ in range(MAX_REFINEMENTS):
+    while True:
         # One aggregation per round: assign every point, then average per cluster.
         # Assignment is a function of the centroids, so equal centroids mean a
         # fixed point has been reached.

@@ -61,10 +61,6 @@ def unit_power_sum(q: Column, kw: Column) -> Column:
 
 # ---------------------------------------------------------------- record checks
 
-FEED_RULES = ("null_id", "bad_created", "bad_planned", "bad_coordinates", "no_connections",
-              "duplicate_id")
-
-
 def validate_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Check each record against the feed's basic rules.
 
@@ -150,7 +146,8 @@ def stale_status_sites(records: DataFrame, snapshot_path: str, max_age_days: int
     the snapshot's own time."""
     snap = snapshot_time(F.lit(snapshot_path))
     last = feed_time("DateLastStatusUpdate")
-    cutoff = snap - F.make_interval(days=F.lit(max_age_days))
+    # Whole days of 24 hours, whatever daylight saving the session's zone has.
+    cutoff = F.timestamp_micros(F.unix_micros(snap) - F.lit(max_age_days * 86_400_000_000))
     rows = records.where(F.col("ID").isNotNull()).select("ID", last.alias("last_update")) \
         .where(F.col("last_update").isNull() | (F.col("last_update") < cutoff)).distinct()
     age = F.floor((F.unix_seconds(snap) - F.unix_seconds(F.col("last_update"))) / 86400).cast("int")

@@ -4,7 +4,7 @@ Units are generated one row per unit here (the Spark code uses weighted sums),
 so the two formulations check each other.
 """
 
-from chargeflow.plans.gold_sql import SPEED_CASE_SQL
+from chargeflow.plans.gold_sql import SPEED_CLASS_SQL
 from chargeflow.plans.history_sql import SNAPSHOT_AT_SQL
 from chargeflow.plans.silver_sql import FEED_TIME_SQL, SNAPSHOTS_CTE, zone_lookup_cte
 
@@ -146,7 +146,7 @@ u AS (SELECT source_file, TRY_CAST(CAST(c.PowerKW AS VARCHAR) AS DECIMAL(7, 2))
              unnest(generate_series(1, greatest(coalesce(c.Quantity, 1), 0))) AS ordinal
       FROM e)
 SELECT {SNAPSHOT_AT_SQL.format(c='source_file')} AS snapshot_at,
-       {SPEED_CASE_SQL.format(kw='power_kw', pt='power_type')} AS charging_speed, count(*) AS units
+       {SPEED_CLASS_SQL.format(kw='power_kw', pt='power_type')} AS charging_speed, count(*) AS units
 FROM u GROUP BY source_file, 2"""
 
 INVALID_COORDINATES_SQL = "WITH " + NEWEST_CTE + "," + zone_lookup_cte(

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.functions import EARTH_RADIUS_KM, haversine_km, valid_coordinates
+from chargeflow.operators.components import connected_components
 
 KM_PER_DEG = math.pi / 180.0 * EARTH_RADIUS_KM
 # Cell sizes of the nearest-neighbour ladder, in degrees; each divides 360.
@@ -172,34 +173,6 @@ def _neighbourhood(points: DataFrame, targets: DataFrame, cs: float, everything:
     return j.select("id_l", "lat_l", "lon_l", "id_r", "lat_r", "lon_r", d.alias("distance_km"))
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
-    """``(ID, cluster_id)`` for every vertex of ``edges(src, dst)``, the cluster id
-    being the smallest ID in its component.
-
-    Minimum-label propagation: each round every vertex takes the smallest label
-    among itself and its neighbours.  Rounds run until no label changes, with the
-    lineage cut after each round.  The number of rounds is the longest
-    shortest path inside a component, which is short for duplicate clusters;
-    results are never truncated (a run that hits ``max_iterations`` fails)."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
-                                                               F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = both.groupBy(F.col("src").alias("ID")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = labels.select("ID", F.least("label", "ID").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        spread = both.join(labels, both["src"] == labels["ID"]).select(
-            F.col("dst").alias("ID"), F.col("label"))
-        new = labels.unionByName(spread).groupBy("ID").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "ID") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_iterations} rounds")
-    return labels.select("ID", F.col("label").alias("cluster_id"))
-
-
 def duplicate_site_clusters(records: DataFrame, radius_m: float = 50.0) -> DataFrame:
     """Sites of the same operator within ``radius_m`` of each other, grouped
     transitively; one row per ID in a cluster of two or more."""
@@ -210,7 +183,7 @@ def duplicate_site_clusters(records: DataFrame, radius_m: float = 50.0) -> DataF
     links = neighbour_pairs(pts, pts, radius_m / 1000.0, same_key=["OperatorID"]) \
         .where(F.col("id_l") != F.col("id_r")).select(F.col("id_l").alias("src"),
                                                       F.col("id_r").alias("dst")).distinct()
-    comp = connected_components(links)
+    comp = connected_components(links).toDF("ID", "cluster_id")
     sizes = comp.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "cluster_id").where(F.col("cluster_size") >= 2).select(
         "ID", "cluster_id", "cluster_size")

@@ -155,13 +155,17 @@ class FetchError(RuntimeError):
 
 
 def require_success(responses: DataFrame) -> None:
-    """Raise :class:`FetchError` naming the requests without a usable response.
+    """Raise :class:`FetchError` if some request has no usable response.
 
-    Only the failing request ids (a small list) reach the driver."""
-    failed = [r["request_id"] for r in fetch_outcomes(responses).where(~F.col("succeeded"))
-              .select("request_id").orderBy("request_id").limit(100).collect()]
-    if failed:
-        raise FetchError(f"requests without a usable response: {failed}")
+    The error says how many; :func:`failed_requests` lists them all."""
+    count, first = failed_requests(responses).agg(F.count(F.lit(1)), F.min("request_id")).first()
+    if count:
+        raise FetchError(f"{count} requests without a usable response, the first of them {first}")
+
+
+def failed_requests(responses: DataFrame) -> DataFrame:
+    """The outcome of every request that never got a usable response."""
+    return fetch_outcomes(responses).where(~F.col("succeeded"))
 
 
 def capped_responses(responses: DataFrame) -> DataFrame:

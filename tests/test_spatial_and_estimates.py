@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from chargeflow.operators.components import connected_components
 from chargeflow import jobs
 from chargeflow.plans import spatial, spatial_sql as S
 from chargeflow.plans.reports_sql import STATE_SQL, UNITS_CTE
@@ -45,10 +46,15 @@ def test_duplicate_clusters_are_components_of_brute_force_links(spark, sf001):
 
 def test_components_follow_chains(spark):
     edges = spark.createDataFrame([(5, 4), (4, 3), (3, 2), (2, 1), (10, 11)], "src long, dst long")
-    got = {r["ID"]: r["cluster_id"] for r in spatial.connected_components(edges).collect()}
+    got = {r["id"]: r["component_id"] for r in connected_components(edges).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 10: 10, 11: 10}
 
 
+def test_components_of_a_long_chain(spark):
+    edges = spark.range(1000).selectExpr("id AS src", "id + 1 AS dst")
+    assert {r["component_id"] for r in connected_components(edges).collect()} == {0}
+
+
 def test_nearest_across_antimeridian_and_isolated(spark):
     # Made-up points: two straddle the antimeridian, one is alone on the other side.
     pts = spark.createDataFrame([(1, 10.0, 179.999), (2, 10.0, -179.999), (3, -40.0, 0.0)],

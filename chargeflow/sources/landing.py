@@ -8,6 +8,7 @@ decide which entries are snapshots work on either.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargeflow.schemas import RECORD, SITE
+from chargeflow.schemas import SITE
 
 
 class NoSnapshotError(RuntimeError):
@@ -28,6 +29,9 @@ class Snapshot:
     modification_time: datetime
 
 
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(?=/)"
+
+
 def _folder(folder: str) -> str:
     return folder if folder.endswith("/") else folder + "/"
 
@@ -36,11 +40,13 @@ def list_snapshots(listing: DataFrame, folder: str) -> DataFrame:
     """Entries directly inside ``folder`` whose name ends in lower-case ``.json``.
 
     Sub-folders and their files, ``.JSON``, ``.json.tmp`` and ``.json.bak`` are
-    left out; zero-length files stay in.  Columns are copied unchanged."""
+    left out; zero-length files stay in.  Columns are copied unchanged.  ``folder``
+    may be a plain path although the listing names a file system, as Spark's does."""
     folder = _folder(folder)
-    rest = F.substring(F.col("path"), len(folder) + 1, 1 << 30)
+    path = F.col("path") if re.match(_SCHEME, folder) else F.regexp_replace("path", _SCHEME, "")
+    rest = F.substring(path, len(folder) + 1, 1 << 30)
     return listing.where(
-        F.col("path").startswith(folder) & ~rest.contains("/") & rest.endswith(".json")
+        path.startswith(folder) & ~rest.contains("/") & rest.endswith(".json")
     ).select("path", "modification_time", "size_bytes")
 
 
@@ -57,21 +63,19 @@ def latest_snapshot(snapshots: DataFrame) -> Snapshot:
     return Snapshot(row["s"]["path"], row["s"]["modification_time"])
 
 
-def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """List a real folder as ``(path, modification_time, size_bytes)``.
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """List a real folder and those in it as ``(path, modification_time, size_bytes)``.
+
+    A snapshot written in parts is one entry: its own folder, with the newest
+    part's time and the size of all.
 
     Uses the ``binaryFile`` source without selecting ``content``, so no file is
     read.  Spark's listing skips names starting with ``_`` or ``.``, which is
     what keeps staged, unpublished snapshots invisible."""
-    reader = spark.read.format("binaryFile")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    df = reader.load(folder)
-    return df.select(
-        F.col("path"),
-        F.col("modificationTime").alias("modification_time"),
-        F.col("length").alias("size_bytes"),
-    )
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    path = F.regexp_replace("path", r"(\.json)/part-[^/]*$", "$1")
+    return found.groupBy(path.alias("path")).agg(
+        F.max("modificationTime").alias("modification_time"), F.sum("length").alias("size_bytes"))
 
 
 def snapshot_records(records: DataFrame, path: str) -> DataFrame:
@@ -79,18 +83,22 @@ def snapshot_records(records: DataFrame, path: str) -> DataFrame:
     return records.where(F.col("source_file") == F.lit(path))
 
 
-def read_json_snapshot(spark: SparkSession, path: str, multi_line: bool = False,
+def read_json_snapshot(spark: SparkSession, path: str, multi_line: bool | None = None,
                        mode: str = "FAILFAST", keep_undeclared: bool = True) -> DataFrame:
     """Read snapshot JSON with the declared site types, adding ``source_file``.
 
-    ``multi_line=True`` reads one JSON array per file (as a feed dump is saved);
-    the default reads JSON Lines parts, which Spark splits across tasks.
+    ``multi_line=True`` reads one JSON array per file (as a feed dump is saved),
+    ``False`` JSON Lines parts, which Spark splits across tasks; by default the
+    first character tells them apart.  Every row is stamped with ``path``.
     ``FAILFAST`` turns a truncated or malformed file into an error instead of a
     silent all-NULL row.  With ``keep_undeclared`` a first pass infers the
     file's schema, and top-level fields the declared schema lacks are read too
     (with their inferred types), so bronze keeps every source field while the
     declared fields keep their declared types even when a snapshot leaves them
     all NULL.  Without it the read is a single declared-schema pass."""
+    if multi_line is None:
+        start = spark.read.text(path).where(F.trim("value") != "").first()
+        multi_line = start is not None and start["value"].lstrip("\ufeff \t").startswith("[")
     schema = SITE
     if keep_undeclared:
         inferred = (spark.read.option("multiLine", multi_line).option("mode", mode)
@@ -100,8 +108,4 @@ def read_json_snapshot(spark: SparkSession, path: str, multi_line: bool = False,
         schema = T.StructType(list(SITE.fields) + extra)
     df = (spark.read.schema(schema).option("multiLine", multi_line).option("mode", mode)
           .json(path))
-    return df.select(F.col("_metadata.file_path").alias("source_file"), *schema.fieldNames())
-
-
-def empty_records(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], RECORD)
+    return df.select(F.lit(path).alias("source_file"), *schema.fieldNames())

@@ -30,6 +30,11 @@ def replace_table(df: DataFrame, name: str, location: str, fmt: str = "parquet")
         files.remove_own(spark, version)
         raise
     if spark.catalog.tableExists(name):
+        # Fields new in this version come first, empty in the old one, so no reader misses any.
+        known = {c.lower() for c in spark.table(name).columns}
+        new = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name.lower() not in known]
+        if new:
+            spark.sql(f"ALTER TABLE {_quote(name)} ADD COLUMNS ({', '.join(new)})")
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{version}'")
         spark.sql(f"REFRESH TABLE {_quote(name)}")
     else:

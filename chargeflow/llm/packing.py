@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from chargeflow.llm.vocabulary import encode_words, id_type, model_file, send, slices
 from chargeflow.session import run_folder
 
-GRAIN = 16  # lengths are planned in steps of this many tokens
+GRAINS = (16, 8, 4)  # lengths are planned in steps of this many tokens, finer ones for short documents
 GAP = 0.002  # the plan is final when it is this close to the fewest sequences possible
 PADDING = 0.01  # share of padding above which documents are cut into shorter pieces
 
@@ -67,15 +67,18 @@ def cuts(n: np.ndarray | int, size: int, longest: int) -> list[int]:
 
 class PatternPlan:
     """Patterns for a histogram of piece lengths: ``patterns`` is a list of (copies,
-    {length class: pieces}), a class being a length rounded up to whole grains."""
+    {length class: pieces}), a class being a length in steps of ``grain``, rounded up."""
 
     def __init__(self, counts: dict[int, int], size: int):
-        self.size = size
-        units = Counter()
-        for length, count in counts.items():
-            units[-(-length // GRAIN)] += count
-        self.patterns = _patterns(units, size // GRAIN)
         used = sum(length * count for length, count in counts.items())
+        for self.grain in GRAINS:
+            units = Counter()
+            for length, count in counts.items():
+                units[-(-length // self.grain)] += count
+            # Rounding lengths up to whole steps wastes room that no pattern can win back.
+            if self.grain * sum(unit * count for unit, count in units.items()) <= used * (1 + PADDING - GAP):
+                break
+        self.patterns = _patterns(units, size // self.grain)
         self.sequences = sum(copies for copies, _ in self.patterns)
         self.padding = 1 - used / (self.sequences * size) if self.sequences else 0.0
 
@@ -216,7 +219,7 @@ def _placed(pieces: DataFrame, plan: PatternPlan) -> DataFrame:
     places = spark.createDataFrame(places, "unit bigint, low bigint, high bigint, per bigint, first bigint, slot bigint")
     # A class may hold most pieces: ranks are counted in slices of it, then shifted.
     slices_ = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sliced = pieces.withColumn("unit", F.ceil(F.col("length") / GRAIN)) \
+    sliced = pieces.withColumn("unit", F.ceil(F.col("length") / plan.grain)) \
         .withColumn("slice", F.pmod(F.xxhash64("doc_id", "start"), F.lit(slices_)))
     before = Window.partitionBy("unit").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     shifts = sliced.groupBy("unit", "slice").count().select(
@@ -224,7 +227,7 @@ def _placed(pieces: DataFrame, plan: PatternPlan) -> DataFrame:
     within = Window.partitionBy("unit", "slice").orderBy("doc_id", "start")
     ranked = sliced.withColumn("rank", F.row_number().over(within) - 1).join(shifts, ["unit", "slice"]) \
         .withColumn("rank", F.col("rank") + F.col("shift"))
-    # The plan has at most a few places for each of the size / GRAIN classes.
+    # The plan has at most a few places for each class of lengths.
     placed = ranked.join(F.broadcast(places), "unit").where("rank >= low and rank < high")
     at = F.col("rank") - F.col("low")
     placed = placed.withColumn("sequence_id", F.col("first") + F.floor(at / F.col("per"))) \

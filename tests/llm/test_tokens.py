@@ -124,3 +124,10 @@ def test_piece_digests(docs):
         assert r.n_tokens == len(ids)
         assert r.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert r.decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
+
+
+def test_short_documents_are_planned_in_finer_steps():
+    plan = packing.PatternPlan({33: 50_000, 97: 20_000}, 4096)
+    assert plan.grain < packing.GRAINS[0] and plan.padding < 0.03
+    for _, pattern in plan.patterns:
+        assert sum(unit * count for unit, count in pattern.items()) * plan.grain <= 4096

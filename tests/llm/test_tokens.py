@@ -127,7 +127,7 @@ def test_piece_digests(docs):
 
 
 def test_short_documents_are_planned_in_finer_steps():
-    plan = packing.PatternPlan({33: 50_000, 97: 20_000}, 4096)
-    assert plan.grain < packing.GRAINS[0] and plan.padding < 0.03
+    plan = packing.PatternPlan({length: 1000 for length in range(101, 700, 7)}, 4096)
+    assert plan.grain < packing.GRAINS[0] and plan.padding < packing.PADDING
     for _, pattern in plan.patterns:
         assert sum(unit * count for unit, count in pattern.items()) * plan.grain <= 4096

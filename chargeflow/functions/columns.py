@@ -11,6 +11,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_datetime(micros: int) -> datetime:
+    """A time that Spark gave as ``unix_micros``.  Collected timestamps carry no zone
+    and follow the clock of the machine, so times reach Python this way."""
+    return datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
+
+
 def feed_time(text: Column | str) -> Column:
     """Timestamp of a feed time text, NULL unless it is exactly ``yyyy-MM-ddTHH:mm:ssZ``
     with a valid date and time."""

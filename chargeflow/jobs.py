@@ -8,12 +8,15 @@ polygons (``time_zones``), one Parquet dataset each.  Every job is a function
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargeflow.functions.columns import utc_datetime
 from chargeflow.operators import latest_per_key
 from chargeflow.plans import (
     approx,
@@ -29,6 +32,7 @@ from chargeflow.plans import (
 )
 from chargeflow.session import run_folder, work_dir
 from chargeflow.sources import api, landing, snapshots
+from chargeflow.sources.merge_store import MergeStore
 
 # The landing folder the feed's snapshots are written to.
 LANDING_FOLDER = "/data/landing/charge_sites/"
@@ -190,21 +194,31 @@ def assign_timezone(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 
-def _snapshot_files(records: DataFrame) -> list[tuple[str, object]]:
-    """Landed files in snapshot-time order; one row per file reaches the driver."""
-    idx = history.snapshot_index(records).orderBy("snap_idx").collect()
-    return [(r["source_file"], r["snapshot_at"]) for r in idx]
+def _snapshot_files(records: DataFrame) -> dict[str, datetime]:
+    """Landed files and their times in snapshot order; one row per file reaches the driver."""
+    idx = history.snapshot_index(records).orderBy("snap_idx")
+    return {r[0]: utc_datetime(r[1]) for r in idx.select("source_file", F.unix_micros("snapshot_at")).collect()}
 
 
-CHECKPOINT_EVERY = 3
+def _merge_new(spark: SparkSession, records: DataFrame, store: str, load: Callable, merge: Callable) -> DataFrame:
+    """Bring the table in ``store`` up to date with the snapshots it has not merged yet.
 
-
-def _settle(df: DataFrame, step: int, last: bool, *keys: str) -> DataFrame:
-    """Hash-partition a fold step's result by its key, and checkpoint it every few
-    steps (and at the end), so the plan never carries more than a few merges."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = df.repartition(n, *keys)
-    return out.checkpoint() if last or step % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 else out
+    ``load(records, files)`` makes the table on the first run; ``merge(table, path, at,
+    newest)`` then adds one snapshot, ``newest`` being the latest time merged before."""
+    kept = MergeStore(spark, store)
+    merged, found = kept.merged(), _snapshot_files(records)
+    new = {path: at for path, at in found.items() if path not in merged}
+    if merged and not new:
+        return kept.table()
+    if merged:
+        table, newest = kept.table(), max(merged.values())
+        for path, at in new.items():
+            table = merge(table, path, at, newest).checkpoint()
+            newest = max(newest, at)
+    else:
+        table = load(records, new)
+    kept.commit(table, merged | new)
+    return kept.table()
 
 
 def snapshot_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,61 +267,64 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def location_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Fold every snapshot, oldest first, into the current-sites table."""
+def location_upsert_latest(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The current-sites table in ``store`` (by default a new one), with every snapshot merged."""
     records = FeedTables(spark, folder).records
-    work_dir(spark)
-    # Narrow each record to the table's columns before choosing the used record,
-    # so the shuffle never carries the feed's free-text fields.
-    narrow = merges.site_view(records.where(F.col("ID").isNotNull()),
-                              keep=["source_file", "DateLastStatusUpdate"])
-    used = latest_per_key(narrow, ["source_file", "ID"], "DateLastStatusUpdate", merges.SITE_COLUMNS)
-    used = used.withColumnRenamed("source_file", "_file").checkpoint()
-    current = spark.createDataFrame([], merges.CURRENT_SITES_SCHEMA)
-    newest = None
-    files = _snapshot_files(records)
-    for step, (path, at) in enumerate(files):
-        newest = at if newest is None else max(newest, at)
-        incoming = used.where(F.col("_file") == path).drop("_file")
-        current = _settle(merges.upsert_sites(current, incoming, at, newest), step,
-                          step == len(files) - 1, "ID")
-    return current
-
-
-def location_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    """Fold every snapshot, oldest first, into the site version history."""
+    store = store or run_folder(spark, "current-sites")
+
+    def load(rows, found):
+        return merges.first_sites(rows, max(found.values()))
+
+    def merge(table, path, at, newest):
+        rows = merges.first_sites(records.where(F.col("source_file") == path), at)
+        return merges.upsert_sites(table, rows.select("ID", *merges.SITE_COLUMNS), at, max(newest, at))
+
+    return _merge_new(spark, records, store, load, merge)
+
+
+def location_history_scd2(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The site version history in ``store`` (by default a new one), with every snapshot merged."""
     records = FeedTables(spark, folder).records
+    store = store or run_folder(spark, "site-history")
     content = history.content_columns(records)
-    work_dir(spark)
-    # Hash every record's content before choosing the used record, so the
-    # shuffle carries only the narrow history values and a 256-bit digest.
-    narrow = merges.history_view(records.where(F.col("ID").isNotNull()), content,
-                                 keep=["source_file", "DateLastStatusUpdate"])
-    views = latest_per_key(narrow, ["source_file", "ID"], "DateLastStatusUpdate", merges.HISTORY_VALUES)
-    views = views.withColumnRenamed("source_file", "_file").checkpoint()
-    hist = spark.createDataFrame([], merges.HISTORY_SCHEMA)
-    last_merged = None
-    files = _snapshot_files(records)
-    for step, (path, at) in enumerate(files):
-        incoming = views.where(F.col("_file") == path).drop("_file")
-        hist = _settle(merges.scd2_merge(hist, incoming, at, last_merged), step,
-                       step == len(files) - 1, "ID")
-        last_merged = at if last_merged is None else max(last_merged, at)
-    return hist.drop("content_hash")
-
-
-def connector_units_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Fold every snapshot's units, oldest first, into the current units table."""
+
+    def views(rows):
+        # Hash every record's content before choosing the used record, so the
+        # shuffle carries only the narrow history values and a 256-bit digest.
+        narrow = merges.history_view(rows.where(F.col("ID").isNotNull()), content,
+                                     keep=["source_file", "DateLastStatusUpdate"])
+        rank = F.struct("DateLastStatusUpdate", "content_hash")  # NULL ranks lowest
+        return latest_per_key(narrow, ["source_file", "ID"], rank, merges.HISTORY_VALUES)
+
+    def load(rows, found):
+        return merges.first_history(views(rows), history.snapshot_index(rows))
+
+    def merge(table, path, at, newest):
+        return merges.scd2_merge(table, views(records.where(F.col("source_file") == path)).drop("source_file"),
+                                 at, newest)
+
+    return _merge_new(spark, records, store, load, merge).drop("content_hash")
+
+
+def connector_units_merge(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The current units table in ``store`` (by default a new one), with every snapshot merged.
+
+    A merge leaves exactly its snapshot's units, so the first load takes the newest one."""
     records = FeedTables(spark, folder).records
-    work_dir(spark)
-    current = spark.createDataFrame([], merges.UNITS_SCHEMA)
-    files = _snapshot_files(records)
-    for step, (path, _) in enumerate(files):
-        incoming = merges.snapshot_units(records.where(F.col("source_file") == path))
-        merged = merges.merge_units(current, incoming)
-        current = _settle(merged.where(F.col("action") != "delete").drop("action"), step,
-                          step == len(files) - 1, *merges.UNIT_KEY)
-    return current
+    store = store or run_folder(spark, "current-units")
+
+    def units(path):
+        return merges.snapshot_units(records.where(F.col("source_file") == path))
+
+    def load(rows, found):
+        return units(list(found)[-1])
+
+    def merge(table, path, at, newest):
+        if at < newest:
+            return table
+        return merges.merge_units(table, units(path)).where(F.col("action") != "delete").drop("action")
+
+    return _merge_new(spark, records, store, load, merge)
 
 
 def bronze_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,9 +342,14 @@ def _distinct_newest(t: FeedTables) -> DataFrame:
     return history.distinct_records(t.newest_records)
 
 
-def validate_snapshot_records(spark: SparkSession, folder: str) -> DataFrame:
-    _, quarantine = reports.validate_records(FeedTables(spark, folder).newest_records)
-    return reports.broken_rules(quarantine)
+def validate_snapshot_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The rules that records of the newest snapshot break.  Under ``output`` (by default a
+    new folder) ``passed`` holds the records that break none, ``quarantine`` the others."""
+    out = output or run_folder(spark, "validated")
+    passed, quarantine = reports.validate_records(FeedTables(spark, folder).newest_records)
+    passed.write.parquet(f"{out}/passed")
+    quarantine.write.parquet(f"{out}/quarantine")
+    return reports.broken_rules(spark.read.parquet(f"{out}/quarantine"))
 
 
 def connection_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,8 +429,11 @@ def invalid_coordinates(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- feed responses
 
 
-def parse_api_responses(spark: SparkSession, folder: str) -> DataFrame:
+def parse_api_responses(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Sites of the usable responses.  Unusable ones are written to ``quarantine`` (by
+    default a new folder) with the reason."""
     t = FeedTables(spark, folder)
+    api.quarantined_responses(t.responses).write.parquet(quarantine or run_folder(spark, "quarantined-responses"))
     return api.site_summary(api.parse_responses(t.responses))
 
 
@@ -421,11 +446,11 @@ def write_landing_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     last usable response arrived, in a fresh landing folder."""
     t = FeedTables(spark, folder)
     chosen = api.classify_responses(t.responses).where(F.col("usable"))
-    run_at = chosen.agg(F.max("fetched_at")).first()[0]
-    if run_at is None:
+    last = chosen.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
+    if last is None:
         raise landing.NoSnapshotError("no usable feed response to land")
     landing_dir = run_folder(spark, "landing")
-    path = snapshots.write_snapshot(api.site_objects(t.responses), landing_dir, run_at)
+    path = snapshots.write_snapshot(api.site_objects(t.responses), landing_dir, utc_datetime(last))
     return snapshots.snapshot_report(spark, path)
 
 

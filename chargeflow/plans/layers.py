@@ -49,7 +49,7 @@ def run_time(run_at: datetime | str | None) -> Column:
         run_at = datetime.fromisoformat(run_at.replace("Z", "+00:00"))
     if run_at.tzinfo is None:
         run_at = run_at.replace(tzinfo=timezone.utc)
-    return F.lit(run_at.replace(microsecond=0)).cast("timestamp")
+    return F.timestamp_seconds(F.lit(int(run_at.replace(microsecond=0).timestamp())))
 
 
 def bronze(records: DataFrame, run_at: datetime | str | None = None,

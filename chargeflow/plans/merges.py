@@ -2,8 +2,8 @@
 
 Each merge is a keyed full outer join between the current table and one
 snapshot's rows, so it runs as one shuffle on the key and never loads the table
-onto the driver.  The folds in :mod:`chargeflow.jobs` apply them oldest
-snapshot first and cut the lineage after every merge with ``checkpoint()``.
+onto the driver.  The first load takes all snapshots in one pass; the jobs in
+:mod:`chargeflow.jobs` then merge only those that came since, oldest first.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
-from chargeflow.functions import feed_time, list_length, power_decimal
+from chargeflow.functions import feed_time, list_length, power_decimal, snapshot_time
 from chargeflow.operators import expand_by_quantity
 from chargeflow.plans.history import distinct_records
 from chargeflow.sources import files
@@ -66,6 +67,22 @@ def upsert_sites(current: DataFrame, incoming: DataFrame, incoming_at: datetime,
     return out.withColumn("in_latest", F.col("last_seen_at") == F.lit(newest_at).cast("timestamp"))
 
 
+def first_sites(records: DataFrame, newest_at: datetime) -> DataFrame:
+    """The current-sites table of many snapshots at once, as merging them in turn gives it.
+
+    One aggregate per ID picks the newest snapshot's most recently updated record;
+    records that tie are told apart by their content, so the pick never varies."""
+    rows = site_view(records.where(F.col("ID").isNotNull()),
+                     keep=[snapshot_time("source_file").alias("at"), "DateLastStatusUpdate"])
+    updated = F.col("DateLastStatusUpdate")
+    rank = F.struct(F.col("at"), updated.isNotNull().alias("has"), updated.alias("updated"),
+                    F.xxhash64(*SITE_COLUMNS).alias("content"))
+    found = rows.groupBy("ID").agg(F.max_by(F.struct(*SITE_COLUMNS), rank).alias("r"),
+                                   F.min("at").alias("first_seen_at"), F.max("at").alias("last_seen_at"))
+    return found.select("ID", "r.*", "first_seen_at", "last_seen_at",
+                        (F.col("last_seen_at") == F.lit(newest_at).cast("timestamp")).alias("in_latest"))
+
+
 HISTORY_SCHEMA = T.StructType([
     T.StructField("ID", T.LongType()), T.StructField("valid_from", T.TimestampType()),
     T.StructField("valid_to", T.TimestampType()), T.StructField("is_current", T.BooleanType()),
@@ -126,6 +143,25 @@ def scd2_merge(history: DataFrame, incoming: DataFrame, incoming_at: datetime,
     return rows.select("r.*")
 
 
+def first_history(views: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The version history of many snapshots at once, as merging them in turn gives it.
+
+    ``views`` holds the used records (``history_view``) with their ``source_file``,
+    ``snapshots`` the files as ``snapshot_index`` numbers them.  A version is a run of
+    consecutive snapshots with equal content; the snapshot after the run closes it."""
+    index = snapshots.withColumn("next_at", F.lead("snapshot_at").over(Window.orderBy("snap_idx")))
+    site = Window.partitionBy("ID").orderBy("snap_idx")
+    rows = views.join(F.broadcast(index), "source_file")  # one row per landed file
+    goes_on = (F.lag("snap_idx").over(site) == F.col("snap_idx") - 1) \
+        & (F.lag("content_hash").over(site) == F.col("content_hash"))
+    rows = rows.withColumn("opens", F.when(goes_on, 0).otherwise(1)) \
+        .withColumn("version", F.sum("opens").over(site))
+    found = rows.groupBy("ID", "version").agg(
+        F.min("snapshot_at").alias("valid_from"), F.max_by("next_at", "snap_idx").alias("valid_to"),
+        F.min_by(F.struct(*HISTORY_VALUES), "snap_idx").alias("r"))
+    return found.select("ID", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "r.*")
+
+
 UNITS_SCHEMA = T.StructType([
     T.StructField("location_id", T.LongType()), T.StructField("evse_id", T.LongType()),
     T.StructField("ordinal", T.IntegerType()), T.StructField("power_kw", T.DecimalType(7, 2)),

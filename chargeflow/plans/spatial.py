@@ -1,33 +1,32 @@
 """Distance queries between sites: pairs within a radius, nearest neighbours and
 duplicate clusters, all as grid-bucketed equi-joins.
 
-Points are bucketed into square cells of ``cs`` degrees (``360 / cs`` is a whole
-number, so longitude cells wrap cleanly at the antimeridian).  A search point
-meets the points of its own cell row and the row above and below, across
-enough longitude cells to cover the search radius at its latitude.  Only
-points in neighbouring cells are ever compared, so no step forms all pairs of
-a large set.
-
-Nearest-neighbour search runs over a ladder of cell sizes.  At each level a
-point whose best candidate lies within the level's guaranteed radius (the
-distance fully covered by its neighbourhood) is final; the rest move to the
-next, coarser level.  The last level covers the whole globe, so every point is
-resolved exactly.
+Coordinates become points of the unit sphere, bucketed into cubes.  Cubes have the
+same size everywhere, so neither the poles nor the antimeridian need care, and all
+points within one edge length of a point lie in its own cube or the 26 around it.
+Sites that share a coordinate are searched for as one.
+
+Nearest-neighbour search looks around each point first, in two cube sizes.  The few
+points still without a sure answer descend from large cubes to small ones, keeping
+only cubes that can hold something nearer than a target already known.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from chargeflow.functions import EARTH_RADIUS_KM, haversine_km, valid_coordinates
 from chargeflow.operators.components import connected_components
 
-KM_PER_DEG = math.pi / 180.0 * EARTH_RADIUS_KM
-# Cell sizes of the nearest-neighbour ladder, in degrees; each divides 360.
-NEAREST_LEVELS = (0.01, 0.2, 4.0, 30.0, 90.0)
+CELL = ["cx", "cy", "cz"]
+PLACE = ["latitude", "longitude"]
+NEAR_EDGES = (4.0 ** -6, 4.0 ** -4)  # about 1.6 and 25 km on the ground
+DESCENT = range(1, 7)  # cube edges 4 ** -k
 
 
 def site_points(records: DataFrame) -> DataFrame:
@@ -37,140 +36,128 @@ def site_points(records: DataFrame) -> DataFrame:
         "ID", lat.alias("latitude"), lon.alias("longitude")).distinct()
 
 
-def _cell_size(min_deg: float) -> float:
-    """Smallest cell size >= ``min_deg`` that divides 360 degrees."""
-    n = max(1, math.floor(360.0 / min_deg))
-    return 360.0 / n
-
-
-def _lat_cell(lat: Column, cs: float) -> Column:
-    return F.floor((lat + F.lit(90.0)) / F.lit(cs)).cast("long")
-
-
-def _lon_cell(lon: Column, cs: float) -> Column:
-    n = round(360.0 / cs)
-    return F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(cs)).cast("long"), F.lit(n))
-
-
-def _lon_reach(lat: Column, radius_deg: float, cs: float) -> Column:
-    """Longitude cells either side needed to cover ``radius_deg`` of arc at ``lat``."""
-    n = round(360.0 / cs)
-    worst = F.least(F.abs(lat) + F.lit(radius_deg + cs), F.lit(90.0))
-    cosw = F.cos(F.radians(worst))
-    reach = F.when(cosw <= F.lit(1e-9), F.lit(n)).otherwise(
-        F.ceil(F.lit(radius_deg) / (F.lit(cs) * cosw)))
-    return F.least(reach, F.lit(n // 2 + 1)).cast("int")
-
-
-def neighbour_pairs(left: DataFrame, right: DataFrame, radius_km: float, cs: float | None = None,
-                    same_key: list[str] | None = None) -> DataFrame:
-    """All (left, right) point pairs within ``radius_km``, with ``distance_km``.
-
-    ``left``/``right`` have columns ``ID, latitude, longitude`` (plus ``same_key``
-    columns that must also be equal).  Right points are copied into the cells
-    around them; left points stay in their own cell."""
-    radius_deg = radius_km / KM_PER_DEG
-    cs = cs or _cell_size(max(radius_deg, 1e-6))
-    n = round(360.0 / cs)
-    keys = same_key or []
-    lt = left.select(*keys, F.col("ID").alias("id_l"), F.col("latitude").alias("lat_l"),
-                     F.col("longitude").alias("lon_l")) \
-        .withColumn("ci", _lat_cell(F.col("lat_l"), cs)).withColumn("cj", _lon_cell(F.col("lon_l"), cs))
-    rt = right.select(*keys, F.col("ID").alias("id_r"), F.col("latitude").alias("lat_r"),
-                      F.col("longitude").alias("lon_r"))
-    reach = _lon_reach(F.col("lat_r"), radius_deg, cs)
-    lat_steps = max(1, math.ceil(radius_deg / cs))
-    di = F.sequence(F.lit(-lat_steps), F.lit(lat_steps))
-    dj = F.sequence(-reach, reach)
-    rt = rt.withColumn("_di", F.explode(di)).withColumn("_dj", F.explode(dj))
-    rt = rt.select(*keys, "id_r", "lat_r", "lon_r",
-                   (_lat_cell(F.col("lat_r"), cs) + F.col("_di")).alias("ci"),
-                   F.pmod(_lon_cell(F.col("lon_r"), cs) + F.col("_dj"), F.lit(n)).alias("cj"))
-    # A narrow reach can wrap onto the same cell twice; keep one copy per cell.
-    rt = rt.dropDuplicates([*keys, "id_r", "lat_r", "lon_r", "ci", "cj"])
-    j = lt.join(rt, [*keys, "ci", "cj"])
-    d = haversine_km(F.col("lat_l"), F.col("lon_l"), F.col("lat_r"), F.col("lon_r"))
-    return j.select(*keys, "id_l", "lat_l", "lon_l", "id_r", "lat_r", "lon_r", d.alias("distance_km")) \
-        .where(F.col("distance_km") <= F.lit(radius_km))
+def _on_sphere(df: DataFrame) -> DataFrame:
+    """Adds x, y and z on the unit sphere."""
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    return df.withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
+
+
+def _cell(edge: float) -> list[Column]:
+    return [F.floor(F.col(axis) / F.lit(edge)).alias(name) for axis, name in zip("xyz", CELL)]
+
+
+def _offsets(reach: int = 1) -> Column:
+    """The cube offsets around a cube, to be exploded; itself included."""
+    steps = itertools.product(range(-reach, reach + 1), repeat=3)
+    return F.array(*[F.struct(*[F.lit(d).alias(n) for d, n in zip(step, CELL)]) for step in steps])
+
+
+def _around(df: DataFrame, edge: float) -> DataFrame:
+    """A copy of each row for its own cube and every neighbouring one."""
+    return df.select("*", *[c.alias(f"own_{n}") for c, n in zip(_cell(edge), CELL)], F.explode(_offsets()).alias("o")) \
+        .select(*df.columns, *[(F.col(f"own_{n}") + F.col(f"o.{n}")).alias(n) for n in CELL])
+
+
+def _chord(km: float) -> float:
+    return 2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)
+
+
+def _km_apart() -> Column:
+    return haversine_km(F.col("latitude"), F.col("longitude"), F.col("t.latitude"), F.col("t.longitude"))
+
+
+def near_places(places: DataFrame, radius_km: float, keys: list[str] = ()) -> DataFrame:
+    """Pairs of places (distinct ``latitude``, ``longitude`` and ``keys``) with equal keys
+    at most ``radius_km`` apart, each place with itself included: the keys, the place,
+    the other one as struct ``t``, and ``distance_km``."""
+    edge = _chord(radius_km) * (1 + 1e-6) + 1e-12
+    p = _on_sphere(places.select(*keys, *PLACE))
+    others = p.select(*keys, F.struct(*PLACE).alias("t"), *_cell(edge))
+    return _around(p, edge).join(others, [*keys, *CELL]).select(
+        *keys, *PLACE, "t", _km_apart().alias("distance_km")).where(F.col("distance_km") <= radius_km)
 
 
 def pairs_within(points: DataFrame, radius_m: float) -> DataFrame:
     """Pairs of IDs id_a < id_b with some points within ``radius_m``, and their
     smallest distance in metres."""
-    p = neighbour_pairs(points, points, radius_m / 1000.0).where(F.col("id_l") < F.col("id_r"))
-    return p.groupBy(F.col("id_l").alias("id_a"), F.col("id_r").alias("id_b")).agg(
+    near = near_places(points.select(*PLACE).distinct(), radius_m / 1000.0)
+    a = points.select(F.col("ID").alias("id_a"), *PLACE)
+    b = points.select(F.col("ID").alias("id_b"), F.struct(*PLACE).alias("t"))
+    return near.join(a, PLACE).join(b, "t").where("id_a < id_b").groupBy("id_a", "id_b").agg(
         (F.min("distance_km") * 1000.0).alias("distance_m"))
 
 
-def nearest(points: DataFrame, targets: DataFrame, exclude_same_id: bool,
-            levels: tuple[float, ...] = NEAREST_LEVELS) -> DataFrame:
+def nearest(points: DataFrame, targets: DataFrame, exclude_same_id: bool) -> DataFrame:
     """For every point, the closest target (ties to the smallest target ID).
 
     Returns ``ID, latitude, longitude, target_id, distance_km``; both NULL when
-    no eligible target exists.  Each level finds, for every remaining point, its
-    best target among the neighbouring cells (one left join and one grouped
-    minimum, written once with ``checkpoint``).  Points whose best distance lies
-    within the level's guaranteed radius are settled; the others move on.  The
-    final level's neighbourhood is the whole globe."""
-    keys = ["ID", "latitude", "longitude"]
-    remaining = points.select(*keys)
+    no eligible target exists."""
+    keys = ["ID", *PLACE]
+    # Of the targets at one place, only the two smallest IDs can be an answer.
+    order = F.row_number().over(Window.partitionBy(*PLACE).orderBy("ID"))
+    first = targets.select(*keys).distinct().withColumn("n", order).where("n <= 2")
+    places = _on_sphere(first.groupBy(*PLACE).agg(F.min("ID").alias("low"), F.max("ID").alias("high"))).checkpoint()
+    remaining = _on_sphere(points.select(*keys))
     settled = []
-    for i, cs in enumerate(levels):
-        last = i == len(levels) - 1
-        best = _best_in_neighbourhood(remaining, targets, cs, last, exclude_same_id).checkpoint()
-        if last:
-            settled.append(best)
-            break
-        done = F.col("distance_km") <= F.lit(cs * KM_PER_DEG)
-        settled.append(best.where(done))
-        remaining = best.where(~done | F.col("distance_km").isNull()).select(*keys)
+    for edge in NEAR_EDGES:
+        pairs = _around(remaining, edge).join(places.select(F.struct(*places.columns).alias("t"), *_cell(edge)), CELL)
+        best = remaining.select(*keys).join(_closest(pairs, exclude_same_id), keys, "left").checkpoint()
+        sure = F.coalesce(F.col("distance_km") <= 2 * math.asin(edge / 2) * EARTH_RADIUS_KM * (1 - 1e-9), F.lit(False))
+        settled.append(best.where(sure))
+        remaining = _on_sphere(best.where(~sure).select(*keys))
         if remaining.isEmpty():
             break
+    else:
+        far = _closest(_descend(remaining, places, exclude_same_id), exclude_same_id)
+        settled.append(remaining.select(*keys).join(far, keys, "left").checkpoint())
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
     return out
 
 
-def _best_in_neighbourhood(points: DataFrame, targets: DataFrame, cs: float, everything: bool,
-                           exclude_same_id: bool) -> DataFrame:
-    """Each point's closest target among its neighbourhood's candidates; points
-    without a candidate keep NULL target and distance."""
-    cand = _neighbourhood(points, targets, cs, everything)
-    if exclude_same_id:
-        cand = cand.where(F.col("id_l") != F.col("id_r"))
-    best = cand.groupBy("id_l", "lat_l", "lon_l").agg(F.min(F.struct("distance_km", "id_r")).alias("b"))
-    best = best.select(F.col("id_l").alias("ID"), F.col("lat_l").alias("latitude"),
-                       F.col("lon_l").alias("longitude"), F.col("b.id_r").alias("target_id"),
-                       F.col("b.distance_km").alias("distance_km"))
-    return points.join(best, ["ID", "latitude", "longitude"], "left")
-
-
-def _neighbourhood(points: DataFrame, targets: DataFrame, cs: float, everything: bool) -> DataFrame:
-    """Candidate (point, target) pairs from the 3 x (2k+1) cells around each point;
-    at the last level every target is a candidate of every remaining point."""
-    lt = points.select(F.col("ID").alias("id_l"), F.col("latitude").alias("lat_l"),
-                       F.col("longitude").alias("lon_l"))
-    rt = targets.select(F.col("ID").alias("id_r"), F.col("latitude").alias("lat_r"),
-                        F.col("longitude").alias("lon_r"))
-    n = round(360.0 / cs)
-    lt = lt.withColumn("ci", _lat_cell(F.col("lat_l"), cs)).withColumn("cj", _lon_cell(F.col("lon_l"), cs))
-    if everything:
-        # Cells of 90 degrees: 2 x 4 of them; every target is copied to every cell.
-        all_i = F.sequence(F.lit(0), F.lit(round(180.0 / cs)))
-        all_j = F.sequence(F.lit(0), F.lit(n - 1))
-        rt = rt.withColumn("ci", F.explode(all_i)).withColumn("cj", F.explode(all_j))
-    else:
-        reach = _lon_reach(F.col("lat_r"), cs, cs)
-        rt = rt.withColumn("_di", F.explode(F.sequence(F.lit(-1), F.lit(1)))) \
-            .withColumn("_dj", F.explode(F.sequence(-reach, reach)))
-        rt = rt.select("id_r", "lat_r", "lon_r",
-                       (_lat_cell(F.col("lat_r"), cs) + F.col("_di")).alias("ci"),
-                       F.pmod(_lon_cell(F.col("lon_r"), cs) + F.col("_dj"), F.lit(n)).alias("cj"))
-        rt = rt.dropDuplicates(["id_r", "lat_r", "lon_r", "ci", "cj"])
-    j = lt.join(rt, ["ci", "cj"])
-    d = haversine_km(F.col("lat_l"), F.col("lon_l"), F.col("lat_r"), F.col("lon_r"))
-    return j.select("id_l", "lat_l", "lon_l", "id_r", "lat_r", "lon_r", d.alias("distance_km"))
+def _answer(exclude_same_id: bool) -> Column:
+    """The smallest eligible ID at the place ``t``, NULL when there is none."""
+    if not exclude_same_id:
+        return F.col("t.low")
+    return F.when(F.col("t.low") != F.col("ID"), F.col("t.low")).when(F.col("t.high") != F.col("ID"), F.col("t.high"))
+
+
+def _closest(pairs: DataFrame, exclude_same_id: bool) -> DataFrame:
+    found = pairs.select("ID", *PLACE, _km_apart().alias("distance_km"), _answer(exclude_same_id).alias("target_id"))
+    best = found.where("target_id IS NOT NULL").groupBy("ID", *PLACE).agg(
+        F.min(F.struct("distance_km", "target_id")).alias("b"))
+    return best.select("ID", *PLACE, "b.target_id", "b.distance_km")
+
+
+def _descend(points: DataFrame, places: DataFrame, exclude_same_id: bool) -> DataFrame:
+    """Pairs of each point with the places in small cubes that can hold its closest one.
+
+    Every cube knows one of its places.  The nearest of those known places bounds the
+    answer, and cubes that lie farther off are left out before the next smaller size."""
+    place = F.struct(*places.columns).alias("t")
+    levels = {DESCENT[-1]: places.select(place, *_cell(4.0 ** -DESCENT[-1])).groupBy(*CELL).agg(F.min("t").alias("t"))}
+    for k in reversed(DESCENT[:-1]):
+        up = [F.floor(F.col(n) / 4).alias(n) for n in CELL]
+        levels[k] = levels[k + 1].select(*up, "t").groupBy(*CELL).agg(F.min("t").alias("t"))
+    columns = ["ID", *PLACE, "x", "y", "z"]
+    cubes = points.select(*columns, F.explode(_offsets()).alias("o")).select(*columns, "o.*")  # of edge 1
+    for k in DESCENT:
+        edge = 4.0 ** -k
+        parts = levels[k].select(*[F.floor(F.col(n) / 4).alias(n) for n in CELL],
+                                 *[F.col(n).alias(f"sub_{n}") for n in CELL], "t")
+        known = F.when(_answer(exclude_same_id).isNotNull(), _length([F.col(a) - F.col(f"t.{a}") for a in "xyz"]))
+        middle = _length([F.col(a) - (F.col(f"sub_{n}") + 0.5) * edge for a, n in zip("xyz", CELL)])
+        bound = F.min("known").over(Window.partitionBy("ID", *PLACE))
+        cubes = cubes.join(parts, CELL).withColumn("known", known) \
+            .withColumn("least", middle - edge * math.sqrt(3) / 2).withColumn("bound", bound) \
+            .where("bound IS NULL OR least <= bound + 1e-9") \
+            .select(*columns, *[F.col(f"sub_{n}").alias(n) for n in CELL])
+    return cubes.join(places.select(place, *_cell(4.0 ** -DESCENT[-1])), CELL)
+
+
+def _length(parts: list[Column]) -> Column:
+    return F.sqrt(sum((p * p for p in parts[1:]), parts[0] * parts[0]))
 
 
 def duplicate_site_clusters(records: DataFrame, radius_m: float = 50.0) -> DataFrame:
@@ -180,9 +167,13 @@ def duplicate_site_clusters(records: DataFrame, radius_m: float = 50.0) -> DataF
     pts = records.where(F.col("ID").isNotNull() & F.col("OperatorID").isNotNull()
                         & valid_coordinates(lat, lon)).select(
         "OperatorID", "ID", lat.alias("latitude"), lon.alias("longitude")).distinct()
-    links = neighbour_pairs(pts, pts, radius_m / 1000.0, same_key=["OperatorID"]) \
-        .where(F.col("id_l") != F.col("id_r")).select(F.col("id_l").alias("src"),
-                                                      F.col("id_r").alias("dst")).distinct()
+    # Sites at one place are linked to the smallest ID there, and places through those IDs.
+    here = ["OperatorID", *PLACE]
+    places = pts.groupBy(*here).agg(F.min("ID").alias("first")).checkpoint()
+    other = places.select("OperatorID", F.struct(*PLACE).alias("t"), F.col("first").alias("dst"))
+    near = near_places(places, radius_m / 1000.0, ["OperatorID"]).join(places, here).join(other, ["OperatorID", "t"])
+    links = near.select(F.col("first").alias("src"), "dst").unionAll(
+        pts.join(places, here).select("ID", "first"))
     comp = connected_components(links).toDF("ID", "cluster_id")
     sizes = comp.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "cluster_id").where(F.col("cluster_size") >= 2).select(

@@ -23,9 +23,12 @@ from chargeflow.schemas import SITE, SITE_ARRAY
 Transport = Callable[[str, dict, dict, float], tuple[int, str]]
 
 RESPONSE_SCHEMA = T.StructType([
+    T.StructField("response_id", T.LongType()),
     T.StructField("request_id", T.LongType()),
     T.StructField("attempt", T.IntegerType()),
     T.StructField("url", T.StringType()),
+    T.StructField("max_results", T.LongType()),
+    T.StructField("bounding_box", T.StringType()),
     T.StructField("status_code", T.IntegerType()),
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("body", T.StringType()),
@@ -49,12 +52,12 @@ def fetch_responses(requests_df: DataFrame, api_key: str | None = None,
     Each request is retried on status 429 and 5xx (or a transport error) up to
     ``max_attempts`` times with exponential backoff.  The number of partitions
     of ``requests_df`` bounds the concurrency against the API.  The key travels
-    only in the request header and is never written out."""
+    only in the request header and is never written out.  ``max_results`` and
+    ``bounding_box`` repeat the parameters ``maxresults`` and ``boundingbox``."""
     headers = {"X-API-Key": api_key} if api_key else {}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for row in pdf.itertuples(index=False):
                 params = dict(row.params) if row.params is not None else {}
                 for attempt in range(1, max_attempts + 1):
@@ -62,23 +65,33 @@ def fetch_responses(requests_df: DataFrame, api_key: str | None = None,
                         status, body = transport(row.url, params, headers, timeout)
                     except Exception as exc:
                         status, body = 599, f"transport error: {type(exc).__name__}"
-                    out.append((row.request_id, attempt, row.url, int(status),
-                                datetime.now(timezone.utc).replace(tzinfo=None), body))
-                    if status == 200 or not (status == 429 or status >= 500):
+                    cap = params.get("maxresults")
+                    yield pd.DataFrame([(
+                        row.request_id * max_attempts + attempt - 1, row.request_id, attempt, row.url,
+                        None if cap is None else int(cap), params.get("boundingbox"), int(status),
+                        datetime.now(timezone.utc), body)], columns=RESPONSE_SCHEMA.fieldNames())
+                    if status == 200 or not (status == 429 or status >= 500) or attempt == max_attempts:
                         break
                     time.sleep(backoff * (2 ** (attempt - 1)))
-            yield pd.DataFrame(out, columns=RESPONSE_SCHEMA.fieldNames())
 
     return requests_df.select("request_id", "url", "params").mapInPandas(run, RESPONSE_SCHEMA)
 
 
 def usable_body(body: F.Column) -> F.Column:
-    """True when a body is a complete JSON array of site objects.
+    """True when a body is one complete JSON array and nothing else.
 
-    ``json_array_length`` rejects truncated text and non-arrays; the declared
-    parse additionally rejects trailing garbage and non-object elements."""
-    return (F.json_array_length(body).isNotNull()
-            & F.from_json(body, SITE_ARRAY).isNotNull())
+    Spark's JSON functions stop reading where the array ends.  So the body is also
+    read as the only element of an array and as the only field of an object: text
+    after it breaks at least one of the two."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    field = F.json_object_keys(F.concat(F.lit('{"a":'), body, F.lit("}"))) == F.array(F.lit("a"))
+    return F.json_array_length(body).isNotNull() & alone & field
+
+
+def sites(body: F.Column) -> F.Column:
+    """The elements of a usable body as sites; one that is no object has only NULL fields."""
+    each = F.transform(F.from_json(body, "array<string>"), lambda e: F.from_json(e, SITE))
+    return F.coalesce(F.from_json(body, SITE_ARRAY), each)
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -87,8 +100,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     usable = ok & F.coalesce(usable_body(F.col("body")), F.lit(False))
     reason = (F.when(~ok | usable, F.lit(None).cast("string"))
               .when(F.col("body").isNull(), "null_body")
-              .when(F.json_array_length("body").isNull(), "not_a_complete_json_array")
-              .otherwise("malformed_site_objects"))
+              .otherwise("not_a_complete_json_array"))
     return responses.withColumn("usable", usable).withColumn("reason", reason)
 
 
@@ -110,9 +122,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """One row per site object of each request's chosen body, parsed against the
     declared site schema (never inferred)."""
     chosen = chosen_responses(responses)
-    sites = chosen.select("request_id", "response_id",
-                          F.posexplode(F.from_json("body", SITE_ARRAY)).alias("position", "s"))
-    return sites.select(
+    found = chosen.select("request_id", "response_id",
+                          F.posexplode(sites(F.col("body"))).alias("position", "s"))
+    return found.select(
         "request_id", "response_id", F.col("position").cast("int").alias("position"),
         *[F.col(f"s.{f}").alias(f) for f in SITE.fieldNames()])
 

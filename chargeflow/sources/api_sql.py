@@ -4,9 +4,7 @@ CLASSIFIED_CTE = """
 c AS (
   SELECT *, coalesce(status_code = 200 AND CASE
              WHEN NOT json_valid(body) THEN false
-             WHEN json_type(body) <> 'ARRAY' THEN false
-             WHEN json_array_length(body) = 0 THEN true
-             ELSE list_bool_and([json_type(x) = 'OBJECT' FOR x IN json_extract(body, '$[*]')]) END,
+             ELSE json_type(body) = 'ARRAY' END,
            false) AS usable
   FROM api_responses
 ),

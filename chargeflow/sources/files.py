@@ -30,3 +30,9 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names directly inside ``folder``; none when it does not exist."""
+    fs, p = _fs(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chargeflow.functions.columns import utc_datetime
 from chargeflow.schemas import SITE
 
 
@@ -57,10 +58,11 @@ def latest_snapshot(snapshots: DataFrame) -> Snapshot:
     win.  A single aggregate row reaches the driver; raises
     :class:`NoSnapshotError` when nothing is listed."""
     order = F.struct("modification_time", "path")
-    row = snapshots.agg(F.max_by(F.struct("path", "modification_time"), order).alias("s")).first()
+    found = F.struct("path", F.unix_micros("modification_time").alias("micros"))
+    row = snapshots.agg(F.max_by(found, order).alias("s")).first()
     if row is None or row["s"] is None:
         raise NoSnapshotError("no snapshot file (*.json) is listed in the landing folder")
-    return Snapshot(row["s"]["path"], row["s"]["modification_time"])
+    return Snapshot(row["s"]["path"], utc_datetime(row["s"]["micros"]))
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,14 +39,25 @@ def _batch_writer(output: str):
     return write
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_to_end(updates: DataFrame, checkpoint: str, output: str, name: str) -> StreamingQuery:
     """Run a keyed aggregation over every file available now, then stop.
 
-    ``update`` mode emits only the keys a batch changed."""
-    q = (updates.writeStream.outputMode("update").queryName(name)
-         .option("checkpointLocation", checkpoint)
-         .foreachBatch(_batch_writer(output))
-         .trigger(availableNow=True).start())
+    ``update`` mode emits only the keys a batch changed.  State is kept in RocksDB, on
+    the executors' disks, so it may outgrow their memory."""
+    conf = updates.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)  # a query keeps the store that it starts with
+    try:
+        q = (updates.writeStream.outputMode("update").queryName(name)
+             .option("checkpointLocation", checkpoint)
+             .foreachBatch(_batch_writer(output))
+             .trigger(availableNow=True).start())
+    finally:
+        conf.set(STATE_STORE, before)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

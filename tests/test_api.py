@@ -32,12 +32,16 @@ def test_quarantine_reasons(spark):
         (4, 4, 1, 200, "[]"),
         (5, 5, 1, 200, None),
         (6, 5, 2, 500, None),
+        (7, 7, 1, 200, '[{"ID": 7}] cut'),
+        (8, 8, 1, 200, "[1, 2]"),
     ]
     df = spark.createDataFrame(rows, "response_id long, request_id long, attempt int, status_code int, body string")
     q = {r["response_id"]: r["reason"] for r in api.quarantined_responses(df).collect()}
-    assert q == {2: "not_a_complete_json_array", 3: "not_a_complete_json_array", 5: "null_body"}
+    assert q == {2: "not_a_complete_json_array", 3: "not_a_complete_json_array", 5: "null_body",
+                 7: "not_a_complete_json_array"}
     out = {r["request_id"]: (r["succeeded"], r["record_count"]) for r in api.fetch_outcomes(df).collect()}
-    assert out == {1: (True, 1), 2: (False, 0), 3: (False, 0), 4: (True, 0), 5: (False, 0)}
+    assert out == {1: (True, 1), 2: (False, 0), 3: (False, 0), 4: (True, 0), 5: (False, 0),
+                   7: (False, 0), 8: (True, 2)}
 
 
 def test_fetch_with_fake_transport_retries_then_succeeds(spark):
@@ -52,7 +56,11 @@ def test_fetch_with_fake_transport_retries_then_succeeds(spark):
     reqs = spark.createDataFrame([(1, "https://feed.invalid/poi", {"page": "ok"}),
                                   (2, "https://feed.invalid/poi", {"page": "bad"})],
                                  "request_id long, url string, params map<string,string>")
-    got = api.fetch_responses(reqs, transport=flaky, max_attempts=3, backoff=0.0).collect()
+    responses = api.fetch_responses(reqs, transport=flaky, max_attempts=3, backoff=0.0)
+    got = responses.collect()
+    assert len({r["response_id"] for r in got}) == 4
+    assert [(r["request_id"], r["ID"]) for r in api.parse_responses(responses).collect()] == [(1, 7)]
+    assert api.capped_responses(responses).count() == 0
     by_req = {}
     for r in got:
         by_req.setdefault(r["request_id"], []).append(r["status_code"])

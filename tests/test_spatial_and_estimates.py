@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import random
+
 import pytest
 
 from chargeflow.operators.components import connected_components
@@ -65,6 +68,30 @@ def test_nearest_across_antimeridian_and_isolated(spark):
     assert got[3][0] in (1, 2) and got[3][1] > 5000
 
 
+def test_nearest_matches_brute_force_at_poles_and_shared_places(spark):
+    # Made-up points: many at one place, many at a pole, the rest spread over the globe.
+    rng = random.Random(5)
+    rows = [(i, 52.5, 13.4) for i in range(3000)] + [(3000 + i, 90.0, i * 3.6 - 180) for i in range(100)]
+    rows += [(4000 + i, rng.uniform(-90, 60), rng.uniform(-180, 180)) for i in range(60)]
+    pts = spark.createDataFrame(rows, "ID long, latitude double, longitude double")
+    got = {r["ID"]: r for r in spatial.nearest(pts, pts, exclude_same_id=True).collect()}
+    assert len(got) == len(rows)
+    assert got[0]["target_id"] == 1 and got[2999]["target_id"] == 0 and got[3050]["distance_km"] < 1e-6
+
+    def km(a, b):
+        (la, lo), (lb, lp) = [(math.radians(p[1]), math.radians(p[2])) for p in (a, b)]
+        h = math.sin((lb - la) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin((lp - lo) / 2) ** 2
+        return 2 * 6371.0088 * math.asin(math.sqrt(h))
+
+    for p in rows[3100:]:
+        assert got[p[0]]["distance_km"] == pytest.approx(min(km(p, q) for q in rows if q[0] != p[0]), abs=1e-6)
+
+
+def test_nearest_without_another_site(spark):
+    one = spark.createDataFrame([(1, 10.0, 20.0), (1, -10.0, 20.0)], "ID long, latitude double, longitude double")
+    assert [r["target_id"] for r in spatial.nearest(one, one, exclude_same_id=True).collect()] == [None, None]
+
+
 def test_distinct_estimates_within_bounds(spark, sf001):
     exact = {r[0]: (r[1], r[2]) for r in duck_rows(
         f"SELECT {STATE_SQL}, count(DISTINCT ID), count(DISTINCT OperatorID) FROM poi_records GROUP BY 1",

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeflow.functions.columns import utc_datetime
-from chargeflow.operators import latest_per_key
 from chargeflow.plans import (
     approx,
     gold,
@@ -289,12 +288,11 @@ def location_history_scd2(spark: SparkSession, folder: str, store: str | None =
     content = history.content_columns(records)
 
     def views(rows):
-        # Hash every record's content before choosing the used record, so the
+        # Hash every record's content before choosing the used records, so the
         # shuffle carries only the narrow history values and a 256-bit digest.
         narrow = merges.history_view(rows.where(F.col("ID").isNotNull()), content,
                                      keep=["source_file", "DateLastStatusUpdate"])
-        rank = F.struct("DateLastStatusUpdate", "content_hash")  # NULL ranks lowest
-        return latest_per_key(narrow, ["source_file", "ID"], rank, merges.HISTORY_VALUES)
+        return merges.used_contents(narrow)
 
     def load(rows, found):
         return merges.first_history(views(rows), history.snapshot_index(rows))

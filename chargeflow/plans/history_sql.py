@@ -142,16 +142,31 @@ SELECT p.ID, u.UUID, u.OperatorID, u.OperatorInfo.Title AS operator_title,
        p.last_idx = (SELECT max(idx) FROM snap) AS in_latest
 FROM per_id p JOIN u ON u.ID = p.ID AND u.idx = p.last_idx"""
 
-LOCATION_HISTORY_SCD2_SQL = "WITH " + USED_CTE + "," + SNAPSHOT_INDEX_CTE + """,
+# Records of one snapshot and ID that share the greatest update time count together:
+# their set of contents is compared, and the smallest one gives the values.
+LOCATION_HISTORY_SCD2_SQL = "WITH " + SNAPSHOT_INDEX_CTE + """,
+latest AS (
+  SELECT source_file, ID,
+         md5(CAST(ROW(UUID, OperatorID, UsageTypeID, StatusTypeID, UsageCost, GeneralComments,
+                      NumberOfPoints, DateCreated, DatePlanned, AddressInfo, OperatorInfo,
+                      Connections) AS VARCHAR)) AS content,
+         UUID, OperatorID, OperatorInfo.Title AS operator_title,
+         AddressInfo.StateOrProvince AS state, AddressInfo.Latitude AS latitude,
+         AddressInfo.Longitude AS longitude, len(Connections)::INTEGER AS connection_count
+  FROM poi_records WHERE ID IS NOT NULL
+  QUALIFY rank() OVER (PARTITION BY source_file, ID ORDER BY DateLastStatusUpdate DESC NULLS LAST) = 1
+),
+contents AS (SELECT source_file, ID, list_sort(list(DISTINCT content)) AS contents FROM latest GROUP BY ALL),
+smallest AS (
+  SELECT * EXCLUDE (content) FROM latest
+  QUALIFY row_number() OVER (
+    PARTITION BY source_file, ID
+    ORDER BY UUID NULLS FIRST, OperatorID NULLS FIRST, operator_title NULLS FIRST, state NULLS FIRST,
+             latitude NULLS FIRST, longitude NULLS FIRST, connection_count NULLS FIRST) = 1
+),
 u AS (
-  SELECT u.ID, s.snapshot_at, s.idx,
-         md5(CAST(ROW(u.UUID, u.OperatorID, u.UsageTypeID, u.StatusTypeID, u.UsageCost, u.GeneralComments,
-                      u.NumberOfPoints, u.DateCreated, u.DatePlanned, u.AddressInfo, u.OperatorInfo,
-                      u.Connections) AS VARCHAR)) AS content,
-         u.UUID, u.OperatorID, u.OperatorInfo.Title AS operator_title,
-         u.AddressInfo.StateOrProvince AS state, u.AddressInfo.Latitude AS latitude,
-         u.AddressInfo.Longitude AS longitude, len(u.Connections)::INTEGER AS connection_count
-  FROM used u JOIN snap s USING (source_file)
+  SELECT m.* EXCLUDE (source_file), s.snapshot_at, s.idx, c.contents AS content
+  FROM smallest m JOIN contents c USING (source_file, ID) JOIN snap s USING (source_file)
 ),
 marked AS (
   SELECT *, CASE WHEN lag(idx) OVER w = idx - 1 AND lag(content) OVER w = content THEN 0 ELSE 1 END AS starts
@@ -186,18 +201,6 @@ SELECT r.source_file AS storage_path, r.ID, r.UUID,
        {FEED_TIME_SQL.format(c='r.DateCreated')} AS created_timestamp
 FROM poi_records r JOIN snapshots s ON r.source_file = s.path"""
 
-# Site IDs whose used record is ambiguous: two distinct records of one snapshot
-# share the greatest status-update time.  Versions of these sites depend on
-# which record is taken.
-TIED_SITE_IDS_SQL = """
-SELECT DISTINCT ID FROM (
-  SELECT source_file, ID, DateLastStatusUpdate, count(*) AS versions FROM (
-    SELECT DISTINCT * FROM poi_records WHERE ID IS NOT NULL) d
-  GROUP BY ALL) t
-JOIN (SELECT source_file, ID, max(DateLastStatusUpdate) AS top FROM poi_records
-      WHERE ID IS NOT NULL GROUP BY ALL) m USING (source_file, ID)
-WHERE t.versions > 1 AND t.DateLastStatusUpdate IS NOT DISTINCT FROM m.top"""
-
 EVSE_STATUS_CHANGES_SQL = "WITH " + USED_CTE + f""",
 elems AS (
   SELECT source_file, ID, unnest(Connections) AS c,

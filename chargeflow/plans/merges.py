@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from chargeflow.functions import feed_time, list_length, power_decimal, snapshot_time
-from chargeflow.operators import expand_by_quantity
+from chargeflow.operators import expand_by_quantity, latest_per_key
 from chargeflow.plans.history import distinct_records
 from chargeflow.sources import files
 
@@ -110,6 +110,21 @@ def history_view(used: DataFrame, content: list[str], keep: list[str] | None = N
         list_length("Connections").alias("connection_count"), digest.alias("content_hash"))
 
 
+def used_contents(views: DataFrame) -> DataFrame:
+    """One row per snapshot and ID from all its records (``history_view`` with their
+    ``source_file`` and ``DateLastStatusUpdate``).
+
+    Several distinct records can share the greatest update time.  ``content_hash`` then
+    stands for the set of their contents, so a change in any of them shows; the other
+    values are those of the smallest record, compared column by column, NULL first."""
+    shown = [c for c in HISTORY_VALUES if c != "content_hash"]
+    tied = views.groupBy("source_file", "ID", "DateLastStatusUpdate").agg(
+        F.min(F.struct(*shown)).alias("r"), F.array_sort(F.collect_set("content_hash")).alias("hashes"))
+    used = latest_per_key(tied, ["source_file", "ID"], "DateLastStatusUpdate", ["r", "hashes"])
+    content = F.when(F.size("hashes") == 1, F.col("hashes")[0]).otherwise(F.sha2(F.array_join("hashes", ","), 256))
+    return used.select("source_file", "ID", "r.*", content.alias("content_hash"))
+
+
 def scd2_merge(history: DataFrame, incoming: DataFrame, incoming_at: datetime,
                last_merged_at: datetime | None = None) -> DataFrame:
     """Close and open versions for one snapshot's used records (``history_view``).

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from chargeflow import jobs
+from chargeflow.plans import history, merges
 from chargeflow.plans import history_sql as H
 from tests.conftest import assert_matches
 
@@ -19,6 +21,7 @@ CASES = [
     ("operator_site_trend", H.OPERATOR_SITE_TREND_SQL, None),
     ("connection_change_log", H.CONNECTION_CHANGE_LOG_SQL, None),
     ("snapshot_diff", H.SNAPSHOT_DIFF_SQL, None),
+    ("location_history_scd2", H.LOCATION_HISTORY_SCD2_SQL, None),
     ("location_upsert_latest", H.LOCATION_UPSERT_LATEST_SQL, [0, 7, 8, 9]),
     ("connector_units_merge", H.CONNECTOR_UNITS_MERGE_SQL, [0, 1, 2]),
     ("bronze_history_backfill", H.BRONZE_HISTORY_BACKFILL_SQL, None),
@@ -36,26 +39,33 @@ def test_matches_reference_sql(spark, sf001, name, sql, cols):
     assert_matches(df, sql, sf001)
 
 
-def test_scd2_history_outside_ambiguous_sites(spark, sf001):
-    from tests.conftest import duck_rows
-    tied = [r[0] for r in duck_rows(H.TIED_SITE_IDS_SQL, sf001)]
-    df = jobs.location_history_scd2(spark, sf001).where(~df_col("ID").isin(tied))
-    sql = f"SELECT * FROM ({H.LOCATION_HISTORY_SCD2_SQL}) WHERE ID NOT IN ({H.TIED_SITE_IDS_SQL})"
-    assert_matches(df, sql, sf001)
+def test_version_opens_when_any_tied_record_changes(spark):
+    # Made-up sites: two records of each snapshot share the greatest update time, and
+    # either of them changes once.
+    def record(month, uuid, comment, updated="2026-01-01T00:00:00Z"):
+        return (f"/l/2026-0{month}-01T00_00_00Z.json", 1, uuid, comment, updated)
 
+    def versions(rows):
+        df = spark.createDataFrame(rows, "source_file string, ID long, UUID string, note string, "
+                                         "DateLastStatusUpdate string")
+        views = df.select("source_file", "ID", "DateLastStatusUpdate", "UUID", *[
+            F.lit(None).cast(merges.HISTORY_SCHEMA[c].dataType).alias(c)
+            for c in merges.HISTORY_VALUES if c not in ("UUID", "content_hash")],
+            F.sha2(F.concat_ws(",", "UUID", "note"), 256).alias("content_hash"))
+        found = merges.first_history(merges.used_contents(views), history.snapshot_index(df))
+        return [(r["valid_from"].month, r["UUID"]) for r in found.orderBy("valid_from").collect()]
 
-def df_col(name):
-    from pyspark.sql import functions as F
-    return F.col(name)
+    same = [record(m, u, "x") for m in (1, 2, 3) for u in ("a", "b")]
+    assert versions(same) == [(1, "a")]
+    for changed in ("a", "b"):
+        rows = [record(m, u, "y" if m > 1 and u == changed else "x") for m in (1, 2, 3) for u in ("a", "b")]
+        assert versions(rows) == [(1, "a"), (2, "a")]
+    assert versions([*same, record(2, "0", "older", None)]) == [(1, "a")]
 
 
 def test_backfill_catches_up_after_a_stop_without_duplicates(spark, sf001):
     import tempfile
 
-    from pyspark.sql import functions as F
-
-    from chargeflow.plans import merges
-
     t = jobs.FeedTables(spark, sf001)
     out = tempfile.mkdtemp(prefix="history-")
     hist, ledger = f"{out}/history", f"{out}/ledger"
@@ -78,7 +88,6 @@ def test_snapshot_volume_drops(spark, sf001):
 
 
 def test_snapshot_volume_drop_is_flagged(spark):
-    from chargeflow.plans import history
     # Made-up records: the third snapshot loses half of its sites.
     rows = [(f"/l/2026-0{m}-01T00_00_00Z.json", i) for m, n in ((1, 10), (2, 10), (3, 5)) for i in range(n)]
     df = spark.createDataFrame(rows, "source_file string, ID long")

@@ -81,6 +81,7 @@ class PatternPlan:
         self.patterns = _patterns(units, size // self.grain)
         self.sequences = sum(copies for copies, _ in self.patterns)
         self.padding = 1 - used / (self.sequences * size) if self.sequences else 0.0
+        self.fewest = self.sequences * size - used < size  # no cut can save a sequence
 
 
 def _patterns(demand: dict[int, int], room: int) -> list[tuple[int, dict[int, int]]]:
@@ -167,8 +168,9 @@ def pack_documents(docs: DataFrame, size: int = 4096, end_id: int = 2, tokenizer
 
     ``size`` is a power of two.  Every token lies in exactly one piece, sequences
     hold at most ``size`` tokens without gaps, and documents stay whole unless they
-    are longer than a sequence or whole ones would leave over 1 % padding.  An empty
-    table gives an empty result; other columns are ignored."""
+    are longer than a sequence or whole ones would leave over 1 % padding and more
+    sequences than their tokens need.  An empty table gives an empty result; other
+    columns are ignored."""
     tokens = token_table(docs, end_id, tokenizer)
     content = send(docs.sparkSession, model_file("word_bpe_49k.json", tokenizer))
     lengths = tokens.groupBy(F.expr(f"n div {size}").alias("full"), (F.col("n") % size).alias("rest")).count()
@@ -181,7 +183,7 @@ def pack_documents(docs: DataFrame, size: int = 4096, end_id: int = 2, tokenizer
             for piece in cuts(r["rest"], size, longest):
                 counts[piece] += r["docs"]
         plan = PatternPlan({k: v for k, v in counts.items() if v}, size)
-        if plan.padding <= PADDING or longest <= 256 or plan.sequences <= 100:
+        if plan.padding <= PADDING or plan.fewest or longest <= 256:
             break
         longest //= 2
     pieces = _pieces(tokens, content, size, longest)

@@ -79,6 +79,17 @@ def test_packing_places_every_token_once(docs, wanted):
         assert at <= 1024
 
 
+def test_few_documents_are_cut_only_where_that_saves_sequences(spark):
+    def sequences(words):
+        docs = spark.createDataFrame([(i, "one " * n) for i, n in enumerate(words)], "doc_id long, text string")
+        rows = packing.pack_documents(docs, size=1024).collect()
+        assert len({r.sequence_id for r in rows}) == -(-sum(r.length for r in rows) // 1024)
+        return rows
+
+    assert len(sequences([530] * 60)) > 60
+    assert len(sequences([700])) == 1
+
+
 def test_column_generation_comes_close_to_no_padding():
     draw = random.Random(2)
     counts = {n: draw.randint(1, 40) for n in range(16, 2500, 16)}

@@ -14,8 +14,10 @@ from chargeflow.session import run_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality vote accepts."""
+    """Documents that the quality vote accepts; all of them if no labelled document is there to learn from."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"), ~quality.held_out())
+    if model is None:
+        return docs
     return docs.where(quality.quality_score(F.col("text"), model) >= quality.THRESHOLD)
 
 

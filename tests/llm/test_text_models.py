@@ -6,7 +6,9 @@ import re
 
 import pyarrow as pa
 
+import corpus_pipeline
 from chargeflow.llm import chat, personal_data, quality
+from chargeflow.session import run_folder
 
 # Invented fragments of control strings and escapes.
 CONTROL = ["<|turn|>", "<|text|>", "<|end|>", "</s>", "[INST]", "\\", "[", "<", "|end|>", "[/INST]", " ok ", "é", "\n", "$1"]
@@ -89,6 +91,16 @@ def test_quality_vote_tells_held_out_documents_apart(spark):
     assert quality.score_documents(docs.where("false"), labels).count() == 0
 
 
+def test_corpus_is_kept_without_usable_labels(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(20)], "doc_id long, text string")
+    labels = docs.where(quality.held_out()).selectExpr("doc_id", "1 AS quality")
+    assert labels.count()
+    for name, usable in (("held-out", labels), ("empty", labels.where("false"))):
+        folder = run_folder(spark, f"{name}-labels")
+        usable.write.parquet(f"{folder}/labels.parquet")
+        assert corpus_pipeline.keep_good(spark, docs, folder).count() == 20
+
+
 def test_repeats_make_a_term_of_their_own():
     row, _, count = quality.term_counts(pa.array(["", None, " a b a b a b ", "a a a b b b"]))
     assert set(row.tolist()) == {2, 3}

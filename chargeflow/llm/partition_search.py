@@ -114,10 +114,14 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, parts: int
     kind = dict(rows.dtypes)["embedding"]
     routed = rows.mapInArrow(route, f"vec_id bigint, embedding {kind}, asks boolean, parts array<int>").checkpoint()
     stored = routed.select("vec_id", "embedding", F.lit(False).alias("asks"), F.col("parts")[0].alias("part"))
-    asked = routed.where("asks").select("vec_id", "embedding", "asks", F.explode("parts").alias("part"))
-    sizes = stored.unionAll(asked).groupBy("part", "asks").count().collect()  # two rows per part at most
-    blocks = {asks: {r["part"]: -(-r["count"] // block_rows) for r in sizes if r["asks"] == asks}
-              for asks in (False, True)}
+    held = {r["part"]: r["count"] for r in stored.groupBy("part").count().collect()}  # one row per part
+    # Where the chosen parts hold fewer than k other vectors, the query visits all parts.
+    sizes, every = F.array(*(F.lit(held.get(p, 0)).cast("long") for p in range(parts))), F.array(*map(F.lit, range(parts)))
+    reached = F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + F.get(sizes, p))
+    asked = routed.where("asks").select("vec_id", "embedding", "asks", F.explode(
+        F.when(reached > k, F.col("parts")).otherwise(every)).alias("part"))
+    asking = {r["part"]: r["count"] for r in asked.groupBy("part").count().collect()}
+    blocks = {asks: {p: -(-n // block_rows) for p, n in rows.items()} for asks, rows in ((False, held), (True, asking))}
     counts = [(p, blocks[False].get(p, 0), blocks[True].get(p, 0)) for p in range(parts)]
     counts = F.broadcast(spark.createDataFrame(counts, "part int, stored int, asked int"))  # one row per part
     both = stored.unionAll(asked).join(counts, "part").where("stored > 0 and asked > 0")

@@ -27,10 +27,13 @@ FORMATS = {
     "card": r"[0-9](?:[ -]?+[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-# Looser forms: spelled-out addresses, grouped numbers without a country code, long numbers.
+_DOT = r"(?: ?(?:\(dot\)|\[dot\]| dot ) ?|\.)"
+# Looser forms: addresses with a spelled-out at sign, numbers without a country code, long numbers.
 CANDIDATES = {
-    "email": r"(?i)[a-z0-9._%+-]{2,40} ?(?:\(at\)|\[at\]| at ) ?[a-z0-9-]{2,40} ?(?:\(dot\)|\[dot\]| dot ) ?[a-z]{2,10}",
-    "phone": r"(?<![0-9+.-])\(?[0-9]{2,5}\)?(?:[ .-][0-9]{2,5}){2,4}(?![0-9])",
+    "email": r"(?i)[a-z0-9._%+-]{2,40} ?(?:\(at\)|\[at\]| at ) ?[a-z0-9-]{2,40}"
+             rf"(?:{_DOT}[a-z0-9-]{{2,40}}){{0,3}}{_DOT}[a-z]{{2,10}}(?![a-z0-9])",
+    "phone": r"(?<![0-9+.-])(?:\(?[0-9]{2,5}\)?(?:[ .-][0-9]{2,5}){2,4}|(?=(?:[() .-]{0,2}[0-9]){7})"
+             r"\(?[0-9]{2,5}\)?[ .-]?[0-9]{3,9}(?:[ .-][0-9]{2,8}){0,3})(?![0-9])",
     "card": r"(?<![0-9-])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9-])",
 }
 CONTEXTS = {
@@ -92,7 +95,8 @@ def candidates(text: Column) -> Column:
                                      F.least(s["start"], F.lit(CONTEXT_CHARS))))
         said, digits = s["said"], _digits(s["said"])
         form = [F.lit(kind), F.length(said), F.length(digits), F.length(F.regexp_replace(said, "[^ .-]", "")),
-                said.contains("("), F.coalesce(_luhn(digits), F.lit(False)), said.rlike("[(\\[]")]
+                said.contains("("), F.coalesce(_luhn(digits), F.lit(False)), said.rlike("[(\\[]"),
+                said.rlike(r"(?i)^[a-z]+ at [a-z0-9.-]+$"), said.rlike("^(?:1[89]|20)[0-9]{2}[ -](?:1[89]|20)[0-9]{2}$")]
         context = [before.rlike(rf"\b(?:{words})") for words in CONTEXTS.values()]
         return F.array(*(f.cast("double") for f in (*form, *context)))
 
@@ -106,29 +110,43 @@ def candidates(text: Column) -> Column:
 def _examples(spark: SparkSession) -> DataFrame:
     """Invented sentences with one number or address each, and whether it is personal."""
     def pick(seed: int, *options: str) -> Column:
-        return F.element_at(F.array(*map(F.lit, options)), (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(len(options))) + 1).cast("int"))
+        return one_of(seed, *map(F.lit, options))
+
+    def one_of(seed: int, *options: Column) -> Column:
+        return F.element_at(F.array(*options), (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(len(options))) + 1).cast("int"))
 
     def digits(seed: int, n: int) -> Column:
         return F.lpad(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(10**n)).cast("string"), n, "0")
 
-    phone = F.concat(digits(1, 3), pick(2, "-", " ", "."), digits(3, 3), pick(2, "-", " ", "."), digits(4, 4))
+    phone = one_of(
+        26, F.concat(digits(1, 3), pick(2, "-", " ", "."), digits(3, 3), pick(2, "-", " ", "."), digits(4, 4)),
+        F.concat(F.lit("0"), digits(27, 2), pick(2, "-", " "), digits(28, 8)),
+        F.concat(F.lit("01"), digits(27, 2), pick(2, "-", " "), digits(28, 8)),
+        F.concat(digits(1, 3), pick(2, "-", " "), digits(4, 4)), digits(29, 10))
+    years = F.concat(pick(30, "19", "20"), digits(31, 2), pick(2, "-", " "), pick(32, "19", "20"), digits(33, 2))
     card = F.concat(*(x for k in range(4) for x in (digits(10 + k, 4), pick(5, "", " ", "-"))))
     mail = F.concat(pick(6, "jane.roe", "info", "sam99"), pick(7, " (at) ", " at ", " [at] "),
                     pick(8, "example", "post-box"), pick(9, " (dot) ", " dot ", " [dot] "), pick(20, "org", "com"))
+    host = F.concat(pick(8, "example", "post-box"), F.lit("."), pick(20, "org", "com"))
+    half = F.concat(one_of(34, F.concat(pick(6, "jane", "info", "sam99"), pick(7, " (at) ", "(at)", " [at] ")),
+                           F.concat(pick(6, "jane.roe", "j.doe", "sam99"), F.lit(" at "))), host)
+    site = F.concat(pick(35, "us", "found", "me", "more", "available"), F.lit(" at "), host)
     told = pick(21, "phone ", "call me on ", "tel. ", "mobile: ", "contact ")
     other = pick(22, "order ", "invoice no. ", "version ", "total ", "serial ", "", "and then ", "the ")
+    write, look = pick(24, "mail ", "write to ", "contact "), pick(25, "look ", "the page ", "version ")
     rows = [(told, phone, 1), (other, phone, 0), (pick(23, "my card is ", "credit card ", "visa "), card, 1), (other, card, 0),
-            (pick(24, "mail ", "write to ", "contact "), mail, 1), (pick(25, "look ", "the page ", "version "), mail, 0)]
+            (write, mail, 1), (look, mail, 0), (write, half, 1), (look, half, 0), (one_of(36, write, look), site, 0),
+            (one_of(36, told, other), years, 0)]
     made = F.array(*(F.struct(F.concat(F.lit("it says "), a, b, F.lit(" here")).alias("text"), F.lit(y).alias("label"))
                      for a, b, y in rows))
-    row = F.element_at(made, (F.col("id") % len(rows) + 1).cast("int"))
+    row = F.element_at(made, (F.expr("id div 5") % len(rows) + 1).cast("int"))  # every fifth id is held out
     return spark.range(EXAMPLES).select("id", row["text"].alias("text"), row["label"].alias("label"))
 
 
 def train_judge(spark: SparkSession):
     """A function from a features column to whether the span is to be redacted."""
     found = _examples(spark).select("id", "label", F.explode(candidates(F.col("text"))).alias("c"))
-    size = 7 + len(CONTEXTS)
+    size = 9 + len(CONTEXTS)
     flat = found.select("id", "label", *(F.col("c.features")[k].alias(f"f{k}") for k in range(size))).coalesce(1)
     data = VectorAssembler(inputCols=[f"f{k}" for k in range(size)], outputCol="features").transform(flat)
     fit = F.col("id") % 5 > 0

@@ -69,6 +69,19 @@ def test_strict_formats_are_all_found(spark):
     assert found[len(texts) - 2].spans.startswith("phone:") and found[len(texts) - 1].spans.startswith("email:")
 
 
+def test_common_loose_forms_are_found_where_the_words_before_tell(spark):
+    # Invented addresses and numbers.
+    personal = ["write to jane (at) example.com", "mail sam99 [at] post.example.org", "call me on 030 12345678",
+                "mobile: 0151 23456789", "phone 555-1234", "tel. 5551234567", "call me on 555 123-4567"]
+    other = ["contact us at example.com", "more at example.com", "in contact 1999-2003", "order 5551234567",
+             "invoice no. 030 12345678", "total 555-1234"]
+    docs = spark.createDataFrame([(i, f"{t} today") for i, t in enumerate(personal + other)], "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal_data.span_report(docs).collect()}
+    said = [t for i, t in enumerate(personal + other) if found[i]]
+    assert said == personal
+    assert all(found[i].endswith(f":{len(t)}") for i, t in enumerate(personal))
+
+
 def test_redaction_replaces_only_spans(spark):
     docs = spark.createDataFrame([("é a@b.co, 10.0.0.1.",), ("order 555 123-4567",), (None,)], "text string")
     found = personal_data.personal_spans(docs).select(personal_data.redact(docs.text, "spans").alias("t"))

@@ -307,7 +307,7 @@ def location_history_scd2(spark: SparkSession, folder: str, store: str | None =
 def connector_units_merge(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The current units table in ``store`` (by default a new one), with every snapshot merged.
 
-    A merge leaves exactly its snapshot's units, so the first load takes the newest one."""
+    The first load takes the oldest snapshot and merges the later ones in turn."""
     records = FeedTables(spark, folder).records
     store = store or run_folder(spark, "current-units")
 
@@ -315,7 +315,11 @@ def connector_units_merge(spark: SparkSession, folder: str, store: str | None =
         return merges.snapshot_units(records.where(F.col("source_file") == path))
 
     def load(rows, found):
-        return units(list(found)[-1])
+        (oldest, newest), *later = found.items()
+        table = units(oldest)
+        for path, at in later:
+            table, newest = merge(table, path, at, newest).checkpoint(), at
+        return table
 
     def merge(table, path, at, newest):
         if at < newest:

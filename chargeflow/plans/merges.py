@@ -2,8 +2,8 @@
 
 Each merge is a keyed full outer join between the current table and one
 snapshot's rows, so it runs as one shuffle on the key and never loads the table
-onto the driver.  The first load takes all snapshots in one pass; the jobs in
-:mod:`chargeflow.jobs` then merge only those that came since, oldest first.
+onto the driver.  The first load takes all snapshots, sites and versions in one pass;
+the jobs in :mod:`chargeflow.jobs` then merge only those that came since, oldest first.
 """
 
 from __future__ import annotations

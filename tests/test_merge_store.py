@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargeflow import jobs
-from chargeflow.plans import history
+from chargeflow.plans import history, merges
 from chargeflow.session import run_folder
 from chargeflow.sources import files
 
@@ -42,6 +42,14 @@ def test_later_runs_merge_only_new_snapshots(spark, two_folders, job):
         assert once == grown
 
 
+def test_first_run_merges_the_units_of_every_snapshot(spark, sf001, monkeypatch):
+    merged = []
+    merge = merges.merge_units
+    monkeypatch.setattr(merges, "merge_units", lambda *tables: merged.append(1) or merge(*tables))
+    jobs.connector_units_merge(spark, sf001)
+    assert len(merged) == jobs.snapshot_inventory(spark, sf001).count() - 1
+
+
 def test_times_do_not_follow_the_machine_clock(spark, sf001, monkeypatch):
     def times():
         landed = jobs.write_landing_snapshot(spark, sf001).first()["snapshot_name"]

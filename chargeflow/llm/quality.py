@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from chargeflow.llm.vocabulary import slices
 TERMS = 1 << 12  # words and shapes are hashed to this many terms
 LABELLED = 4_000  # labelled documents the model is fitted on, at most
 AXES = 64
+ROWS = 1_000  # texts counted at once
+BLOCK = 64  # texts turned into vectors at once
 VOTERS = 25
 THRESHOLD = 0.7
 
@@ -31,11 +35,18 @@ _KINDS = ((re.compile(r"[^\W\d_a-z]+"), "A"), (re.compile(r"[a-z]+"), "a"), (re.
 _REPEATS = np.array([zlib.crc32(b"repeats %d" % eighths) % TERMS for eighths in range(9)])
 
 
+@lru_cache(maxsize=1 << 16)
 def _term(word: str) -> tuple[int, int]:
     shape = word
     for kind, mark in _KINDS:
         shape = kind.sub(mark, shape)
-    return zlib.crc32(word.lower().encode()) % TERMS, zlib.crc32(b"shape " + shape[:8].encode()) % TERMS
+    shape = "".join(dict.fromkeys(shape))  # each kind once, so that long codes are alike
+    return zlib.crc32(word.lower().encode()) % TERMS, zlib.crc32(b"shape " + shape.encode()) % TERMS
+
+
+def _parts(batch: pa.RecordBatch, text_column: int) -> Iterator[pa.RecordBatch]:
+    for part in slices(batch, text_column):
+        yield from (part.slice(at, ROWS) for at in range(0, part.num_rows, ROWS))
 
 
 def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,20 +82,25 @@ class QualityModel:
     def vectors(self, row: np.ndarray, term: np.ndarray, count: np.ndarray, rows: int) -> np.ndarray:
         """Unit vectors of ``rows`` texts; zero for those without words."""
         out = np.zeros((rows, self.axes.shape[1]), np.float32)
-        first = np.flatnonzero(np.diff(row, prepend=-1))
-        if len(first):
-            weight = ((1 + np.log(count)) * self.rarity[term]).astype(np.float32)
-            out[row[first]] = np.add.reduceat(self.axes[term] * weight[:, None], first, axis=0)
+        weight = ((1 + np.log(count)) * self.rarity[term]).astype(np.float32)
+        bounds = np.searchsorted(row, np.arange(0, rows + BLOCK, BLOCK))
+        for a, b in zip(bounds, bounds[1:]):
+            if a < b:
+                first = np.flatnonzero(np.diff(row[a:b], prepend=-1))
+                out[row[a + first]] = np.add.reduceat(self.axes[term[a:b]] * weight[a:b, None], first, axis=0)
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
 
     def scores(self, vectors: np.ndarray) -> np.ndarray:
-        """The similarity-weighted share of good labels among each vector's nearest voters."""
+        """The similarity-weighted share of good labels among each vector's nearest voters:
+        all that are at least as near as the one in place ``VOTERS``, ties included."""
         share = np.empty(len(vectors))
         for at in range(0, len(vectors), 512):
-            near = vectors[at:at + 512] @ self.voters.T
-            best = np.argpartition(-near, min(VOTERS, near.shape[1]) - 1, axis=1)[:, :VOTERS]
-            weight = np.maximum(np.take_along_axis(near, best, axis=1), 0).astype(float) ** 4 + 1e-9
-            share[at:at + 512] = (weight * self.labels[best]).sum(axis=1) / weight.sum(axis=1)
+            near = np.maximum(vectors[at:at + 512] @ self.voters.T, 0)
+            place = max(near.shape[1] - VOTERS, 0)
+            least = np.partition(near, place, axis=1)[:, place, None]
+            weight = np.where(near >= least, near, 0) ** 2
+            weight = weight * weight + (near >= least) * np.float32(1e-9)
+            share[at:at + 512] = weight @ self.labels / weight.sum(axis=1)
         return np.clip(share, 0, 1)
 
 
@@ -97,7 +113,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column) -> QualityMo
     def document_counts(batches):
         seen = np.zeros(TERMS + 1, np.int64)
         for batch in batches:
-            for part in slices(batch, 0):
+            for part in _parts(batch, 0):
                 seen[:TERMS] += np.bincount(term_counts(part.column(0))[1], minlength=TERMS)
                 seen[TERMS] += part.num_rows
         yield pa.record_batch([np.arange(TERMS + 1), seen], names=["term", "docs"])
@@ -109,16 +125,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column) -> QualityMo
 
     def terms(batches):
         for batch in batches:
-            for part in slices(batch, 1):
-                row, term, count = term_counts(part.column(1))
+            for part in _parts(batch, 2):
+                row, term, count = term_counts(part.column(2))
                 at = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(pa.array(at), pa.array(x)) for x in (term, count)]
-                yield pa.record_batch([part.column(0), *lists], names=["quality", "terms", "counts"])
+                lists = [pa.ListArray.from_arrays(pa.array(at), pa.array(x.astype(np.int32))) for x in (term, count)]
+                yield pa.record_batch([*part.columns[:2], *lists], names=["doc_id", "quality", "terms", "counts"])
 
     chosen = labels.where(usable & F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text") \
-        .mapInArrow(terms, "quality int, terms array<bigint>, counts array<bigint>").toArrow()
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text") \
+        .mapInArrow(terms, f"doc_id {dict(docs.dtypes)['doc_id']}, quality int, terms array<int>, counts array<int>") \
+        .toArrow().sort_by("doc_id")
     if not sample.num_rows:
         return None
     flat = [sample[c].combine_chunks() for c in ("terms", "counts")]
@@ -128,7 +145,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column) -> QualityMo
     weights = np.zeros((sample.num_rows, TERMS), np.float32)
     weights[row, term] = (1 + np.log(count)) * rarity[term]
     weights /= np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-12)
-    model = QualityModel(rarity, _main_axes(weights), np.zeros(0), sample["quality"].to_numpy().astype(float))
+    model = QualityModel(rarity, _main_axes(weights), np.zeros(0), sample["quality"].to_numpy().astype(np.float32))
     model.voters = model.vectors(row, term, count, sample.num_rows)
     return model
 
@@ -144,13 +161,13 @@ def _main_axes(weights: np.ndarray) -> np.ndarray:
 
 def quality_score(text: Column, model: QualityModel | None) -> Column:
     """From 0 to 1; higher means that the label 1 is likelier.  Texts without words (NULL,
-    empty) get the sample's share of good labels among equally distant voters; without
+    empty) get the whole sample's share of good labels, all voters being equally far; without
     a model every score is 0.5."""
     if model is None:
         return F.lit(0.5)
 
     def score(texts: pa.Array) -> pa.Array:
-        parts = slices(pa.record_batch([texts], names=["text"]), 0)
+        parts = _parts(pa.record_batch([texts], names=["text"]), 0)
         return pa.array(np.concatenate([
             model.scores(model.vectors(*term_counts(p.column(0)), p.num_rows)) for p in parts] or [np.zeros(0)]))
 

@@ -7,7 +7,9 @@ lengths give their ends there, and the record gives their byte ends in the sourc
 
 from __future__ import annotations
 
+import hashlib
 import struct
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -16,10 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeflow.llm.vocabulary import ChunkEncoder, model_file, send, slices
+from chargeflow.llm.vocabulary import ChunkEncoder, Memory, model_file, send, slices
 
 SPACE = "▁"  # how pieces write a space
 ENCODED = "struct<ids: array<int>, ends: array<int>>"
+DIGESTS = "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string, ends_sha256: string>"
+SLICE_BYTES = 1_000_000  # text encoded at once
 
 
 class CharacterMap:
@@ -76,7 +80,10 @@ class PieceCodec:
         self.by_chunk = (not self.map.units and self.prefix and not self.trims and spec.escape_whitespaces
                          and not any(SPACE in p.lstrip(SPACE) for p in pieces)
                          and model.trainer_spec.byte_fallback)
-        self.chunks = ChunkEncoder(lambda chunks: (np.array(x, np.int32).tobytes() for x in self._encode(chunks)))
+        self.opens = np.array([p.startswith(SPACE) for p in pieces])
+        self.says = np.array([p.type in (p.NORMAL, p.BYTE) for p in model.pieces])  # others depend on their place
+        self.chunks = ChunkEncoder(lambda chunks: (array("i", x).tobytes() for x in self._encode(chunks)))
+        self.said = Memory(lambda chunks: self._decode([array("i", x).tolist() for x in chunks]))
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return self.processor.encode(texts, num_threads=1)
@@ -84,22 +91,23 @@ class PieceCodec:
     def encode(self, texts: pa.Array) -> pa.StructArray:
         """Ids and source byte ends of each text; NULL counts as empty."""
         texts = pc.fill_null(texts, "")
+        if not self.by_chunk:
+            return self._whole(texts.to_pylist())
         odd = pc.or_(pc.match_substring_regex(texts, f"^ |  | $|{SPACE}"), pc.equal(texts, ""))
-        if not self.by_chunk or pc.any(odd).as_py():
-            whole = texts if not self.by_chunk else texts.filter(odd)
-            rows = self._whole(whole.to_pylist())
-            if len(whole) == len(texts):
-                return rows
-            order = np.concatenate([np.flatnonzero(~(mask := odd.to_numpy(zero_copy_only=False))),
-                                    np.flatnonzero(mask)])
-            both = pa.concat_arrays([self._by_chunk(texts.filter(pc.invert(odd))), rows])
-            return both.take(pa.array(np.argsort(order)))
-        return self._by_chunk(texts)
-
-    def _by_chunk(self, texts: pa.Array) -> pa.StructArray:
-        """For texts with single spaces between chunks: each space becomes a three-byte mark."""
-        ids, bounds = self.chunks(pc.split_pattern(texts, " "))
-        source = np.frombuffer("".join(texts.to_pylist()).encode(), np.uint8)
+        if not pc.any(odd).as_py():
+            return self._tiled(texts, *self.chunks(pc.split_pattern(texts, " ")))
+        plain = texts.filter(pc.invert(odd))
+        encoded = self._encode(texts.filter(odd).to_pylist())
+        flat = np.fromiter((i for ids in encoded for i in ids), np.int32)
+        bounds = np.cumsum([0, *map(len, encoded)])
+        both = pa.concat_arrays([self._tiled(plain, *self.chunks(pc.split_pattern(plain, " "))),
+                                 self._tiled(texts.filter(odd), flat, bounds)])
+        order = np.argsort(odd.to_numpy(zero_copy_only=False), kind="stable")
+        return both.take(pa.array(np.argsort(order)))
+
+    def _tiled(self, texts: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.StructArray:
+        """Source ends for a model that changes nothing but spaces, which become three-byte marks."""
+        source = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
         sizes = pc.binary_length(texts).to_numpy()
         first = np.cumsum(sizes) - sizes  # where each text starts in source
         written = np.cumsum(np.where(source == 0x20, 3, 1))  # normalised bytes up to each source byte
@@ -144,8 +152,36 @@ class PieceCodec:
             written += new
         return bytes(written), [*origin, steps[-1][2] if steps else 0]
 
+    def _decode(self, ids: list[list[int]]) -> list[str]:
+        return self.processor.decode(ids, num_threads=1) if ids else []
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        return pa.array(self.processor.decode(ids.to_pylist(), num_threads=1), pa.string())
+        """The text of each list of ids; each distinct chunk goes to the library once."""
+        flat, bounds = ids.flatten().to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+        if not self.by_chunk or not self.says[flat].all():
+            return pa.array(self._decode(ids.to_pylist()), pa.string())
+        bounds -= bounds[0]
+        opens = np.append(self.opens[flat], False)
+        opens[bounds[:-1]] = True
+        starts = np.flatnonzero(opens[:-1])
+        cuts = np.append(starts, len(flat)).astype(np.int32) * 4
+        chunks = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(cuts), pa.py_buffer(
+            np.ascontiguousarray(flat, np.int32))]).dictionary_encode()
+        said = pa.array(self.said(chunks.dictionary.to_pylist()), pa.string()).take(chunks.indices)
+        within = pa.array(np.searchsorted(starts, bounds).astype(np.int32))
+        return pc.binary_join(pa.ListArray.from_arrays(within, said), " ")
+
+    def digests(self, texts: pa.Array) -> pa.StructArray:
+        """How many pieces each text has, and SHA-256 digests of its ids, of the text decoded
+        from them and of its source ends; numbers are written in decimal, joined by commas."""
+        coded = self.encode(texts)
+        ids, ends = coded.field("ids"), coded.field("ends")
+        said, placed = (pc.binary_join(x.cast(pa.list_(pa.string())), ",") for x in (ids, ends))
+        digests = [pa.array([hashlib.sha256(x).hexdigest() for x in column.cast(pa.binary()).to_pylist()], pa.string())
+                   for column in (said, self.decode(ids), placed)]
+        return pa.StructArray.from_arrays(
+            [pc.list_value_length(ids).cast(pa.int64()), *digests],
+            names=["n_tokens", "ids_sha256", "decoded_sha256", "ends_sha256"])
 
 
 def _trimmed(steps: list, mark: bytes) -> list:
@@ -187,7 +223,7 @@ def encode_pieces(docs: DataFrame, text_col: str = "text", out_col: str = "piece
     def encode(texts: pa.Array) -> pa.Array:
         codec = piece_codec(content.value)
         batch = pa.record_batch([texts], names=["text"])
-        return pa.concat_arrays([codec.encode(s.column(0)) for s in slices(batch, 0)])
+        return pa.concat_arrays([codec.encode(s.column(0)) for s in slices(batch, 0, SLICE_BYTES)])
 
     return docs.withColumn(out_col, encode(text_col))
 
@@ -205,10 +241,15 @@ def decode_pieces(ids: Column, content) -> Column:
 
 
 def piece_digests(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """Per document: how many pieces it has, and digests of its ids and decoded text."""
+    """Per document: how many pieces it has, and digests of its ids, of the text decoded
+    from them and of the source byte at which each piece ends.  NULL counts as empty."""
     content = send(docs.sparkSession, model_file("piece_bpe_32k.model", model))
-    ids = encode_pieces(docs.select("doc_id", "text"), model=model).select("doc_id", F.col("pieces.ids").alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces(F.col("ids"), content), 256).alias("decoded_sha256"))
+
+    @F.arrow_udf(DIGESTS)
+    def digest(texts: pa.Array) -> pa.Array:
+        # Ids and decoded text stay within a slice, so a batch of long texts needs little memory.
+        codec = piece_codec(content.value)
+        batch = pa.record_batch([texts], names=["text"])
+        return pa.concat_arrays([codec.digests(s.column(0)) for s in slices(batch, 0, SLICE_BYTES)])
+
+    return docs.select("doc_id", digest("text").alias("found")).select("doc_id", "found.*")

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-KNOWN_CHUNKS = 400_000  # encoded chunks after which a worker begins to forget
+KNOWN_BYTES = 40_000_000  # about the memory of known chunks after which a worker begins to forget
 SLICE_BYTES = 4_000_000  # text handled at once
 
 
@@ -34,19 +34,38 @@ def send(spark: SparkSession, content: bytes):
     return spark.sparkContext.broadcast(content)
 
 
+class Memory:
+    """Remembers what ``make`` gives for keys (strings or bytes), up to a bound in bytes.
+
+    Keys not met for a while are forgotten."""
+
+    def __init__(self, make: Callable[[list], Iterable]):
+        self.make, self.known, self.older, self.held = make, {}, {}, 0
+
+    def __call__(self, keys: list) -> list:
+        if self.held > KNOWN_BYTES:
+            self.known, self.older, self.held = {}, self.known, 0
+        known, older = self.known, self.older
+        if missed := [k for k in keys if k not in known]:
+            self.held += sum(map(len, missed)) + 200 * len(missed)  # a dictionary entry takes about 200 bytes
+            known.update((k, older[k]) for k in missed if k in older)
+            new = [k for k in missed if k not in older]
+            known.update(zip(new, self.make(new)))
+        return [known[k] for k in keys]
+
+
 class ChunkEncoder:
     """Token ids of lists of chunks, remembering those of earlier chunks.
 
-    ``encode`` turns new chunks into their ids, each as the bytes of 32-bit integers.
-    Chunks not met for a while are forgotten."""
+    ``encode`` turns new chunks into their ids, each as the bytes of 32-bit integers."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
-        self.encode, self.known, self.older = encode, {}, {}
+        self.recall = Memory(encode)
 
     def __call__(self, chunks: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids as one array, and where each list's ids start and end in it."""
         words = chunks.flatten().dictionary_encode()
-        parts = self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        parts = self.recall(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         starts, ids = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(parts), np.int32)
         which = words.indices.to_numpy()
@@ -56,16 +75,6 @@ class ChunkEncoder:
         bounds = chunks.offsets.to_numpy().astype(np.int64)
         return ids[at], ends[bounds - bounds[0]]
 
-    def _recall(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > KNOWN_CHUNKS:
-            self.known, self.older = {}, self.known
-        known, older = self.known, self.older
-        if missed := [w for w in words if w not in known]:
-            known.update((w, older[w]) for w in missed if w in older)
-            new = [w for w in missed if w not in older]
-            known.update(zip(new, self.encode(new)))
-        return [known[w] for w in words]
-
 
 @lru_cache(maxsize=2)
 def _tokenizer(content: bytes):

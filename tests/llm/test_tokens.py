@@ -128,13 +128,26 @@ def test_character_map_normalises_as_the_library_does(texts):
 
 
 def test_piece_digests(docs):
-    library = pieces.piece_codec(model_file("piece_bpe_32k.model")).processor
+    codec = pieces.piece_codec(model_file("piece_bpe_32k.model"))
+    library = codec.processor
     said = {r.doc_id: r.text or "" for r in docs.collect()}
     for r in pieces.piece_digests(docs).collect():
         ids = library.encode(said[r.doc_id])
         assert r.n_tokens == len(ids)
         assert r.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert r.decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
+        ends = codec.encode(pa.array([said[r.doc_id]])).to_pylist()[0]["ends"]
+        assert r.ends_sha256 == hashlib.sha256(",".join(map(str, ends)).encode()).hexdigest()
+
+
+def test_any_ids_decode_as_by_the_library():
+    codec = pieces.piece_codec(model_file("piece_bpe_32k.model"))
+    draw = random.Random(7)
+    rows = [[draw.choice([29871, 259, 13, 200, 230, 1000, 15043, *range(3, 30)]) for _ in range(draw.randint(0, 12))]
+            for _ in range(300)]
+    for some in (rows, [*rows, [1, 15043, 0, 2]]):  # the last holds control and unknown ids
+        lists = pa.array([[], *some], pa.list_(pa.int32())).slice(1)
+        assert codec.decode(lists).to_pylist() == codec.processor.decode(some)
 
 
 def test_short_documents_are_planned_in_finer_steps():

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.llm import (packing, partition_search, personal_data, pieces, polytope, quality, simhash,
-                            suffix_levels, token_files)
+from chargeflow.llm import (lexical_search, line_dedup, packing, partition_search, personal_data, pieces, polytope,
+                            quality, simhash, suffix_levels, token_files)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +58,13 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to SentencePiece ids and decoded again."""
     return pieces.piece_digests(_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that ten or more documents share, dropped from every document."""
+    return line_dedup.line_digests(_table(spark, folder, "documents"))

@@ -14,6 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargeflow.llm.columns import unused
 from chargeflow.session import run_folder
 
 SPACES = " \t\n\x0b\f\r"
@@ -83,9 +84,10 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, k
     """``docs`` with ``out_col``, a struct of ``text`` (the lines that stay), ``n_lines`` (before)
     and ``n_dropped``.  NULL and empty texts have one empty line.  A column named ``out_col`` is
     replaced; others stay."""
+    of = unused("map", docs)
     maps = keep_maps(docs, min_docs, min_chars, keep_first, text_col).select(
-        F.struct(F.col("doc_id").alias("of"), "keep_map").alias(_unused("map", docs)))
-    gaps = F.coalesce(F.col(f"{maps.columns[0]}.keep_map"), F.array().cast("array<int>"))
+        F.struct(F.col("doc_id").alias("doc"), "keep_map").alias(of))
+    gaps = F.coalesce(F.col(f"{of}.keep_map"), F.array().cast("array<int>"))
     lines = F.split(_text(text_col), "\n", -1)
     stays = F.flatten(F.transform(gaps, lambda n: F.concat(F.array_repeat(F.lit(True), n), F.array(F.lit(False)))))
     kept = F.filter(F.arrays_zip(lines.alias("line"), stays.alias("stays")), lambda x: F.coalesce(x["stays"], F.lit(True)))
@@ -93,15 +95,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, k
         F.array_join(F.transform(kept, lambda x: x["line"]), "\n"))
     found = F.struct(text.alias("text"), F.size(lines).cast("long").alias("n_lines"),
                      F.size(gaps).cast("long").alias("n_dropped"))
-    return docs.join(maps, docs["doc_id"] == F.col(f"{maps.columns[0]}.of"), "left") \
-        .withColumn(out_col, found).drop(maps.columns[0])
-
-
-def _unused(name: str, docs: DataFrame) -> str:
-    """``name``, lengthened until no column has it."""
-    while name.lower() in map(str.lower, docs.columns):
-        name += "_"
-    return name
+    return docs.join(maps, docs["doc_id"] == F.col(f"{of}.doc"), "left").withColumn(out_col, found).drop(of)
 
 
 def line_digests(docs: DataFrame) -> DataFrame:

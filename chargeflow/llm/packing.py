@@ -171,8 +171,47 @@ def pack_documents(docs: DataFrame, size: int = 4096, end_id: int = 2, tokenizer
     are longer than a sequence or whole ones would leave over 1 % padding and more
     sequences than their tokens need.  An empty table gives an empty result; other
     columns are ignored."""
+    return _packed(token_table(docs, end_id, tokenizer), size, tokenizer)
+
+
+def training_sequences(docs: DataFrame, size: int = 4096, end_id: int = 2, pad_id: int = 0,
+                       tokenizer: str | None = None) -> DataFrame:
+    """One row per sequence, packed as by :func:`pack_documents`: ``sequence_id``, ``doc_ids`` (one
+    for each piece in it, in order), ``ids`` and ``segments``.
+
+    ``ids`` holds ``size`` token ids, filled up with ``pad_id``.  ``segments`` is its mask: 1 for
+    tokens of the first piece, 2 for the second and so on, and 0 for padding, so that attention can be
+    kept within a document and loss to real tokens."""
     tokens = token_table(docs, end_id, tokenizer)
     content = send(docs.sparkSession, model_file("word_bpe_49k.json", tokenizer))
+    bytes_each = id_type(content.value).itemsize
+    piece = F.substring("ids", (F.col("start") * bytes_each + 1).cast("int"), (F.col("length") * bytes_each).cast("int"))
+    pieces = _packed(tokens, size, tokenizer).select("doc_id", "start", "length", "sequence_id", "offset") \
+        .join(tokens.select("doc_id", "ids"), "doc_id")
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", piece.alias("ids"))))
+
+    def fill(batches):
+        kind = id_type(content.value)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                rows = batch.slice(at, 256)
+                ids, segments = np.full((rows.num_rows, size), pad_id, np.int32), np.zeros((rows.num_rows, size), np.int32)
+                for row, pieces in enumerate(rows.column("ids").to_pylist()):
+                    said = np.frombuffer(b"".join(pieces), kind)
+                    ids[row, :len(said)] = said
+                    lengths = [len(p) // kind.itemsize for p in pieces]
+                    segments[row, :len(said)] = np.repeat(np.arange(1, len(pieces) + 1), lengths)
+                bounds = np.arange(rows.num_rows + 1, dtype=np.int32) * size
+                lists = [pa.ListArray.from_arrays(bounds, x.ravel()) for x in (ids, segments)]
+                yield pa.record_batch([*rows.columns[:2], *lists], names=["sequence_id", "doc_ids", "ids", "segments"])
+
+    return pieces.groupBy("sequence_id").agg(parts.alias("parts")) \
+        .select("sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.ids").alias("ids")) \
+        .mapInArrow(fill, "sequence_id bigint, doc_ids array<bigint>, ids array<int>, segments array<int>")
+
+
+def _packed(tokens: DataFrame, size: int, tokenizer: str | None) -> DataFrame:
+    content = send(tokens.sparkSession, model_file("word_bpe_49k.json", tokenizer))
     lengths = tokens.groupBy(F.expr(f"n div {size}").alias("full"), (F.col("n") % size).alias("rest")).count()
     lengths = lengths.groupBy("rest").agg(F.sum("count").alias("docs"), F.sum(F.expr("full * count")).alias("full"))
     rows = lengths.collect()  # at most ``size`` rows

@@ -17,6 +17,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargeflow.llm.columns import unused
+
 KINDS = ("email", "ip", "card", "phone")
 # Matches start where a run of their characters does, or where the last match ended, and
 # never give back what they took: time stays linear in the text.
@@ -179,14 +181,15 @@ def personal_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     is a place in ``KINDS``.
 
     ``spans`` holds all strict spans and the candidates that the model selects where
-    they touch no strict one.  NULL and empty texts have none; other columns stay."""
-    judge = train_judge(docs.sparkSession)
+    they touch no strict one.  NULL and empty texts have none.  Columns named ``strict`` and
+    ``spans`` are replaced; others stay."""
+    judge, loose = train_judge(docs.sparkSession), unused("loose", docs)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = docs.withColumn("strict", strict_spans(text)).withColumn("_loose", candidates(text))
-    free = F.filter("_loose", lambda c: judge(c["features"]) & ~F.exists(
+    found = docs.withColumn("strict", strict_spans(text)).withColumn(loose, candidates(text))
+    free = F.filter(loose, lambda c: judge(c["features"]) & ~F.exists(
         "strict", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
     added = F.transform(free, lambda c: F.struct(c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end")))
-    return found.withColumn("spans", F.array_sort(F.concat("strict", added))).drop("_loose")
+    return found.withColumn("spans", F.array_sort(F.concat("strict", added))).drop(loose)
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 
 import corpus_pipeline
@@ -118,3 +119,34 @@ def test_repeats_make_a_term_of_their_own():
     row, _, count = quality.term_counts(pa.array(["", None, " a b a b a b ", "a a a b b b"]))
     assert set(row.tolist()) == {2, 3}
     assert sum(count[row == 2]) == 12 and sum(count[row == 3]) == 18
+
+
+def test_vote_counts_the_nearest_and_all_ties():
+    draw = np.random.default_rng(4)
+    voters = draw.integers(-1, 2, (200, 4)).astype(np.float32)
+    voters = np.concatenate([voters[voters.any(axis=1)], voters[:3]])
+    voters /= np.maximum(np.linalg.norm(voters, axis=1, keepdims=True), 1e-12)
+    labels = draw.integers(0, 2, len(voters)).astype(np.float32)
+    model = quality.QualityModel(np.zeros(0), np.zeros((0, 4)), voters, labels)
+    texts = np.concatenate([draw.normal(size=(600, 4)), np.zeros((1, 4))]).astype(np.float32)  # the last has no words
+    texts /= np.maximum(np.linalg.norm(texts, axis=1, keepdims=True), 1e-12)
+    for text, score in zip(texts, model.scores(texts)):
+        near = [max(float(np.dot(text, v)), 0.0) for v in voters]
+        least = sorted(near, reverse=True)[quality.VOTERS - 1] - 1e-6
+        votes = [(n**4 + 1e-9, y) for n, y in zip(near, labels) if n >= least]
+        assert abs(score - sum(w * y for w, y in votes) / sum(w for w, _ in votes)) < 1e-3
+    order = draw.permutation(len(voters))
+    other = quality.QualityModel(np.zeros(0), np.zeros((0, 4)), voters[order], labels[order])
+    assert np.allclose(model.scores(texts), other.scores(texts), atol=1e-3)
+
+
+def test_vectors_do_not_depend_on_blocks():
+    texts = pa.array([" ".join(f"w{k * n % 50}" for k in range(n)) for n in range(300)])
+    axes = np.random.default_rng(5).normal(size=(quality.TERMS, 8)).astype(np.float32)
+    model = quality.QualityModel(np.ones(quality.TERMS), axes, np.zeros(0), np.zeros(0))
+    row, term, count = quality.term_counts(texts)
+    weights = np.zeros((300, quality.TERMS))
+    weights[row, term] = 1 + np.log(count)
+    plain = weights @ axes
+    plain /= np.maximum(np.linalg.norm(plain, axis=1, keepdims=True), 1e-12)
+    assert np.allclose(model.vectors(row, term, count, 300), plain, atol=1e-4)

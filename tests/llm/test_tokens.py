@@ -79,6 +79,22 @@ def test_packing_places_every_token_once(docs, wanted):
         assert at <= 1024
 
 
+def test_training_sequences_hold_all_tokens(docs, wanted):
+    parts = {}
+    for r in packing.training_sequences(docs, size=1024, pad_id=9).collect():
+        ids, segments = np.array(r.ids, "<u4"), np.array(r.segments)
+        assert len(ids) == len(segments) == 1024 and (ids[segments == 0] == 9).all()
+        assert (np.diff(segments[segments > 0]) >= 0).all() and segments[0] == 1
+        for k, doc_id in enumerate(r.doc_ids):
+            parts.setdefault(doc_id, []).append(ids[segments == k + 1].tolist())
+    assert parts.keys() == wanted.keys()
+    for doc_id, ids in wanted.items():
+        assert sorted(i for part in parts[doc_id] for i in part) == sorted(ids.tolist())
+        if len(parts[doc_id]) == 1:
+            assert parts[doc_id][0] == ids.tolist()
+    assert packing.training_sequences(docs.where("false")).count() == 0
+
+
 def test_few_documents_are_cut_only_where_that_saves_sequences(spark):
     def sequences(words):
         docs = spark.createDataFrame([(i, "one " * n) for i, n in enumerate(words)], "doc_id long, text string")

@@ -6,7 +6,7 @@ before it kept.  All but the last return the columns of documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeflow.llm import packing, personal_data, quality, simhash, suffix_levels
@@ -28,27 +28,34 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages that also stand elsewhere."""
-    cut = suffix_levels.remove_repeats(docs, whole_characters=True)
-    return _with_text(cut, F.col("cut.kept").cast("string"), docs.columns)
+    """Documents without passages that stand before them; the first copy of each stays."""
+    cut = suffix_levels.remove_repeats(_narrow(docs), whole_characters=True, keep_first=True)
+    return _with_text(cut, F.col("cut.kept").cast("string"), docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
-    found = personal_data.personal_spans(docs)
-    return _with_text(found, personal_data.redact(F.coalesce("text", F.lit("")), F.col("spans")), docs.columns)
+    found = personal_data.personal_spans(_narrow(docs))
+    return _with_text(found, personal_data.redact(F.coalesce("text", F.lit("")), F.col("spans")), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training sequences of at most 4096 tokens."""
-    return packing.pack_documents(docs)
+    """Training sequences of 4096 token ids, each with its documents and a mask."""
+    return packing.training_sequences(docs)
 
 
-def _with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
-    changed = docs.withColumn("text", text)
-    if "n_chars" in columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"]))
-    return changed.select(*columns)
+def _narrow(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all columns but the text as one, so that none meets an operator's own."""
+    others = [c for c in docs.columns if c != "text"]
+    return docs.select("doc_id", "text", F.struct(*(docs[c] for c in others)).alias("document"))
+
+
+def _with_text(changed: DataFrame, text: Column, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from a narrow table, with another text and its length."""
+    changed = changed.select("document", text.alias("text"))
+    length = F.length("text").cast(dict(docs.dtypes).get("n_chars", "int"))
+    columns = {"text": F.col("text"), "n_chars": length}
+    return changed.select(*(columns.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 STAGES = [

@@ -21,6 +21,7 @@ from chargeflow.plans import (
     approx,
     gold,
     history,
+    incremental,
     layers,
     merges,
     models,
@@ -28,9 +29,10 @@ from chargeflow.plans import (
     refresh,
     reports,
     spatial,
+    states,
 )
 from chargeflow.session import run_folder, work_dir
-from chargeflow.sources import api, landing, snapshots
+from chargeflow.sources import api, field_profile, landing, snapshots
 from chargeflow.sources.merge_store import MergeStore
 
 # The landing folder the feed's snapshots are written to.
@@ -199,14 +201,21 @@ def _snapshot_files(records: DataFrame) -> dict[str, datetime]:
     return {r[0]: utc_datetime(r[1]) for r in idx.select("source_file", F.unix_micros("snapshot_at")).collect()}
 
 
-def _merge_new(spark: SparkSession, records: DataFrame, store: str, load: Callable, merge: Callable) -> DataFrame:
+def _merge_new(spark: SparkSession, records: DataFrame, store: str, load: Callable, merge: Callable,
+               in_order: bool = False) -> DataFrame:
     """Bring the table in ``store`` up to date with the snapshots it has not merged yet.
 
     ``load(records, files)`` makes the table on the first run; ``merge(table, path, at,
-    newest)`` then adds one snapshot, ``newest`` being the latest time merged before."""
+    newest)`` then adds one snapshot, ``newest`` being the latest time merged before.  ``in_order`` tells that ``merge`` only takes
+    snapshots later than all before."""
     kept = MergeStore(spark, store)
     merged, found = kept.merged(), _snapshot_files(records)
     new = {path: at for path, at in found.items() if path not in merged}
+    if in_order and merged and new and min(new.values()) < max(merged.values()):
+        # A late snapshot changes what was made of later ones, so all are loaded again.
+        if gone := merged.keys() - found.keys():
+            raise ValueError(f"a late snapshot needs all earlier ones, but {min(gone)} is no longer there")
+        merged, new = {}, found
     if merged and not new:
         return kept.table()
     if merged:
@@ -301,7 +310,7 @@ def location_history_scd2(spark: SparkSession, folder: str, store: str | None =
         return merges.scd2_merge(table, views(records.where(F.col("source_file") == path)).drop("source_file"),
                                  at, newest)
 
-    return _merge_new(spark, records, store, load, merge).drop("content_hash")
+    return _merge_new(spark, records, store, load, merge, in_order=True).drop("content_hash")
 
 
 def connector_units_merge(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
@@ -443,16 +452,21 @@ def api_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return api.fetch_outcomes(FeedTables(spark, folder).responses)
 
 
-def write_landing_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the usable feed responses as one snapshot, stamped with the time the
-    last usable response arrived, in a fresh landing folder."""
-    t = FeedTables(spark, folder)
-    chosen = api.classify_responses(t.responses).where(F.col("usable"))
-    last = chosen.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
+def _last_response_at(responses: DataFrame) -> datetime:
+    last = api.classify_responses(responses).where("usable").agg(F.unix_micros(F.max("fetched_at"))).first()[0]
     if last is None:
         raise landing.NoSnapshotError("no usable feed response to land")
-    landing_dir = run_folder(spark, "landing")
-    path = snapshots.write_snapshot(api.site_objects(t.responses), landing_dir, utc_datetime(last))
+    return utc_datetime(last)
+
+
+def write_landing_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the usable feed responses as one snapshot, stamped with the time the
+    last usable response arrived, in a fresh landing folder.  Elements that are no site
+    objects are left out and kept in a folder beside it."""
+    responses, landing_dir = FeedTables(spark, folder).responses, run_folder(spark, "landing")
+    run_at = _last_response_at(responses)
+    api.stray_elements(responses).write.parquet(f"{landing_dir}-stray")
+    path = snapshots.write_snapshot(api.site_objects(responses), landing_dir, run_at)
     return snapshots.snapshot_report(spark, path)
 
 
@@ -466,6 +480,45 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(counts.collect(), counts.schema)
 
 
+def feed_to_gold(spark: SparkSession, folder: str, run_at: datetime | None = None,
+                 store: str | None = None) -> DataFrame:
+    """The whole way from fetched responses to the master charger listing.
+
+    The sites of all usable responses are landed in ``store`` (by default a new folder) as one
+    snapshot named by ``run_at``, by default the time of the last usable response.
+    That snapshot alone then replaces the bronze, location, EVSE and connector tables, all
+    when complete.  Unusable responses are kept under ``quarantine``.  Without any
+    site nothing is landed and no table replaced."""
+    t, store = FeedTables(spark, folder), store or run_folder(spark, "feed")
+    run_at = run_at or _last_response_at(t.responses)
+    sites = api.site_objects(t.responses)
+    if sites.isEmpty():
+        raise landing.NoSnapshotError("no usable feed response holds a site")
+    quarantine = f"{store}/quarantine/{snapshots.snapshot_name(run_at)}"
+    api.quarantined_responses(t.responses).write.mode("overwrite").parquet(f"{quarantine}/responses")
+    api.stray_elements(t.responses).write.mode("overwrite").parquet(f"{quarantine}/elements")
+    written = snapshots.write_snapshot(sites, f"{store}/landing", run_at)
+    return refresh.refresh_from_landing(spark, f"{store}/landing", written.rsplit("/", 1)[-1], t.zones,
+                                        f"{store}/tables", run_at)
+
+
+def incremental_silver_refresh(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """What the newest snapshot changes in the location, EVSE and connector tables in ``store``.
+
+    A new store (the default) first gets the tables of the snapshot before."""
+    t = FeedTables(spark, folder)
+    kept = MergeStore(spark, store or run_folder(spark, "silver"))
+    times = _snapshot_files(t.records)
+    newest = t.latest.path
+    if not kept.merged():
+        earlier = [path for path, at in times.items() if newest in times and at < times[newest]]
+        if earlier:
+            records = landing.snapshot_records(t.records, earlier[-1])
+            before = layers.silver_tables(layers.bronze(records, times[earlier[-1]]), t.zones)
+            incremental.refresh_tables(spark, kept, before, {earlier[-1]: times[earlier[-1]]})
+    return incremental.refresh_tables(spark, kept, layers.silver_tables(t.bronze, t.zones), {newest: t.run_at})
+
+
 def publish_gold_views(spark: SparkSession, folder: str) -> DataFrame:
     full_refresh(spark, folder)
     counts = refresh.publish_gold_views(spark)
@@ -507,19 +560,52 @@ def nearest_site_distance(spark: SparkSession, folder: str) -> DataFrame:
                       "distance_km")
 
 
-def nearest_fast_charger(spark: SparkSession, folder: str) -> DataFrame:
-    work_dir(spark)
-    distinct = _distinct_newest(FeedTables(spark, folder))
+def _points_and_fast(t: FeedTables) -> tuple[DataFrame, DataFrame]:
+    """The newest snapshot's site points, and those of sites with a DC unit of 50 kW or more."""
+    distinct = _distinct_newest(t)
     pts = spatial.site_points(distinct).checkpoint()
     units = reports.connection_rows(distinct.where(F.col("ID").isNotNull()), ["ID"])
     fast_ids = units.where((F.col("power_type") == "DC") & (F.col("power_kw") >= 50)
                            & (F.col("q") > 0)).select("ID").distinct()
-    fast = pts.join(fast_ids, "ID", "left_semi")
-    out = spatial.nearest(pts, fast, exclude_same_id=False)
+    return pts, pts.join(fast_ids, "ID", "left_semi")
+
+
+def nearest_fast_charger(spark: SparkSession, folder: str) -> DataFrame:
+    work_dir(spark)
+    out = spatial.nearest(*_points_and_fast(FeedTables(spark, folder)), exclude_same_id=False)
     return out.select("ID", "latitude", "longitude", F.col("target_id").alias("fast_id"),
                       "distance_km")
 
 
+def coverage_gaps_by_cell(spark: SparkSession, folder: str, max_km: float = 50.0) -> DataFrame:
+    """Grid cells whose sites are all far from any fast charger."""
+    return spatial.coverage_gaps(nearest_fast_charger(spark, folder), max_km)
+
+
+def fast_charging_reach(spark: SparkSession, folder: str, range_km: float = 250.0,
+                        start_id: int | None = None) -> DataFrame:
+    """How many drives from fast charger to fast charger lead to each of them."""
+    work_dir(spark)
+    _, fast = _points_and_fast(FeedTables(spark, folder))
+    return spatial.stops_from(fast.checkpoint(), range_km, start_id)
+
+
+def resolve_site_state(spark: SparkSession, folder: str) -> DataFrame:
+    """A state code for every site of the newest snapshot."""
+    work_dir(spark)
+    return states.resolve_states(FeedTables(spark, folder).newest_records)
+
+
+def charging_price_by_operator(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.charging_price_by_operator(FeedTables(spark, folder).newest_records)
+
+
+def feed_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and JSON types in the usable feed responses, beside those the records declare."""
+    t = FeedTables(spark, folder)
+    return field_profile.profile_fields(api.chosen_responses(t.responses), t.records.schema)
+
+
 def duplicate_site_clusters(spark: SparkSession, folder: str) -> DataFrame:
     work_dir(spark)
     return spatial.duplicate_site_clusters(FeedTables(spark, folder).newest_records)

@@ -161,6 +161,13 @@ def silver_connector(bronze_df: DataFrame, evse: DataFrame) -> DataFrame:
     return add_null_columns(audited, {"operator_connector_id": "string"}).select(*CONNECTOR_COLUMNS)
 
 
+def silver_tables(bronze_df: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
+    """The location, EVSE and connector tables of one bronze table, by name."""
+    evse = silver_evse(bronze_df, silver_location(bronze_df, None))
+    return {LOCATION_TABLE: silver_location(bronze_df, zones), EVSE_TABLE: evse,
+            CONNECTOR_TABLE: silver_connector(bronze_df, evse)}
+
+
 def hierarchy(location: DataFrame, evse: DataFrame, connector: DataFrame) -> DataFrame:
     """Site to device to unit inner join: ``location_id`` then ``evse_id``.
 

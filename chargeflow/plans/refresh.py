@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from chargeflow.operators import row_counts
 from chargeflow.plans import layers
-from chargeflow.plans.gold import GOLD_VIEW_SQL
+from chargeflow.plans.gold import GOLD_VIEW_SQL, charger_master_info
 from chargeflow.sources import landing
-from chargeflow.sources.tables import publish_view, replace_table
+from chargeflow.sources.tables import publish_view, switch_table, write_version
 
 
 def full_refresh(spark: SparkSession, snapshots: DataFrame, records: DataFrame, zones: DataFrame,
@@ -23,24 +23,39 @@ def full_refresh(spark: SparkSession, snapshots: DataFrame, records: DataFrame,
     ``snapshots`` is the listing of snapshot files and ``records`` the landed
     records (``source_file`` plus site fields), e.g. from
     :func:`chargeflow.sources.landing.read_json_snapshot`.  The snapshot is chosen
-    before anything is written, so an empty landing folder fails cleanly.  Each
-    table is written as a new version and swapped in atomically; each step reads
-    the previous step's published table, which also cuts the lineage.  Returns
+    before anything is written, so an empty landing folder fails cleanly.  Each step
+    reads what the step before wrote, and the tables are switched to their new
+    versions only when all four are complete.  Returns
     ``(table_name, row_count)`` for the four tables."""
     chosen = landing.latest_snapshot(snapshots)
     names = {"bronze": bronze_name, "location": layers.LOCATION_TABLE, "evse": layers.EVSE_TABLE,
              "connector": layers.CONNECTOR_TABLE}
-    b = layers.bronze(landing.snapshot_records(records, chosen.path), run_at, source_label)
-    replace_table(b, names["bronze"], location, fmt)
-    bronze_t = spark.table(names["bronze"])
-    replace_table(layers.silver_location(bronze_t, zones, bronze_name), names["location"], location, fmt)
-    location_t = spark.table(names["location"])
-    replace_table(layers.silver_evse(bronze_t, location_t), names["evse"], location, fmt)
-    evse_t = spark.table(names["evse"])
-    replace_table(layers.silver_connector(bronze_t, evse_t), names["connector"], location, fmt)
+    versions = {}
+
+    def written(step: str, df: DataFrame) -> DataFrame:
+        versions[names[step]] = write_version(df, names[step], location, fmt)
+        return spark.read.format(fmt).load(versions[names[step]])
+
+    b = written("bronze", layers.bronze(landing.snapshot_records(records, chosen.path), run_at, source_label))
+    sites = written("location", layers.silver_location(b, zones, bronze_name))
+    devices = written("evse", layers.silver_evse(b, sites))
+    written("connector", layers.silver_connector(b, devices))
+    for name, version in versions.items():
+        switch_table(spark, name, version, fmt)
     return row_counts({n: spark.table(n) for n in names.values()})
 
 
+def refresh_from_landing(spark: SparkSession, folder: str, name: str, zones: DataFrame, location: str,
+                         run_at: datetime) -> DataFrame:
+    """Rebuild all tables from the snapshot ``name`` in a landing folder and return the master
+    charger listing over them."""
+    listed = landing.list_snapshots(landing.list_folder(spark, folder), folder)
+    chosen = listed.where(F.element_at(F.split("path", "/"), -1) == name)
+    records = landing.read_json_snapshot(spark, landing.latest_snapshot(chosen).path)
+    full_refresh(spark, chosen, records, zones, location, run_at)
+    return charger_master_info(*map(spark.table, (layers.LOCATION_TABLE, layers.EVSE_TABLE, layers.CONNECTOR_TABLE)))
+
+
 def publish_gold_views(spark: SparkSession, location_table: str = layers.LOCATION_TABLE,
                        evse_table: str = layers.EVSE_TABLE,
                        connector_table: str = layers.CONNECTOR_TABLE) -> DataFrame:

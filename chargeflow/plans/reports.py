@@ -192,7 +192,7 @@ def top_operators_by_units(distinct_records: DataFrame, k: int = 10) -> DataFram
 
     A distributed top-k (each task keeps k rows) finds the k-th largest count;
     only operators at or above it reach the ranking window."""
-    c = connection_rows(distinct_records.where(F.col("OperatorID").isNotNull()), ["OperatorID"])
+    c = connection_rows(distinct_records.where(F.col("OperatorID").isNotNull()), ["OperatorID"], outer=True)
     per_op = c.groupBy("OperatorID").agg(F.sum("q").cast("long").alias("units"))
     top = per_op.orderBy(F.col("units").desc()).limit(k).select("units").collect()
     if not top:
@@ -295,3 +295,21 @@ def operator_power_growth(records: DataFrame) -> DataFrame:
     change = F.coalesce(F.col("total_kw"), F.lit(0)) - F.coalesce(prev, F.lit(0))
     return g.select(SNAP, "OperatorID", "units", "total_kw",
                     F.when(F.lag(SNAP).over(w).isNotNull(), change.cast(TOTAL_KW)).alias("kw_change"))
+
+
+def charging_price_by_operator(records: DataFrame) -> DataFrame:
+    """Prices per kWh that operators name in the free-text cost field: sites, those with a price and
+    those that are free, then the range and exact median of prices above 0.
+
+    Only "free" and amounts written as "$0.35/kWh" count, whatever the spacing and letter
+    case; hourly fees and prose give no price."""
+    amount = F.regexp_extract("UsageCost", r"(?i)\$\s*([0-9]+(?:\.[0-9]+)?)\s*/\s*kWh", 1)
+    price = F.when(F.col("UsageCost").rlike(r"(?i)^\s*free\s*$"), 0.0).when(amount != "", amount.cast("double"))
+    priced = records.where("ID IS NOT NULL").select("OperatorID", "ID", price.alias("price")).distinct()
+    paid = F.when(F.col("price") > 0, F.col("price"))
+    return priced.groupBy("OperatorID").agg(
+        F.count_distinct("ID").alias("sites"),
+        F.count_distinct(F.when(F.col("price").isNotNull(), F.col("ID"))).alias("priced_sites"),
+        F.count_distinct(F.when(F.col("price") == 0, F.col("ID"))).alias("free_sites"),
+        F.min(paid).alias("min_price"), F.percentile(paid, 0.5).alias("median_price"), F.max(paid).alias("max_price")) \
+        .select("OperatorID", "sites", "priced_sites", "free_sites", "min_price", "median_price", "max_price")

@@ -167,3 +167,13 @@ CONNECTOR_UNITS_SQL = "WITH " + UNITS_CTE + """
 SELECT ID AS location_id, c.ID AS evse_id, ordinal::INTEGER AS ordinal, power_type,
        CASE WHEN c.CurrentTypeID = 20 THEN 3 ELSE 1 END AS phase, power_kw
 FROM units"""
+
+
+CHARGING_PRICE_BY_OPERATOR_SQL = "WITH " + NEWEST_CTE + """,
+said AS (SELECT OperatorID, ID, lower(regexp_replace(UsageCost, '\\s', '', 'g')) AS dense, UsageCost FROM newest WHERE ID IS NOT NULL),
+priced AS (SELECT DISTINCT OperatorID, ID, CASE WHEN regexp_matches(lower(UsageCost), '^\\s*free\\s*$') THEN 0.0 ELSE TRY_CAST(
+             nullif(regexp_extract(dense, '\\$([0-9]+(\\.[0-9]+)?)/kwh', 1), '') AS DOUBLE) END AS price FROM said)
+SELECT OperatorID, count(DISTINCT ID) AS sites, count(DISTINCT ID) FILTER (price IS NOT NULL) AS priced_sites,
+       count(DISTINCT ID) FILTER (price = 0) AS free_sites, min(price) FILTER (price > 0) AS min_price,
+       median(price) FILTER (price > 0) AS median_price, max(price) FILTER (price > 0) AS max_price
+FROM priced GROUP BY 1"""

@@ -160,6 +160,42 @@ def _length(parts: list[Column]) -> Column:
     return F.sqrt(sum((p * p for p in parts[1:]), parts[0] * parts[0]))
 
 
+def coverage_gaps(nearest_fast: DataFrame, max_km: float = 50.0) -> DataFrame:
+    """Half-degree cells with sites, all of them more than ``max_km`` from a fast charger in any
+    cell: distinct sites, and the distance of the best placed one."""
+    corner = [(F.floor(F.col(c) * 2) / 2).alias(f"cell_{c[:3]}") for c in PLACE]
+    cells = nearest_fast.select("ID", "distance_km", *corner) \
+        .groupBy("cell_lat", "cell_lon").agg(F.count_distinct("ID").alias("sites"), F.min("distance_km").alias("nearest_km"))
+    return cells.where(F.coalesce(F.col("nearest_km") > max_km, F.lit(True)))
+
+
+def stops_from(points: DataFrame, range_km: float = 250.0, start_id: int | None = None) -> DataFrame:
+    """The fewest drives of at most ``range_km`` that lead from one site to each other one.
+
+    ``points`` holds ``ID`` and place; a site may have several.  ``start_id`` is the smallest ID by
+    default.  ``hops`` is NULL for sites that no chain of drives reaches.  Each round
+    looks only around the sites the last one reached for sites not reached yet, so no table
+    of links is made."""
+    edge = _chord(range_km) * (1 + 1e-6) + 1e-12
+    if start_id is None:
+        start_id = points.agg(F.min("ID")).first()[0]
+    reached = points.where(F.col("ID") == F.lit(start_id)).select("ID").distinct().withColumn("hops", F.lit(0)).checkpoint()
+    left = points.where(F.col("ID") != F.lit(start_id)).select("ID", *PLACE).checkpoint()
+    parts, hops, new = [reached], 0, reached
+    while not new.isEmpty():
+        hops += 1
+        frontier = points.join(new, "ID", "left_semi").select(*PLACE).distinct()
+        around = _around(_on_sphere(left), edge).select("ID", *PLACE, *CELL)
+        near = around.join(_on_sphere(frontier).select(F.struct(*PLACE).alias("t"), *_cell(edge)), CELL)
+        new = near.where(_km_apart() <= range_km).select("ID").distinct().withColumn("hops", F.lit(hops)).checkpoint()
+        left = left.join(new, "ID", "left_anti").checkpoint()
+        parts.append(new)
+    out = left.select("ID").distinct().withColumn("hops", F.lit(None).cast("int"))
+    for part in parts:
+        out = out.unionByName(part)
+    return out
+
+
 def duplicate_site_clusters(records: DataFrame, radius_m: float = 50.0) -> DataFrame:
     """Sites of the same operator within ``radius_m`` of each other, grouped
     transitively; one row per ID in a cluster of two or more."""

@@ -5,7 +5,8 @@ statement of what the grid joins and prefix filtering compute.  They are meant
 for test-sized inputs.
 """
 
-from chargeflow.plans.reports_sql import NEWEST_CTE, VALID_SQL
+from chargeflow.plans.reports_sql import NEWEST_CTE, STATE_SQL, VALID_SQL
+from chargeflow.plans.states import STATES
 
 HAVERSINE_SQL = ("2 * 6371.0088 * asin(sqrt(least(1.0, pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) "
                  "+ cos(radians({lat1})) * cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))))")
@@ -59,3 +60,27 @@ SELECT s.operator_a, s.operator_b, s.shared_cells,
        s.shared_cells / (x.n + y.n - s.shared_cells) AS jaccard
 FROM shared s JOIN sizes x ON s.operator_a = x.OperatorID JOIN sizes y ON s.operator_b = y.OperatorID
 WHERE s.shared_cells / (x.n + y.n - s.shared_cells) >= 0.5"""
+
+
+COVERAGE_GAPS_BY_CELL_SQL = f"""
+SELECT floor(latitude * 2) / 2 AS cell_lat, floor(longitude * 2) / 2 AS cell_lon, count(DISTINCT ID) AS sites,
+       min(distance_km) AS nearest_km
+FROM ({NEAREST_FAST_CHARGER_SQL}) GROUP BY 1, 2 HAVING coalesce(min(distance_km) > 50, true)"""
+
+_NAMES = ", ".join(f"('{code}', '{name.upper()}')" for code, name in STATES.items())
+
+RESOLVE_SITE_STATE_SQL = "WITH " + NEWEST_CTE + f""",
+names(code, name) AS (VALUES {_NAMES}),
+sites AS (SELECT DISTINCT ID, AddressInfo.StateOrProvince AS raw_state, AddressInfo.Latitude AS latitude,
+                 AddressInfo.Longitude AS longitude, {STATE_SQL} AS said, coalesce({VALID_SQL}, false) AS placed
+          FROM newest WHERE ID IS NOT NULL),
+spelled AS (SELECT s.*, coalesce(c.code, n.code) AS code,
+                   CASE WHEN c.code IS NOT NULL THEN 'code' WHEN n.code IS NOT NULL THEN 'name' END AS method
+            FROM sites s LEFT JOIN names c ON s.said = c.code LEFT JOIN names n ON s.said = n.name),
+near AS (SELECT a.latitude, a.longitude, min(({_D}, b.code)) AS best
+         FROM (SELECT DISTINCT latitude, longitude FROM spelled WHERE placed AND method IS NULL) a,
+              (SELECT DISTINCT latitude, longitude, code FROM spelled WHERE placed AND method IS NOT NULL) b GROUP BY 1, 2)
+SELECT s.ID, s.raw_state, s.latitude, s.longitude, coalesce(s.code, n.best[2]) AS state_code,
+       CASE WHEN s.method IS NOT NULL THEN s.method WHEN n.best IS NOT NULL THEN 'nearest' END AS method,
+       CASE WHEN s.method IS NULL THEN n.best[1] END AS distance_km
+FROM spelled s LEFT JOIN near n ON s.method IS NULL AND s.latitude = n.latitude AND s.longitude = n.longitude"""

@@ -141,11 +141,21 @@ def site_summary(sites: DataFrame) -> DataFrame:
         F.when(conns.isNotNull(), F.size(conns)).alias("connection_count"))
 
 
+def _elements(responses: DataFrame) -> DataFrame:
+    chosen = chosen_responses(responses).select("response_id", F.explode(F.from_json("body", "array<string>")).alias("value"))
+    is_site = F.col("value").startswith("{") & F.try_parse_json("value").isNotNull()
+    return chosen.withColumn("is_site", F.coalesce(is_site, F.lit(False)))
+
+
 def site_objects(responses: DataFrame) -> DataFrame:
     """Each site object of the chosen bodies as its own JSON text (``value``),
     keeping every field, declared or not."""
-    chosen = chosen_responses(responses)
-    return chosen.select(F.explode(F.from_json("body", "array<string>")).alias("value"))
+    return _elements(responses).where("is_site").select("value")
+
+
+def stray_elements(responses: DataFrame) -> DataFrame:
+    """Elements of the chosen bodies that are no objects, such as numbers: ``response_id``, ``value``."""
+    return _elements(responses).where("not is_site").select("response_id", "value")
 
 
 def fetch_outcomes(responses: DataFrame) -> DataFrame:

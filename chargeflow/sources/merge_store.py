@@ -1,7 +1,7 @@
 """Tables that merges keep up to date between runs.
 
 Each run that merges something writes a new version ``<folder>/v-<number>`` with
-the table's ``rows`` and the list of ``snapshots`` merged so far.  The list is put
+the table's ``rows``, or several tables by name, and the list of ``snapshots`` merged so far.  The list is put
 in place last, by a rename, so a run that stops half-way leaves the version before
 it in force.  Earlier versions stay for the store's retention policy.
 """
@@ -40,13 +40,20 @@ class MergeStore:
         rows = self.spark.read.schema(SNAPSHOTS).parquet(f"{current}/snapshots")
         return {r[0]: utc_datetime(r[1]) for r in rows.select("source_file", F.unix_micros("snapshot_at")).collect()}
 
-    def table(self) -> DataFrame:
+    def table(self, name: str = "rows") -> DataFrame:
         """The rows of the version in force; there must be one."""
-        return self.spark.read.parquet(f"{self._current()}/rows")
+        return self.spark.read.parquet(f"{self._current()}/{name}")
 
     def commit(self, rows: DataFrame, merged: dict[str, datetime]) -> None:
-        last = max((int(n[2:]) for n in self._versions()), default=0)
-        version = f"{self.folder}/v-{last + 1:09d}"
+        version = self.new_version()
         rows.write.parquet(f"{version}/rows")
+        self.put_in_force(version, merged)
+
+    def new_version(self) -> str:
+        """The folder for a next version, to write its tables into."""
+        last = max((int(n[2:]) for n in self._versions()), default=0)
+        return f"{self.folder}/v-{last + 1:09d}"
+
+    def put_in_force(self, version: str, merged: dict[str, datetime]) -> None:
         self.spark.createDataFrame(list(merged.items()), SNAPSHOTS).coalesce(1).write.parquet(f"{version}/_snapshots")
         files.rename(self.spark, f"{version}/_snapshots", f"{version}/snapshots")

@@ -65,3 +65,22 @@ def test_times_do_not_follow_the_machine_clock(spark, sf001, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_snapshots_in_any_order_give_one_history(spark, two_folders):
+    _, full = two_folders
+    records = jobs.FeedTables(spark, full).records
+    found = [r["source_file"] for r in history.snapshot_index(records).orderBy("snap_idx").collect()]
+    store, seen = run_folder(spark, "late-snapshots"), []
+    for k in (0, 3, 1, 2):  # the second and third arrive late
+        seen.append(found[k])
+        folder = run_folder(spark, "feed-so-far")
+        records.where(F.col("source_file").isin(seen)).write.parquet(f"{folder}/poi_records.parquet")
+        kept = _rows(jobs.location_history_scd2(spark, folder, store))
+    assert kept == _rows(jobs.location_history_scd2(spark, folder))
+    lost = run_folder(spark, "feed-without-history")
+    records.where(F.col("source_file") == found[0]).withColumn("source_file", F.regexp_replace("source_file", "-01-05", "-01-02")) \
+        .write.parquet(f"{lost}/poi_records.parquet")
+    with pytest.raises(ValueError, match="no longer there"):
+        jobs.location_history_scd2(spark, lost, store)
+    assert _rows(jobs.location_history_scd2(spark, folder, store)) == kept

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from chargeflow import jobs
+from chargeflow.plans import reports
 from chargeflow.plans import reports_sql as R
 from tests.conftest import assert_matches
 
@@ -28,9 +30,28 @@ CASES = [
     ("power_class_by_snapshot", R.POWER_CLASS_BY_SNAPSHOT_SQL),
     ("invalid_coordinates", R.INVALID_COORDINATES_SQL),
     ("connector_units", R.CONNECTOR_UNITS_SQL),
+    ("charging_price_by_operator", R.CHARGING_PRICE_BY_OPERATOR_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, name, sql):
     assert_matches(getattr(jobs, name)(spark, sf001), sql, sf001)
+
+
+def test_prices_in_free_text(spark):
+    # Invented cost texts.
+    said = ["Free", " FREE\t", "$ 0.35 /kwh", "first hour free, then $0.4/kWh or $0.9/kWh", "$2/hour", None, "$.5/kWh", "$3 / KWH"]
+    rows = [(7 if i % 2 else None, i, t) for i, t in enumerate(said)] + [(7, i, f"${i % 9 + 1}.25/kWh") for i in range(100, 3100)]
+    found = {r.OperatorID: tuple(r)[1:] for r in reports.charging_price_by_operator(
+        spark.createDataFrame(rows * 2, "OperatorID long, ID long, UsageCost string")).collect()}
+    assert found[None] == (4, 2, 1, 0.35, 0.35, 0.35)
+    assert found[7] == (3004, 3003, 1, 0.4, 5.25, 9.25)
+
+
+def test_operators_without_connections_are_ranked(spark, sf001):
+    newest = jobs.FeedTables(spark, sf001).newest_records.where("OperatorID IS NOT NULL").limit(400).checkpoint()
+    kept = newest.select("OperatorID").distinct().orderBy("OperatorID").limit(6)
+    few = newest.join(kept, "OperatorID", "left_semi").select(*newest.columns)
+    bare = few.withColumn("Connections", F.lit(None).cast(dict(few.dtypes)["Connections"]))
+    assert reports.top_operators_by_units(bare).count() == 6

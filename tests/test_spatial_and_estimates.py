@@ -133,3 +133,25 @@ def test_top_towns_within_bounds(spark, sf001):
     for t, c in counts.items():
         if c >= c20 + 0.002 * total:
             assert t in got
+
+
+def test_coverage_gaps_and_states(spark, sf001):
+    assert_matches(jobs.coverage_gaps_by_cell(spark, sf001), S.COVERAGE_GAPS_BY_CELL_SQL, sf001)
+    assert_matches(jobs.resolve_site_state(spark, sf001), S.RESOLVE_SITE_STATE_SQL, sf001)
+
+
+def test_reach_over_long_chains_and_several_points(spark):
+    # Invented sites: a chain along the equator, one far off, one with points near both ends.
+    rows = [(10 + i, 0.0, i * 0.9) for i in range(12)] + [(5, 60.0, 100.0), (40, 0.0, 9.9 + 0.8), (40, 0.5, 0.0), (10, 0.0, 0.0)]
+    points = spark.createDataFrame(rows, "ID long, latitude double, longitude double")
+    found = dict(map(tuple, spatial.stops_from(points, 101.0, 10).collect()))
+    hops, frontier = {10: 0}, [10]
+    while frontier:
+        a = frontier.pop(0)
+        for b in {r[0] for r in rows} - hops.keys():
+            if any(math.hypot(x[1] - y[1], x[2] - y[2]) * 111.195 <= 101 for x in rows if x[0] == a for y in rows if y[0] == b):
+                hops[b] = hops[a] + 1
+                frontier.append(b)
+    assert found == {i: hops.get(i) for i in {r[0] for r in rows}} and max(hops.values()) > 5
+    assert dict(map(tuple, spatial.stops_from(points, 101.0).collect()))[5] == 0
+    assert spatial.stops_from(points.where("false")).count() == 0

@@ -171,7 +171,7 @@ def pack_documents(docs: DataFrame, size: int = 4096, end_id: int = 2, tokenizer
     are longer than a sequence or whole ones would leave over 1 % padding and more
     sequences than their tokens need.  An empty table gives an empty result; other
     columns are ignored."""
-    return _packed(token_table(docs, end_id, tokenizer), size, tokenizer)
+    return _packed(token_table(docs, end_id, tokenizer), size, tokenizer)[0]
 
 
 def training_sequences(docs: DataFrame, size: int = 4096, end_id: int = 2, pad_id: int = 0,
@@ -184,11 +184,20 @@ def training_sequences(docs: DataFrame, size: int = 4096, end_id: int = 2, pad_i
     kept within a document and loss to real tokens."""
     tokens = token_table(docs, end_id, tokenizer)
     content = send(docs.sparkSession, model_file("word_bpe_49k.json", tokenizer))
-    bytes_each = id_type(content.value).itemsize
-    piece = F.substring("ids", (F.col("start") * bytes_each + 1).cast("int"), (F.col("length") * bytes_each).cast("int"))
-    pieces = _packed(tokens, size, tokenizer).select("doc_id", "start", "length", "sequence_id", "offset") \
-        .join(tokens.select("doc_id", "ids"), "doc_id")
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", piece.alias("ids"))))
+    placed, longest = _packed(tokens, size, tokenizer)
+
+    def cut(batches):
+        kind = id_type(content.value)
+        for batch in batches:
+            rows = []
+            for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = np.frombuffer(ids.as_buffer(), kind)
+                starts = np.cumsum([0, *cuts(len(ids), size, longest)]).tolist()
+                rows += [(doc_id, a, ids[a:b].tobytes()) for a, b in zip(starts, starts[1:])]
+            yield pa.record_batch([pa.array(c) for c in zip(*rows)], names=["doc_id", "start", "ids"])
+
+    parts = tokens.select("doc_id", "ids").mapInArrow(cut, "doc_id bigint, start bigint, ids binary")
+    pieces = placed.select("doc_id", "start", "sequence_id", "offset").join(parts, ["doc_id", "start"])
 
     def fill(batches):
         kind = id_type(content.value)
@@ -205,12 +214,14 @@ def training_sequences(docs: DataFrame, size: int = 4096, end_id: int = 2, pad_i
                 lists = [pa.ListArray.from_arrays(bounds, x.ravel()) for x in (ids, segments)]
                 yield pa.record_batch([*rows.columns[:2], *lists], names=["sequence_id", "doc_ids", "ids", "segments"])
 
-    return pieces.groupBy("sequence_id").agg(parts.alias("parts")) \
+    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))  # at most ``size`` tokens
+    return pieces.groupBy("sequence_id").agg(in_order.alias("parts")) \
         .select("sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.ids").alias("ids")) \
         .mapInArrow(fill, "sequence_id bigint, doc_ids array<bigint>, ids array<int>, segments array<int>")
 
 
-def _packed(tokens: DataFrame, size: int, tokenizer: str | None) -> DataFrame:
+def _packed(tokens: DataFrame, size: int, tokenizer: str | None) -> tuple[DataFrame, int]:
+    """The placed pieces, and above which length the rest of a document is cut."""
     content = send(tokens.sparkSession, model_file("word_bpe_49k.json", tokenizer))
     lengths = tokens.groupBy(F.expr(f"n div {size}").alias("full"), (F.col("n") % size).alias("rest")).count()
     lengths = lengths.groupBy("rest").agg(F.sum("count").alias("docs"), F.sum(F.expr("full * count")).alias("full"))
@@ -226,7 +237,7 @@ def _packed(tokens: DataFrame, size: int, tokenizer: str | None) -> DataFrame:
             break
         longest //= 2
     pieces = _pieces(tokens, content, size, longest)
-    return _placed(pieces, plan)
+    return _placed(pieces, plan), longest
 
 
 def _pieces(tokens: DataFrame, content, size: int, longest: int) -> DataFrame:

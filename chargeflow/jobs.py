@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.functions.columns import utc_datetime
+from chargeflow.functions.columns import snapshot_time, utc_datetime
 from chargeflow.plans import (
     approx,
     gold,
@@ -459,6 +459,11 @@ def _last_response_at(responses: DataFrame) -> datetime:
     return utc_datetime(last)
 
 
+def next_fetch_requests(spark: SparkSession, folder: str, cap: int | None = None) -> DataFrame:
+    """Requests for the next fetch: failed ones again, and quarters of areas with too many sites."""
+    return api.next_requests(FeedTables(spark, folder).responses, cap)
+
+
 def write_landing_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Land the usable feed responses as one snapshot, stamped with the time the
     last usable response arrived, in a fresh landing folder.  Elements that are no site
@@ -502,23 +507,45 @@ def feed_to_gold(spark: SparkSession, folder: str, run_at: datetime | None = Non
                                         f"{store}/tables", run_at)
 
 
+def _previous_snapshot(t: FeedTables) -> tuple[str, datetime] | None:
+    """The snapshot whose name has the greatest time before the newest one's."""
+    name = snapshot_time(F.lit(t.latest.path))
+    newest = utc_datetime(t.spark.range(1).select(F.unix_micros(name)).first()[0])
+    earlier = [found for found in _snapshot_files(t.records).items() if found[1] < newest]
+    return earlier[-1] if earlier else None
+
+
 def incremental_silver_refresh(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """What the newest snapshot changes in the location, EVSE and connector tables in ``store``.
 
     A new store (the default) first gets the tables of the snapshot before."""
     t = FeedTables(spark, folder)
     kept = MergeStore(spark, store or run_folder(spark, "silver"))
-    times = _snapshot_files(t.records)
-    newest = t.latest.path
-    if not kept.merged():
-        earlier = [path for path, at in times.items() if newest in times and at < times[newest]]
-        if earlier:
-            records = landing.snapshot_records(t.records, earlier[-1])
-            before = layers.silver_tables(layers.bronze(records, times[earlier[-1]]), t.zones)
-            incremental.refresh_tables(spark, kept, before, {earlier[-1]: times[earlier[-1]]})
+    newest, previous = t.latest.path, _previous_snapshot(t)
+    if previous and not kept.merged():
+        path, at = previous
+        before = layers.silver_tables(layers.bronze(landing.snapshot_records(t.records, path), at), t.zones)
+        incremental.refresh_tables(spark, kept, before, {path: at})
     return incremental.refresh_tables(spark, kept, layers.silver_tables(t.bronze, t.zones), {newest: t.run_at})
 
 
+def guarded_refresh(spark: SparkSession, folder: str, location: str | None = None, min_share: float = 0.9) -> DataFrame:
+    """Replace the stored tables by those of the newest snapshot only if it is sound.
+
+    Without a ``location`` the tables are new and first get the snapshot before."""
+    t = FeedTables(spark, folder)
+    newest, previous = t.latest, _previous_snapshot(t)
+    found = refresh.soundness(t.records, previous[0] if previous else None, newest.path, min_share).collect()  # four rows
+    if location is None:
+        location = run_folder(spark, "guarded")
+        path, at = previous or (None, newest.modification_time)
+        records = t.records.where(F.col("source_file") == F.lit(path))
+        refresh.rebuild_tables(spark, records, t.zones, location, at)
+    if found[0]["published"]:
+        refresh.rebuild_tables(spark, t.newest_records, t.zones, location, newest.modification_time)
+    return spark.createDataFrame(found, "measure string, previous_value bigint, newest_value bigint, passed boolean, published boolean")
+
+
 def publish_gold_views(spark: SparkSession, folder: str) -> DataFrame:
     full_refresh(spark, folder)
     counts = refresh.publish_gold_views(spark)

@@ -197,3 +197,38 @@ def capped_responses(responses: DataFrame) -> DataFrame:
     n = F.json_array_length("body")
     return c.where(F.col("max_results").isNotNull() & (n >= F.col("max_results"))).select(
         "response_id", "request_id", "bounding_box", n.alias("record_count"), "max_results")
+
+
+SMALLEST_AREA = 0.001  # degrees below which, in height and width, an area is not split further
+
+
+def next_requests(responses: DataFrame, cap: int | None = None) -> DataFrame:
+    """What to fetch next so that no site is missed: ``request_id``, ``reason``, ``part`` and the area.
+
+    Requests without a usable response are to be made again (``retry``, part 0).  A usable one
+    of ``cap`` elements or more, by default the request's own ``max_results``, may lack
+    sites: its area comes back as four quarters (``split``, parts 1 to 4: south-west,
+    south-east, north-west, north-east), or whole (``full``, part 0) where it is too small to split or
+    cannot be read.  All others are done.  Areas are NULL where ``bounding_box`` is not
+    ``(lat,lon),(lat,lon)``."""
+    classified = classify_responses(responses)
+    last = F.max(F.struct("attempt", "response_id", "bounding_box", "max_results")).alias("last")
+    n = F.when(F.col("usable"), F.json_array_length("body"))
+    asked = classified.groupBy("request_id").agg(
+        last, F.max(F.coalesce("usable", F.lit(False))).alias("answered"),
+        F.max_by(n, F.when(F.col("usable"), F.struct("attempt", "response_id"))).alias("n"))
+    number = r"\s*([+-]?[0-9]+(?:\.[0-9]*)?|[+-]?\.[0-9]+)\s*"
+    form = rf"^\s*\({number},{number}\)\s*,\s*\({number},{number}\)\s*$"
+    lat1, lon1, lat2, lon2 = (F.regexp_extract("last.bounding_box", form, k).try_cast("double") for k in range(1, 5))
+    full = F.col("n") >= (F.col("last.max_results") if cap is None else F.lit(cap))
+    boxes = asked.withColumns({"south": F.least(lat1, lat2), "north": F.greatest(lat1, lat2),
+                               "west": F.least(lon1, lon2), "east": F.greatest(lon1, lon2)})
+    large = (F.col("north") - F.col("south") >= SMALLEST_AREA) | (F.col("east") - F.col("west") >= SMALLEST_AREA)
+    reason = F.when(~F.col("answered"), "retry").when(full & F.coalesce(large, F.lit(False)), "split").when(full, "full")
+    sides = ["south", "west", "north", "east"]
+    parts = F.when(F.col("reason") == "split", F.sequence(F.lit(1), F.lit(4))).otherwise(F.array(F.lit(0)))
+    rows = boxes.withColumn("reason", reason).where("reason IS NOT NULL").withColumn("part", F.explode(parts)) \
+        .withColumns({"lat": F.expr("(south + north) / 2"), "lon": F.expr("(west + east) / 2")})
+    cut = {"south": ("lat", (3, 4)), "north": ("lat", (1, 2)), "west": ("lon", (2, 4)), "east": ("lon", (1, 3))}
+    return rows.select("request_id", "reason", "part", *(
+        F.when(F.col("part").isin(*cut[side][1]), F.col(cut[side][0])).otherwise(F.col(side)).alias(side) for side in sides))

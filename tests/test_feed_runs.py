@@ -1,6 +1,7 @@
 """Whole runs over the feed: responses to gold, stored tables brought up to date, fields profiled."""
 
 import json
+import random
 from collections import Counter
 from datetime import datetime, timezone
 
@@ -123,3 +124,53 @@ def test_fields_are_profiled_at_any_depth(spark, sf001):
         ("a[][]", "integer"): (2, 2, False), ("a[][]", "decimal"): (2, 2, False), ("a", "decimal"): (1, 1, False),
         ("é", "object"): (2, 2, False), ("é.b.c", "boolean"): (2, 2, False), ("Connections", "array"): (1, 1, True),
         ("Connections[]", "object"): (1, 1, True), ("Connections[].ID", "null"): (1, 1, True)}
+
+
+def test_requests_are_refined_until_no_answer_is_capped(spark):
+    # An invented feed of 60 sites that answers with at most 5.
+    draw = random.Random(3)
+    sites = [(i, draw.uniform(10, 20), draw.uniform(-90, -80)) for i in range(60)]
+    asked, found, rounds = [(20.0, -80.0, 10.0, -90.0)], set(), 0
+    while asked:
+        answers = []
+        for i, (a, b, c, d) in enumerate(asked):
+            inside = [s[0] for s in sites if min(a, c) <= s[1] <= max(a, c) and min(b, d) <= s[2] <= max(b, d)][:5]
+            found |= set(inside)
+            answers.append((i, i, 1, "u", 5, f"({a},{b}),({c}, {d})", 200, AT, json.dumps([{"ID": s} for s in inside])))
+        new = api.next_requests(spark.createDataFrame(answers, api.RESPONSE_SCHEMA)).collect()
+        assert {r.reason for r in new} <= {"split"} and len(new) % 4 == 0
+        asked, rounds = [(r.south, r.west, r.north, r.east) for r in new], rounds + 1
+    assert found == set(range(60)) and rounds > 2
+
+
+def test_failed_small_and_unreadable_areas(spark):
+    def row(i, attempt, status, box, body, most=1):
+        return i * 10 + attempt, i, attempt, "u", most, box, status, AT, body
+
+    got = api.next_requests(spark.createDataFrame([
+        row(1, 1, 500, "(1,2),(3,4)", None), row(1, 2, 200, "(3,4),(1,2)", "[{"), row(2, 1, 200, "(1,2),(1.0004,2.0004)", "[{}]"),
+        row(3, 1, 200, "here", "[{}]"), row(4, 1, 200, "(1,2),(3,4)", "[]"), row(5, 1, 200, "(0,0),(2,4)", "[{},{}]"),
+        row(6, 1, 200, "(0,0),(2,4)", "[{}]", None)], api.RESPONSE_SCHEMA))
+    assert {tuple(r) for r in got.collect()} == {
+        (1, "retry", 0, 1.0, 2.0, 3.0, 4.0), (2, "full", 0, 1.0, 2.0, 1.0004, 2.0004), (3, "full", 0, None, None, None, None),
+        (5, "split", 1, 0.0, 0.0, 1.0, 2.0), (5, "split", 2, 0.0, 2.0, 1.0, 4.0),
+        (5, "split", 3, 1.0, 0.0, 2.0, 2.0), (5, "split", 4, 1.0, 2.0, 2.0, 4.0)}
+
+
+def test_broken_snapshots_replace_nothing(spark, sf001):
+    t = jobs.FeedTables(spark, sf001)
+    good = jobs.guarded_refresh(spark, sf001).collect()
+    assert len(good) == 4 and all(r.published == all(x.passed for x in good) for r in good)
+    expected = rows(layers.silver_location(layers.bronze(t.newest_records, t.run_at), t.zones))
+    if good[0].published:
+        assert rows(spark.table(layers.LOCATION_TABLE)) == expected
+    folder = run_folder(spark, "truncated")
+    half = (F.col("source_file") != t.latest.path) | (F.col("ID") % 2 == 0)
+    t.records.where(half).write.parquet(f"{folder}/poi_records.parquet")
+    for name, table in (("landing_files", t.listing), ("time_zones", t.zones)):
+        table.write.parquet(f"{folder}/{name}.parquet")
+    bad = jobs.guarded_refresh(spark, folder).collect()
+    assert not any(r.published or r.passed for r in bad)
+    path, at = jobs._previous_snapshot(t)
+    before = layers.silver_location(layers.bronze(landing.snapshot_records(t.records, path), at), t.zones)
+    assert rows(spark.table(layers.LOCATION_TABLE)) == rows(before)

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from chargeflow.functions.columns import snapshot_time, utc_datetime
 from chargeflow.plans import (
     approx,
+    archive,
+    documents,
     gold,
     history,
     incremental,
@@ -34,6 +36,7 @@ from chargeflow.plans import (
 from chargeflow.session import run_folder, work_dir
 from chargeflow.sources import api, field_profile, landing, snapshots
 from chargeflow.sources.merge_store import MergeStore
+from chargeflow.sources.tables import replace_table
 
 # The landing folder the feed's snapshots are written to.
 LANDING_FOLDER = "/data/landing/charge_sites/"
@@ -120,16 +123,25 @@ def bronze_sorted_by_id(spark: SparkSession, folder: str) -> DataFrame:
         b["ID"].asc_nulls_first())
 
 
-def silver_location(spark: SparkSession, folder: str) -> DataFrame:
-    return FeedTables(spark, folder).location
+def _stored(df: DataFrame, name: str, location: str | None) -> DataFrame:
+    """Replace table ``name`` by ``df`` under ``location`` (by default a new folder); its rows."""
+    spark = df.sparkSession
+    return spark.read.parquet(replace_table(df, name, location or run_folder(spark, "silver-tables")))
 
 
-def silver_evse(spark: SparkSession, folder: str) -> DataFrame:
-    return FeedTables(spark, folder).evse
+def silver_location(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Replace the stored location table by that of the newest snapshot."""
+    return _stored(FeedTables(spark, folder).location, layers.LOCATION_TABLE, location)
 
 
-def silver_connector(spark: SparkSession, folder: str) -> DataFrame:
-    return FeedTables(spark, folder).connector
+def silver_evse(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Replace the stored EVSE table by that of the newest snapshot."""
+    return _stored(FeedTables(spark, folder).evse, layers.EVSE_TABLE, location)
+
+
+def silver_connector(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Replace the stored connector table by that of the newest snapshot."""
+    return _stored(FeedTables(spark, folder).connector, layers.CONNECTOR_TABLE, location)
 
 
 def charger_master_info(spark: SparkSession, folder: str) -> DataFrame:
@@ -546,6 +558,22 @@ def guarded_refresh(spark: SparkSession, folder: str, location: str | None = Non
     return spark.createDataFrame(found, "measure string, previous_value bigint, newest_value bigint, passed boolean, published boolean")
 
 
+def location_documents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The newest snapshot's sites as JSON documents, one per line under ``output`` (by default a new folder)."""
+    t, output = FeedTables(spark, folder), output or run_folder(spark, "location-documents")
+    made = documents.location_documents(t.newest_records, t.zones)
+    made.write.json(output, ignoreNullFields=False)
+    return spark.read.schema(made.schema).json(output)
+
+
+def snapshot_change_archive(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Take all snapshots into the archive in ``store`` (by default a new one), restore and compare them."""
+    records = FeedTables(spark, folder).records
+    kept = MergeStore(spark, store or run_folder(spark, "snapshot-archive"))
+    archive.archive_snapshots(kept, records, _snapshot_files(records))
+    return archive.archive_report(kept, records)
+
+
 def publish_gold_views(spark: SparkSession, folder: str) -> DataFrame:
     full_refresh(spark, folder)
     counts = refresh.publish_gold_views(spark)
@@ -623,6 +651,11 @@ def resolve_site_state(spark: SparkSession, folder: str) -> DataFrame:
     return states.resolve_states(FeedTables(spark, folder).newest_records)
 
 
+def repair_site_coordinates(spark: SparkSession, folder: str, max_km: float = 1000.0) -> DataFrame:
+    """Sites of the newest snapshot far from the state they name, with corrected coordinates."""
+    return states.repair_coordinates(FeedTables(spark, folder).newest_records, max_km)
+
+
 def charging_price_by_operator(spark: SparkSession, folder: str) -> DataFrame:
     return reports.charging_price_by_operator(FeedTables(spark, folder).newest_records)
 

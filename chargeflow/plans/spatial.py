@@ -3,7 +3,7 @@ duplicate clusters, all as grid-bucketed equi-joins.
 
 Coordinates become points of the unit sphere, bucketed into cubes.  Cubes have the
 same size everywhere, so neither the poles nor the antimeridian need care, and all
-points within one edge length of a point lie in its own cube or the 26 around it.
+points within half an edge length of a point lie in its own cube or the 7 on its nearer sides.
 Sites that share a coordinate are searched for as one.
 
 Nearest-neighbour search looks around each point first, in two cube sizes.  The few
@@ -52,10 +52,12 @@ def _offsets(reach: int = 1) -> Column:
     return F.array(*[F.struct(*[F.lit(d).alias(n) for d, n in zip(step, CELL)]) for step in steps])
 
 
-def _around(df: DataFrame, edge: float) -> DataFrame:
-    """A copy of each row for its own cube and every neighbouring one."""
-    return df.select("*", *[c.alias(f"own_{n}") for c, n in zip(_cell(edge), CELL)], F.explode(_offsets()).alias("o")) \
-        .select(*df.columns, *[(F.col(f"own_{n}") + F.col(f"o.{n}")).alias(n) for n in CELL])
+def _around(df: DataFrame, reach: float) -> DataFrame:
+    """A copy of each row for every cube of edge ``2 * reach`` with points at most ``reach`` away."""
+    # Rounding finds the border on the nearer side of each axis; the cubes on both sides of it are enough.
+    border = [F.floor(F.col(axis) / F.lit(2 * reach) + 0.5) for axis in "xyz"]
+    near = [F.struct(*[(b - d).alias(n) for b, d, n in zip(border, step, CELL)]) for step in itertools.product((0, 1), repeat=3)]
+    return df.select("*", F.explode(F.array(*near)).alias("o")).select(*df.columns, "o.*")
 
 
 def _chord(km: float) -> float:
@@ -72,7 +74,7 @@ def near_places(places: DataFrame, radius_km: float, keys: list[str] = ()) -> Da
     the other one as struct ``t``, and ``distance_km``."""
     edge = _chord(radius_km) * (1 + 1e-6) + 1e-12
     p = _on_sphere(places.select(*keys, *PLACE))
-    others = p.select(*keys, F.struct(*PLACE).alias("t"), *_cell(edge))
+    others = p.select(*keys, F.struct(*PLACE).alias("t"), *_cell(2 * edge))
     return _around(p, edge).join(others, [*keys, *CELL]).select(
         *keys, *PLACE, "t", _km_apart().alias("distance_km")).where(F.col("distance_km") <= radius_km)
 
@@ -100,7 +102,7 @@ def nearest(points: DataFrame, targets: DataFrame, exclude_same_id: bool) -> Dat
     remaining = _on_sphere(points.select(*keys))
     settled = []
     for edge in NEAR_EDGES:
-        pairs = _around(remaining, edge).join(places.select(F.struct(*places.columns).alias("t"), *_cell(edge)), CELL)
+        pairs = _around(remaining, edge).join(places.select(F.struct(*places.columns).alias("t"), *_cell(2 * edge)), CELL)
         best = remaining.select(*keys).join(_closest(pairs, exclude_same_id), keys, "left").checkpoint()
         sure = F.coalesce(F.col("distance_km") <= 2 * math.asin(edge / 2) * EARTH_RADIUS_KM * (1 - 1e-9), F.lit(False))
         settled.append(best.where(sure))
@@ -186,7 +188,7 @@ def stops_from(points: DataFrame, range_km: float = 250.0, start_id: int | None
         hops += 1
         frontier = points.join(new, "ID", "left_semi").select(*PLACE).distinct()
         around = _around(_on_sphere(left), edge).select("ID", *PLACE, *CELL)
-        near = around.join(_on_sphere(frontier).select(F.struct(*PLACE).alias("t"), *_cell(edge)), CELL)
+        near = around.join(_on_sphere(frontier).select(F.struct(*PLACE).alias("t"), *_cell(2 * edge)), CELL)
         new = near.where(_km_apart() <= range_km).select("ID").distinct().withColumn("hops", F.lit(hops)).checkpoint()
         left = left.join(new, "ID", "left_anti").checkpoint()
         parts.append(new)

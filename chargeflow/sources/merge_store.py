@@ -44,6 +44,11 @@ class MergeStore:
         """The rows of the version in force; there must be one."""
         return self.spark.read.parquet(f"{self._current()}/{name}")
 
+    def parts(self, name: str) -> DataFrame:
+        """The rows that all versions put in force so far added to table ``name``, for tables that only grow."""
+        versions = [f"{self.folder}/{v}" for v in self._versions() if files.exists(self.spark, f"{self.folder}/{v}/snapshots")]
+        return self.spark.read.option("mergeSchema", "true").parquet(*(f"{v}/{name}" for v in versions))
+
     def commit(self, rows: DataFrame, merged: dict[str, datetime]) -> None:
         version = self.new_version()
         rows.write.parquet(f"{version}/rows")

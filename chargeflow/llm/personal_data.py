@@ -2,7 +2,7 @@
 
 Four strict formats are always found.  High-recall generators also propose spans that
 only may be personal data (numbers written like local phone or card numbers, spelled
-out mail addresses), which can overlap.  Gradient-boosted trees judge each from its
+out mail addresses, long keys such as access tokens), which can overlap.  Gradient-boosted trees judge each from its
 form and the words before it; a threshold calibrated on held-out examples decides.
 The trees are applied as a SQL expression inside the row, so nothing is shuffled.
 Positions count characters (code points); ends are exclusive.
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from chargeflow.llm.columns import unused
 
-KINDS = ("email", "ip", "card", "phone")
+STRICT_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*STRICT_KINDS, "secret")
 # Matches start where a run of their characters does, or where the last match ended, and
 # never give back what they took: time stays linear in the text.
 _LOCAL, _HOST = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
@@ -30,18 +31,22 @@ FORMATS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 _DOT = r"(?: ?(?:\(dot\)|\[dot\]| dot ) ?|\.)"
-# Looser forms: addresses with a spelled-out at sign, numbers without a country code, long numbers.
+# Looser forms: addresses with a spelled-out at sign, numbers without a country code, long
+# numbers, and long runs of letters and digits that may be keys.
 CANDIDATES = {
     "email": r"(?i)[a-z0-9._%+-]{2,40} ?(?:\(at\)|\[at\]| at ) ?[a-z0-9-]{2,40}"
              rf"(?:{_DOT}[a-z0-9-]{{2,40}}){{0,3}}{_DOT}[a-z]{{2,10}}(?![a-z0-9])",
     "phone": r"(?<![0-9+.-])(?:\(?[0-9]{2,5}\)?(?:[ .-][0-9]{2,5}){2,4}|(?=(?:[() .-]{0,2}[0-9]){7})"
              r"\(?[0-9]{2,5}\)?[ .-]?[0-9]{3,9}(?:[ .-][0-9]{2,8}){0,3})(?![0-9])",
     "card": r"(?<![0-9-])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9-])",
+    "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}+",
 }
 CONTEXTS = {
     "reach": "phone|call|tel|mobile|fax|whatsapp|contact",
     "pay": "card|visa|credit|debit|account|payment",
     "write": "mail|write|reach|contact",
+    "keep": "token|secret|password|passwd|api.?key|access.?key|bearer",
+    "digest": "commit|sha|md5|checksum|digest|revision|hash|build|file",
     "count": "order|invoice|version|total|page|date|item|serial|ref|no\\.",
 }
 CONTEXT_CHARS = 24
@@ -86,19 +91,20 @@ def strict_spans(text: Column) -> Column:
         held = F.filter(matches(text, FORMATS[kind]), lambda s: holds[kind](s["said"]))
         return F.transform(held, lambda s: F.struct(s["start"].alias("start"), F.lit(k).alias("kind"), s["end"].alias("end")))
 
-    return F.array_sort(F.concat(*(spans(k, kind) for k, kind in enumerate(KINDS))))
+    return F.array_sort(F.concat(*(spans(k, kind) for k, kind in enumerate(STRICT_KINDS))))
 
 
 def candidates(text: Column) -> Column:
     """Proposed spans with their features, an array of doubles."""
 
     def features(kind: int, s: Column) -> Column:
-        before = F.lower(F.substring(text, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                                     F.least(s["start"], F.lit(CONTEXT_CHARS))))
-        said, digits = s["said"], _digits(s["said"])
+        lead, said, digits = F.least(s["start"], F.lit(CONTEXT_CHARS)), s["said"], _digits(s["said"])
+        near = F.lower(F.substring(text, s["start"] - lead + 1, lead + F.length(said) + 1))
+        before = F.substring(near, F.lit(1), lead)
         form = [F.lit(kind), F.length(said), F.length(digits), F.length(F.regexp_replace(said, "[^ .-]", "")),
                 said.contains("("), F.coalesce(_luhn(digits), F.lit(False)), said.rlike("[(\\[]"),
-                said.rlike(r"(?i)^[a-z]+ at [a-z0-9.-]+$"), said.rlike("^(?:1[89]|20)[0-9]{2}[ -](?:1[89]|20)[0-9]{2}$")]
+                said.rlike(r"(?i)^[a-z]+ at [a-z0-9.-]+$"), said.rlike("^(?:1[89]|20)[0-9]{2}[ -](?:1[89]|20)[0-9]{2}$"),
+                before.rlike("[a-z]$") | near.rlike("[a-z]$")]
         context = [before.rlike(rf"\b(?:{words})") for words in CONTEXTS.values()]
         return F.array(*(f.cast("double") for f in (*form, *context)))
 
@@ -136,19 +142,28 @@ def _examples(spark: SparkSession) -> DataFrame:
     told = pick(21, "phone ", "call me on ", "tel. ", "mobile: ", "contact ")
     other = pick(22, "order ", "invoice no. ", "version ", "total ", "serial ", "", "and then ", "the ")
     write, look = pick(24, "mail ", "write to ", "contact "), pick(25, "look ", "the page ", "version ")
-    rows = [(told, phone, 1), (other, phone, 0), (pick(23, "my card is ", "credit card ", "visa "), card, 1), (other, card, 0),
+    drawn = F.sha2(F.concat(F.lit("key"), F.col("id").cast("string")), 256)
+    key = one_of(37, F.substring(drawn, 1, 40), F.substring(drawn, 1, 32), F.upper(F.substring(drawn, 1, 40)), drawn,
+                 F.regexp_replace(F.base64(F.unhex(drawn)), "[+/=]", ""))
+    held = F.concat(pick(38, "token", "secret", "password", "api_key", "access key", "Bearer"), pick(39, " = \"", ": ", "=", " "))
+    named = F.concat(pick(40, "commit", "sha1", "checksum", "file", "build", "md5", "page", "the"), pick(39, " = \"", ": ", "=", " "))
+    rows = [(held, key, 1), (named, key, 0), (other, key, 0), (told, phone, 1), (other, phone, 0), (pick(23, "my card is ", "credit card ", "visa "), card, 1), (other, card, 0),
             (write, mail, 1), (look, mail, 0), (write, half, 1), (look, half, 0), (one_of(36, write, look), site, 0),
             (one_of(36, told, other), years, 0)]
-    made = F.array(*(F.struct(F.concat(F.lit("it says "), a, b, F.lit(" here")).alias("text"), F.lit(y).alias("label"))
+    made = F.array(*(F.struct(F.concat(F.lit("it says "), a, b, F.lit(" here")).alias("text"), F.lit(y).alias("label"),
+                              F.length(b).alias("long"))
                      for a, b, y in rows))
     row = F.element_at(made, (F.expr("id div 5") % len(rows) + 1).cast("int"))  # every fifth id is held out
-    return spark.range(EXAMPLES).select("id", row["text"].alias("text"), row["label"].alias("label"))
+    return spark.range(EXAMPLES).select("id", row["text"].alias("text"), row["label"].alias("label"), row["long"].alias("long"))
 
 
 def train_judge(spark: SparkSession):
     """A function from a features column to whether the span is to be redacted."""
-    found = _examples(spark).select("id", "label", F.explode(candidates(F.col("text"))).alias("c"))
-    size = 9 + len(CONTEXTS)
+    found = _examples(spark).select("id", "label", "long", F.explode(candidates(F.col("text"))).alias("c"))
+    # A number inside a key is no finding of its own.
+    whole = F.col("c.end") - F.col("c.start") >= F.col("long") / 2
+    found = found.withColumn("label", F.when(whole, F.col("label")).otherwise(0))
+    size = 10 + len(CONTEXTS)
     flat = found.select("id", "label", *(F.col("c.features")[k].alias(f"f{k}") for k in range(size))).coalesce(1)
     data = VectorAssembler(inputCols=[f"f{k}" for k in range(size)], outputCol="features").transform(flat)
     fit = F.col("id") % 5 > 0
@@ -205,8 +220,8 @@ def redact(text: Column, spans: Column) -> Column:
 
 
 def span_report(docs: DataFrame) -> DataFrame:
-    """Per document: strict spans by kind, a digest of them, and all spans, as
-    ``kind:start:end`` joined by commas."""
+    """Per document: strict spans by kind, a digest of them, all spans as
+    ``kind:start:end`` joined by commas, and their number."""
     def listed(spans: str) -> Column:
         names = F.array(*map(F.lit, KINDS))
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
@@ -215,4 +230,5 @@ def span_report(docs: DataFrame) -> DataFrame:
     def count(k: int) -> Column:
         return F.size(F.filter("strict", lambda s: s["kind"] == k)).cast("long")
 
-    return found.select("doc_id", *(count(k).alias(f"n_{kind}") for k, kind in enumerate(KINDS)), F.sha2(listed("strict"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    return found.select("doc_id", *(count(k).alias(f"n_{kind}") for k, kind in enumerate(STRICT_KINDS)), F.sha2(listed("strict"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"), F.size("spans").cast("long").alias("n_spans"))

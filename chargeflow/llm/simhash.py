@@ -4,8 +4,8 @@ Two fingerprints that differ in d bits have segment bit counts at Manhattan
 distance d or less.  A fingerprint is therefore mapped to the bit counts of its
 32 two-bit segments, a point on a small grid.  Points within Manhattan distance
 d differ in at most d of a few coordinate groups, so they share a grid cell over
-all the other groups.  Rows meet by cell, and an exact bit comparison settles
-each meeting.
+all the other groups.  Rows meet by cell; the Manhattan distance of their bytes' bit
+counts, a lower bound too, drops most meetings, and an exact bit comparison settles the rest.
 """
 
 from __future__ import annotations
@@ -71,6 +71,11 @@ def grid_cells(fingerprint: Column, max_bits: int) -> Column:
     return F.array(*cells)
 
 
+def byte_counts(prints: np.ndarray) -> np.ndarray:
+    """The number of set bits in each of the eight bytes of every fingerprint."""
+    return np.bitwise_count(np.ascontiguousarray(prints).view(np.uint8)).reshape(-1, 8).astype(np.int8)
+
+
 def simhash_components(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_col: str = "doc_id",
                        text_col: str = "text", block_rows: int = 20_000) -> DataFrame:
     """``(id, fingerprint, component_id)`` per row of ``docs``.
@@ -86,7 +91,10 @@ def simhash_components(docs: DataFrame, shingle_words: int = 3, max_bits: int =
 
     def visit(rows, pairs):
         prints, forest = rows["fingerprint"].view(np.uint64), Forest(len(rows["first"]))
+        counts = byte_counts(prints)
         for i, j in pairs():
+            close = np.abs(counts[i] - counts[j]).sum(axis=1) <= max_bits
+            i, j = i[close], j[close]
             near = np.bitwise_count(prints[i] ^ prints[j]) <= max_bits
             forest.join(i[near], j[near])
         i, j = forest.ends()

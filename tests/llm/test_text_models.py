@@ -83,6 +83,17 @@ def test_common_loose_forms_are_found_where_the_words_before_tell(spark):
     assert all(found[i].endswith(f":{len(t)}") for i, t in enumerate(personal))
 
 
+def test_keys_are_secret_where_the_words_before_tell(spark):
+    # Invented keys.
+    key = "9c1185a5c5e9fc54612808977ee8f548b2258d31"
+    secret = [f'then token = "{key}', f'TOKEN = "{key.upper()}', f"the password: {key[:32]}", f"api_key={key}"]
+    other = [f"see commit {key}", f"checksum: {key[:32]}", "internationalisation_of_words", "token 12345678901234567890123", "the token is short1"]
+    docs = spark.createDataFrame([(i, f'{t}" so') for i, t in enumerate(secret + other)], "doc_id long, text string")
+    found = {r.doc_id: r for r in personal_data.span_report(docs).collect()}
+    assert [found[i].n_spans for i in range(len(found))] == [1] * len(secret) + [0] * len(other)
+    assert all(found[i].spans.startswith("secret:") and found[i].spans.endswith(f":{len(t)}") for i, t in enumerate(secret))
+
+
 def test_redaction_replaces_only_spans(spark):
     docs = spark.createDataFrame([("é a@b.co, 10.0.0.1.",), ("order 555 123-4567",), (None,)], "text string")
     found = personal_data.personal_spans(docs).select(personal_data.redact(docs.text, "spans").alias("t"))

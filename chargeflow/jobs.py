@@ -32,6 +32,7 @@ from chargeflow.plans import (
     reports,
     spatial,
     states,
+    upgrades,
 )
 from chargeflow.session import run_folder, work_dir
 from chargeflow.sources import api, field_profile, landing, snapshots
@@ -645,6 +646,11 @@ def fast_charging_reach(spark: SparkSession, folder: str, range_km: float = 250.
     return spatial.stops_from(fast.checkpoint(), range_km, start_id)
 
 
+def fast_charger_upgrade_plan(spark: SparkSession, folder: str, max_km: float = 50.0) -> DataFrame:
+    """Sites to upgrade to fast charging, most useful first, until every site has a fast charger near."""
+    return upgrades.upgrade_plan(nearest_fast_charger(spark, folder), max_km)
+
+
 def resolve_site_state(spark: SparkSession, folder: str) -> DataFrame:
     """A state code for every site of the newest snapshot."""
     work_dir(spark)

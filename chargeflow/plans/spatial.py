@@ -68,14 +68,15 @@ def _km_apart() -> Column:
     return haversine_km(F.col("latitude"), F.col("longitude"), F.col("t.latitude"), F.col("t.longitude"))
 
 
-def near_places(places: DataFrame, radius_km: float, keys: list[str] = ()) -> DataFrame:
+def near_places(places: DataFrame, radius_km: float, keys: list[str] = (), others: DataFrame | None = None) -> DataFrame:
     """Pairs of places (distinct ``latitude``, ``longitude`` and ``keys``) with equal keys
     at most ``radius_km`` apart, each place with itself included: the keys, the place,
-    the other one as struct ``t``, and ``distance_km``."""
+    the other one as struct ``t``, and ``distance_km``.  The other one is from ``others``,
+    by default ``places`` too."""
     edge = _chord(radius_km) * (1 + 1e-6) + 1e-12
     p = _on_sphere(places.select(*keys, *PLACE))
-    others = p.select(*keys, F.struct(*PLACE).alias("t"), *_cell(2 * edge))
-    return _around(p, edge).join(others, [*keys, *CELL]).select(
+    q = p if others is None else _on_sphere(others.select(*keys, *PLACE))
+    return _around(p, edge).join(q.select(*keys, F.struct(*PLACE).alias("t"), *_cell(2 * edge)), [*keys, *CELL]).select(
         *keys, *PLACE, "t", _km_apart().alias("distance_km")).where(F.col("distance_km") <= radius_km)
 
 

@@ -6,9 +6,9 @@ same size everywhere, so neither the poles nor the antimeridian need care, and a
 points within half an edge length of a point lie in its own cube or the 7 on its nearer sides.
 Sites that share a coordinate are searched for as one.
 
-Nearest-neighbour search looks around each point first, in two cube sizes.  The few
-points still without a sure answer descend from large cubes to small ones, keeping
-only cubes that can hold something nearer than a target already known.
+Nearest-neighbour search looks around each point first, in cubes small enough to hold few
+targets, then in larger ones.  The few points still without an answer descend from large cubes
+to small ones, keeping only cubes that can hold something nearer than a target already known.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ from chargeflow.operators.components import connected_components
 
 CELL = ["cx", "cy", "cz"]
 PLACE = ["latitude", "longitude"]
-NEAR_EDGES = (4.0 ** -6, 4.0 ** -4)  # about 1.6 and 25 km on the ground
+NEAR = (6, 4)  # first and last search around a point: 4 ** -k is about 1.6 and 25 km on the ground
+CROWD = 4  # targets in a target's cube, on average, above which the first search is a closer one
+CLOSEST = 12  # of about 40 cm; targets that crowd there are not told apart by smaller cubes
 DESCENT = range(1, 7)  # cube edges 4 ** -k
 
 
@@ -100,25 +102,36 @@ def nearest(points: DataFrame, targets: DataFrame, exclude_same_id: bool) -> Dat
     order = F.row_number().over(Window.partitionBy(*PLACE).orderBy("ID"))
     first = targets.select(*keys).distinct().withColumn("n", order).where("n <= 2")
     places = _on_sphere(first.groupBy(*PLACE).agg(F.min("ID").alias("low"), F.max("ID").alias("high"))).checkpoint()
-    remaining = _on_sphere(points.select(*keys))
+    remaining = points.select(*keys)
     settled = []
-    for edge in NEAR_EDGES:
-        pairs = _around(remaining, edge).join(places.select(F.struct(*places.columns).alias("t"), *_cell(2 * edge)), CELL)
-        best = remaining.select(*keys).join(_closest(pairs, exclude_same_id), keys, "left").checkpoint()
-        sure = F.coalesce(F.col("distance_km") <= 2 * math.asin(edge / 2) * EARTH_RADIUS_KM * (1 - 1e-9), F.lit(False))
-        settled.append(best.where(sure))
-        remaining = _on_sphere(best.where(~sure).select(*keys))
+    for k in range(_first_search(places), NEAR[1] - 1, -1):
+        edge = 4.0 ** -k
+        pairs = _around(_on_sphere(remaining), edge).join(places.select(F.struct(*places.columns).alias("t"), *_cell(2 * edge)), CELL)
+        # Anything nearer than this is in these cubes.  Farther pairs are dropped before they are sorted by point.
+        sure_km = 2 * math.asin(edge / 2) * EARTH_RADIUS_KM * (1 - 1e-9)
+        best = remaining.join(_closest(pairs, exclude_same_id, sure_km), keys, "left").checkpoint()
+        settled.append(best.where("distance_km IS NOT NULL"))
+        remaining = best.where("distance_km IS NULL").select(*keys)
         if remaining.isEmpty():
             break
     else:
-        far = _closest(_descend(remaining, places, exclude_same_id), exclude_same_id)
-        settled.append(remaining.select(*keys).join(far, keys, "left").checkpoint())
+        far = _closest(_descend(_on_sphere(remaining), places, exclude_same_id), exclude_same_id)
+        settled.append(remaining.join(far, keys, "left").checkpoint())
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
     return out
 
 
+def _first_search(places: DataFrame) -> int:
+    """The largest cubes to begin with, as an exponent, in which places do not crowd."""
+    for k in range(NEAR[0], CLOSEST):
+        cubes = places.groupBy(*_cell(2 * 4.0 ** -k)).agg(F.count(F.lit(1)).cast("double").alias("n"))
+        if (cubes.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0] or 0) <= CROWD:
+            return k
+    return CLOSEST
+
+
 def _answer(exclude_same_id: bool) -> Column:
     """The smallest eligible ID at the place ``t``, NULL when there is none."""
     if not exclude_same_id:
@@ -126,9 +139,9 @@ def _answer(exclude_same_id: bool) -> Column:
     return F.when(F.col("t.low") != F.col("ID"), F.col("t.low")).when(F.col("t.high") != F.col("ID"), F.col("t.high"))
 
 
-def _closest(pairs: DataFrame, exclude_same_id: bool) -> DataFrame:
+def _closest(pairs: DataFrame, exclude_same_id: bool, within_km: float = math.inf) -> DataFrame:
     found = pairs.select("ID", *PLACE, _km_apart().alias("distance_km"), _answer(exclude_same_id).alias("target_id"))
-    best = found.where("target_id IS NOT NULL").groupBy("ID", *PLACE).agg(
+    best = found.where(F.col("target_id").isNotNull() & (F.col("distance_km") <= within_km)).groupBy("ID", *PLACE).agg(
         F.min(F.struct("distance_km", "target_id")).alias("b"))
     return best.select("ID", *PLACE, "b.target_id", "b.distance_km")
 

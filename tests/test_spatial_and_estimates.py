@@ -155,3 +155,17 @@ def test_reach_over_long_chains_and_several_points(spark):
     assert found == {i: hops.get(i) for i in {r[0] for r in rows}} and max(hops.values()) > 5
     assert dict(map(tuple, spatial.stops_from(points, 101.0).collect()))[5] == 0
     assert spatial.stops_from(points.where("false")).count() == 0
+
+
+def test_crowded_places_are_searched_closely(spark):
+    rng = random.Random(8)
+    rows = [(i, 40 + rng.uniform(0, 0.01), -75 + rng.uniform(0, 0.01)) for i in range(600)] + [(600, 41.0, -75.0), (601, -30.0, 20.0)]
+    points = spark.createDataFrame(rows, "ID long, latitude double, longitude double")
+    assert spatial._first_search(spatial._on_sphere(points)) > spatial.NEAR[0]
+    got = {r["ID"]: r["target_id"] for r in spatial.nearest(points, points, exclude_same_id=True).collect()}
+
+    def chord(a, b):
+        at = [(math.cos(y) * math.cos(x), math.cos(y) * math.sin(x), math.sin(y)) for y, x in (map(math.radians, p[1:]) for p in (a, b))]
+        return math.dist(*at)
+
+    assert got == {p[0]: min((q for q in rows if q[0] != p[0]), key=lambda q: chord(p, q))[0] for p in rows}

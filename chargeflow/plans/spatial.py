@@ -28,6 +28,8 @@ PLACE = ["latitude", "longitude"]
 NEAR = (6, 4)  # first and last search around a point: 4 ** -k is about 1.6 and 25 km on the ground
 CROWD = 4  # targets in a target's cube, on average, above which the first search is a closer one
 CLOSEST = 12  # of about 40 cm; targets that crowd there are not told apart by smaller cubes
+ZONE = ["zx", "zy", "zz"]
+ZONES = 24  # zones in a row that a drive crosses
 DESCENT = range(1, 7)  # cube edges 4 ** -k
 
 
@@ -192,18 +194,18 @@ def stops_from(points: DataFrame, range_km: float = 250.0, start_id: int | None
     default.  ``hops`` is NULL for sites that no chain of drives reaches.  Each round
     looks only around the sites the last one reached for sites not reached yet, so no table
     of links is made."""
-    edge = _chord(range_km) * (1 + 1e-6) + 1e-12
+    edge = _chord(range_km) / ZONES + 1e-12
     if start_id is None:
         start_id = points.agg(F.min("ID")).first()[0]
+    zone = [F.floor(F.col(axis) / edge).alias(n) for axis, n in zip("xyz", ZONE)]
+    points = _on_sphere(points.select("ID", *PLACE)).select("ID", *PLACE, *zone).checkpoint()
     reached = points.where(F.col("ID") == F.lit(start_id)).select("ID").distinct().withColumn("hops", F.lit(0)).checkpoint()
-    left = points.where(F.col("ID") != F.lit(start_id)).select("ID", *PLACE).checkpoint()
+    left = points.where(F.col("ID") != F.lit(start_id))
     parts, hops, new = [reached], 0, reached
     while not new.isEmpty():
         hops += 1
-        frontier = points.join(new, "ID", "left_semi").select(*PLACE).distinct()
-        around = _around(_on_sphere(left), edge).select("ID", *PLACE, *CELL)
-        near = around.join(_on_sphere(frontier).select(F.struct(*PLACE).alias("t"), *_cell(2 * edge)), CELL)
-        new = near.where(_km_apart() <= range_km).select("ID").distinct().withColumn("hops", F.lit(hops)).checkpoint()
+        frontier = points.join(new, "ID", "left_semi").select(*PLACE, *ZONE).distinct()
+        new = _in_range(left, frontier, range_km, edge).distinct().withColumn("hops", F.lit(hops)).checkpoint()
         left = left.join(new, "ID", "left_anti").checkpoint()
         parts.append(new)
     out = left.select("ID").distinct().withColumn("hops", F.lit(None).cast("int"))
@@ -212,6 +214,30 @@ def stops_from(points: DataFrame, range_km: float = 250.0, start_id: int | None
     return out
 
 
+def _in_range(points: DataFrame, others: DataFrame, range_km: float, edge: float) -> DataFrame:
+    """IDs of the points with one of the others at most ``range_km`` away.
+
+    Both carry their zone, a cube of edge ``edge``.  The distance between two zones settles most points
+    at once; only those of zones at the very end of the range are compared one by one."""
+    chord, slack = _chord(range_km), math.sqrt(3) * edge  # places are that much nearer or farther than their zones' middles
+    reach = (chord + slack) * (1 + 1e-6)
+    middle = [((F.col(n) + 0.5) * edge).alias(axis) for axis, n in zip("xyz", ZONE)]
+    gap = _length([F.col(axis) - F.col(f"t.{axis}") for axis in "xyz"])
+    there = others.select(*ZONE).distinct().select(*ZONE, *middle)
+    there = there.select(F.struct(*there.columns).alias("t"), *_cell(2 * reach))
+
+    def near(zones: DataFrame) -> DataFrame:
+        return _around(zones.select(*ZONE, *middle), reach).join(there, CELL).withColumn("gap", gap).where(F.col("gap") <= reach)
+
+    nearest_zone = near(points.select(*ZONE).distinct()).groupBy(*ZONE).agg(F.min("gap").alias("gap")).checkpoint()
+    sure = F.col("gap") <= (chord - slack) * (1 - 1e-6)
+    whole = points.join(nearest_zone.where(sure), ZONE, "left_semi").select("ID")
+    pairs = near(nearest_zone.where(~sure)).select(*ZONE, *[F.col(f"t.{n}").alias(f"t{n}") for n in ZONE])
+    targets = others.select(F.struct(*PLACE).alias("t"), *[F.col(n).alias(f"t{n}") for n in ZONE])
+    some = points.join(pairs, ZONE).join(targets, [f"t{n}" for n in ZONE]).where(_km_apart() <= range_km).select("ID")
+    return whole.unionAll(some)
+
+
 def duplicate_site_clusters(records: DataFrame, radius_m: float = 50.0) -> DataFrame:
     """Sites of the same operator within ``radius_m`` of each other, grouped
     transitively; one row per ID in a cluster of two or more."""

@@ -169,3 +169,23 @@ def test_crowded_places_are_searched_closely(spark):
         return math.dist(*at)
 
     assert got == {p[0]: min((q for q in rows if q[0] != p[0]), key=lambda q: chord(p, q))[0] for p in rows}
+
+
+def test_reach_settles_zones_at_once(spark):
+    # 250 km are about 2.25 degrees of latitude: the second crowd is in range as a whole, the third in part.
+    rng = random.Random(9)
+    rows = [(i, (0, 1.5, 3.7)[i % 3] + rng.uniform(0, 0.3), rng.uniform(0, 0.1)) for i in range(900)]
+    points = spark.createDataFrame(rows, "ID long, latitude double, longitude double")
+    near = {p[0]: p for p in rows}
+
+    def km(a, b):
+        y, x, v, u = map(math.radians, (*a[1:], *b[1:]))
+        h = math.sin((v - y) / 2) ** 2 + math.cos(y) * math.cos(v) * math.sin((u - x) / 2) ** 2
+        return 2 * 6371.0088 * math.asin(math.sqrt(h))
+
+    want, new, hops = {0: 0}, [0], 0
+    while new:
+        hops += 1
+        new = [i for i in near if i not in want and any(km(near[i], near[j]) <= 250 for j in new)]
+        want |= dict.fromkeys(new, hops)
+    assert {r["ID"]: r["hops"] for r in spatial.stops_from(points).collect()} == want

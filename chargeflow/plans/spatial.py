@@ -6,8 +6,9 @@ same size everywhere, so neither the poles nor the antimeridian need care, and a
 points within half an edge length of a point lie in its own cube or the 7 on its nearer sides.
 Sites that share a coordinate are searched for as one.
 
-Nearest-neighbour search looks around each point first, in cubes small enough to hold few
-targets, then in larger ones.  The few points still without an answer descend from large cubes
+Nearest-neighbour search looks into each point's own cube first, small enough to hold few
+targets, and then only into the cubes that something nearer can lie in.  Points with nothing in their
+cube try larger ones.  The few points still without an answer descend from large cubes
 to small ones, keeping only cubes that can hold something nearer than a target already known.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,8 @@ from chargeflow.operators.components import connected_components
 
 CELL = ["cx", "cy", "cz"]
 PLACE = ["latitude", "longitude"]
-NEAR = (6, 4)  # first and last search around a point: 4 ** -k is about 1.6 and 25 km on the ground
-CROWD = 4  # targets in a target's cube, on average, above which the first search is a closer one
+NEAR = (6, 4)  # first and last search near a point: cubes of edge 2 * 4 ** -k, about 3 and 50 km on the ground
+CROWD = 16  # targets in a target's cube, on average, above which the first search is a closer one
 CLOSEST = 12  # of about 40 cm; targets that crowd there are not told apart by smaller cubes
 ZONE = ["zx", "zy", "zz"]
 ZONES = 24  # zones in a row that a drive crosses
@@ -107,22 +109,41 @@ def nearest(points: DataFrame, targets: DataFrame, exclude_same_id: bool) -> Dat
     remaining = points.select(*keys)
     settled = []
     for k in range(_first_search(places), NEAR[1] - 1, -1):
-        edge = 4.0 ** -k
-        pairs = _around(_on_sphere(remaining), edge).join(places.select(F.struct(*places.columns).alias("t"), *_cell(2 * edge)), CELL)
-        # Anything nearer than this is in these cubes.  Farther pairs are dropped before they are sorted by point.
-        sure_km = 2 * math.asin(edge / 2) * EARTH_RADIUS_KM * (1 - 1e-9)
-        best = remaining.join(_closest(pairs, exclude_same_id, sure_km), keys, "left").checkpoint()
-        settled.append(best.where("distance_km IS NOT NULL"))
-        remaining = best.where("distance_km IS NULL").select(*keys)
+        edge = 2 * 4.0 ** -k
+        cubes = places.select(F.struct("low", "high", *PLACE).alias("t"), *_cell(edge))
+        # Grouped by cube too, the rows stay where the join has put them.
+        own = _on_sphere(remaining).select(*keys, *_cell(edge)).join(cubes, CELL, "left")
+        known = own.groupBy(*keys, *CELL).agg(F.min(_candidate(exclude_same_id)).alias("b")) \
+            .select(*keys, "b.target_id", "b.distance_km").checkpoint()
+        settled += _improved(known.where("distance_km IS NOT NULL"), cubes, edge, exclude_same_id)
+        remaining = known.where("distance_km IS NULL").select(*keys)
         if remaining.isEmpty():
             break
     else:
-        far = _closest(_descend(_on_sphere(remaining), places, exclude_same_id), exclude_same_id)
+        far = _descend(_on_sphere(remaining), places, exclude_same_id).groupBy(*keys) \
+            .agg(F.min(_candidate(exclude_same_id)).alias("b")).select(*keys, "b.target_id", "b.distance_km")
         settled.append(remaining.join(far, keys, "left").checkpoint())
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, settled)
+
+
+def _improved(known: DataFrame, cubes: DataFrame, edge: float, exclude_same_id: bool) -> list[DataFrame]:
+    """The closest targets of points that know the closest one in their own cube, in two parts.
+
+    Anything nearer lies within that distance.  Most points are done, as that stays in their cube; the
+    others look into the further cubes that it touches."""
+    keys = ["ID", *PLACE]
+    reach = 2 * F.sin(F.col("distance_km") / (2 * EARTH_RADIUS_KM)) * (1 + 1e-9) + 1e-12
+    ends = [[F.floor((F.col(axis) + sign * reach) / edge) for sign in (-1, 0, 1)] for axis in "xyz"]
+    inside = reduce(Column.__and__, (low == high for low, _, high in ends))
+    placed = _on_sphere(known)
+    others = placed.where(~inside).select(*known.columns, *[own.alias(f"own_{n}") for n, (_, own, _) in zip(CELL, ends)],
+                                          *[F.sequence(low, high).alias(f"all_{n}") for n, (low, _, high) in zip(CELL, ends)])
+    for n in CELL:
+        others = others.withColumn(n, F.explode(f"all_{n}")).drop(f"all_{n}")
+    others = others.where(~reduce(Column.__and__, (F.col(n) == F.col(f"own_{n}") for n in CELL))).select(*known.columns, *CELL)
+    best = F.least(F.struct("distance_km", "target_id"), _candidate(exclude_same_id))  # skips NULL
+    found = others.join(cubes, CELL, "left").groupBy(*keys).agg(F.min(best).alias("b"))
+    return [placed.where(inside).select(*known.columns), found.select(*keys, "b.target_id", "b.distance_km").checkpoint()]
 
 
 def _first_search(places: DataFrame) -> int:
@@ -141,11 +162,10 @@ def _answer(exclude_same_id: bool) -> Column:
     return F.when(F.col("t.low") != F.col("ID"), F.col("t.low")).when(F.col("t.high") != F.col("ID"), F.col("t.high"))
 
 
-def _closest(pairs: DataFrame, exclude_same_id: bool, within_km: float = math.inf) -> DataFrame:
-    found = pairs.select("ID", *PLACE, _km_apart().alias("distance_km"), _answer(exclude_same_id).alias("target_id"))
-    best = found.where(F.col("target_id").isNotNull() & (F.col("distance_km") <= within_km)).groupBy("ID", *PLACE).agg(
-        F.min(F.struct("distance_km", "target_id")).alias("b"))
-    return best.select("ID", *PLACE, "b.target_id", "b.distance_km")
+def _candidate(exclude_same_id: bool) -> Column:
+    """The place ``t`` as an answer that sorts by distance and ID, NULL when it is none."""
+    answer = _answer(exclude_same_id)
+    return F.when(answer.isNotNull(), F.struct(_km_apart().alias("distance_km"), answer.alias("target_id")))
 
 
 def _descend(points: DataFrame, places: DataFrame, exclude_same_id: bool) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from chargeflow.operators.components import connected_components
 from chargeflow import jobs
@@ -171,6 +172,18 @@ def test_crowded_places_are_searched_closely(spark):
     assert got == {p[0]: min((q for q in rows if q[0] != p[0]), key=lambda q: chord(p, q))[0] for p in rows}
 
 
+def test_only_points_near_a_border_look_into_other_cubes(spark):
+    # Invented sites in two cubes of edge 0.01, whose common border is at y = 0 (longitude 0).
+    rows = [(i, 0.2, 0.1 + 0.001 * i) for i in range(200)] + [(900, 0.2, 0.00003), (901, 0.2, -0.00003)]
+    points = spark.createDataFrame(rows, "ID long, latitude double, longitude double")
+    places = spatial._on_sphere(points.withColumns({"low": F.col("ID"), "high": F.col("ID")}))
+    cubes = places.select(F.struct("low", "high", *spatial.PLACE).alias("t"), *spatial._cell(0.01))
+    known = points.withColumns({"target_id": F.lit(7).cast("long"), "distance_km": F.lit(0.01)}).where("ID <> 901")
+    inside, others = spatial._improved(known, cubes, 0.01, True)
+    assert inside.count() == 200
+    assert [(r.ID, r.target_id) for r in others.collect()] == [(900, 901)]
+
+
 def test_reach_settles_zones_at_once(spark):
     # 250 km are about 2.25 degrees of latitude: the second crowd is in range as a whole, the third in part.
     rng = random.Random(9)

@@ -24,7 +24,7 @@ from chargeflow.llm.vocabulary import slices
 from chargeflow.session import run_folder
 
 SEED_BYTES = 64  # length of the short strings whose hashes become keys
-STRETCH = 1 << 22  # bytes hashed at once
+STRETCH = 1 << 20  # bytes hashed at once; a worker holds some 100 bytes for each
 KEY_ENTRIES = 8_000  # entries of a key whose windows one task compares; larger keys get more tasks
 COMMON_SHARE = 0.001  # of all entries: keys and texts above it are counted apart
 ENTRY = "key bigint, context bigint, doc_id bigint, first bigint, last bigint, loops boolean"
@@ -150,7 +150,7 @@ def repeated_spans(docs: DataFrame, match_bytes: int = 200, batches: int = 2) ->
     strings of ``match_bytes`` bytes cover which also start elsewhere in any text.  ``first``
     marks where such strings stand for the first time, by ``doc_id`` and place."""
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")) \
+    long_texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")) \
         .where(F.octet_length("text") >= match_bytes)
 
     def index(batches_):
@@ -166,7 +166,7 @@ def repeated_spans(docs: DataFrame, match_bytes: int = 200, batches: int = 2) ->
 
     family = SuffixLevels(spark)
     for number in range(batches):
-        batch = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == number)
+        batch = long_texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == number)
         family.add(batch.mapInArrow(index, ENTRY))
     folder = run_folder(spark, "repeats")
     family.repeated().write.parquet(folder)
@@ -191,12 +191,17 @@ def _partly_repeated(docs: DataFrame, entries: DataFrame, match_bytes: int) -> D
     def cut(batches):
         for batch in batches:
             for part in slices(batch, 1):
+                part = part.filter(part.column(2).is_valid())
                 rows = [(e["key"], doc_id, e["first"], e["shares"], e["copied"], text[e["first"]:e["last"] + match_bytes])
                         for doc_id, text, some in zip(*(c.to_pylist() for c in part.columns)) for e in some]
-                yield pa.record_batch([pa.array(c) for c in zip(*rows)],
-                                      names=["key", "doc_id", "first", "shares", "copied", "text"])
-
-    texts = docs.join(wanted, "doc_id").select("doc_id", "text", "entries") \
+                if rows:
+                    yield pa.record_batch([pa.array(c) for c in zip(*rows)],
+                                          names=["key", "doc_id", "first", "shares", "copied", "text"])
+
+    # A left join of unfiltered texts, like the one that cuts the repeats out: Spark then shuffles the texts once for both.
+    text = F.when(F.col("entries").isNotNull(), F.col("text").cast("binary"))
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left") \
+        .select(F.col("doc_id").cast("long"), text.alias("text"), "entries") \
         .mapInArrow(cut, "key bigint, doc_id bigint, first bigint, shares bigint, copied boolean, text binary")
     # Each task of a large key reads all its entries and keeps a share of their windows.
     dealt = texts.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares").cast("int") - 1))) \

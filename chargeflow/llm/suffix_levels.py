@@ -2,10 +2,11 @@
 
 Only some suffixes are indexed.  Every window of ``match_bytes`` bytes is filed under
 the smallest hash of the short strings in it, so equal windows meet under one key,
-and neighbouring windows with the same key form one entry, about one per 70 bytes.
-A batch's entries, sorted by key, are its sparse suffix array.  Arrays form levels:
-two of one size are merged into the next, so n batches leave about log2(n) levels.
-One shuffle by key brings the entries of all levels together.  Entries whose text matches only in part are compared window by
+and neighbouring windows with the same key form one entry, about one per 80 bytes.
+The sorted keys of a batch's entries are its sparse suffix array.  Arrays form levels: a new
+batch is scanned against all stored ones and merged with those of its size, so n batches
+leave about log2(n) levels.  These tell which entries share a key with others; only such
+entries are looked at further.  Those whose text matches only in part are compared window by
 window.
 """
 
@@ -23,7 +24,7 @@ from chargeflow.llm.columns import unused
 from chargeflow.llm.vocabulary import slices
 from chargeflow.session import run_folder
 
-SEED_BYTES = 64  # length of the short strings whose hashes become keys
+SEED_BYTES = 48  # length of the short strings whose hashes become keys; shorter ones make fewer entries
 STRETCH = 1 << 20  # bytes hashed at once; a worker holds some 100 bytes for each
 KEY_ENTRIES = 8_000  # entries of a key whose windows one task compares; larger keys get more tasks
 COMMON_SHARE = 0.001  # of all entries: keys and texts above it are counted apart
@@ -101,42 +102,55 @@ def _loops(seeds: np.ndarray, most: int) -> np.ndarray:
 
 
 class SuffixLevels:
-    """The family: ``add`` takes a batch's entries, ``repeated`` scans all levels at once."""
+    """The family: ``add`` takes a batch's entries, ``repeated`` gives those that may repeat."""
 
     def __init__(self, spark):
         self.spark = spark
-        self.levels: list[tuple[int, DataFrame]] = []  # how often merged, and the stored entries
+        self.batches: list[DataFrame] = []  # entries as they came
+        self.levels: list[tuple[int, DataFrame]] = []  # number of batches, and their array: the largest level first
 
     def add(self, entries: DataFrame) -> None:
-        """Store a batch as a level of its own, after merging equal levels into larger ones."""
-        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
-            (size, a), (_, b) = self.levels.pop(), self.levels.pop()
-            self.levels.append((size + 1, self._store(a.unionAll(b).repartition("key"))))
-        self.levels.append((0, self._store(entries)))
-
-    def _store(self, entries: DataFrame) -> DataFrame:
+        """Scan a batch against every stored level, and merge it with those no larger than itself.
+
+        One pass over the sorted keys does both.  An array has each key of its batches once: ``own`` counts
+        its entries there, ``near`` those in all batches up to the newest of the array."""
+        self.batches.append(self._store(entries))
+        size, merged = 1, []
+        while self.levels and self.levels[-1][0] == size:
+            merged.append(self.levels.pop()[1])
+            size *= 2
+        one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+        parts = [self.batches[-1].select("key", one.alias("own"), one.alias("near")),
+                 *(array.select("key", "own", F.col("own").alias("near")) for array in merged),
+                 *(array.select("key", none.alias("own"), F.col("own").alias("near")) for _, array in self.levels)]
+        array = reduce(DataFrame.unionAll, parts).groupBy("key").agg(F.sum("own").alias("own"), F.sum("near").alias("near"))
+        self.levels.append((size, self._store(array.where("own > 0").sortWithinPartitions("key"))))
+
+    def _store(self, rows: DataFrame) -> DataFrame:
         folder = run_folder(self.spark, "suffix-level")
-        entries.sortWithinPartitions("key", "context").write.parquet(folder)
+        rows.write.parquet(folder)
         return self.spark.read.parquet(folder)
 
     def repeated(self) -> DataFrame:
         """Entries that may repeat, their key being there more than once: ``alike`` counts
         entries with the same text, ``near`` those with the same key, and ``shown`` marks
         one of those alike."""
-        entries = reduce(DataFrame.unionAll, (level for _, level in self.levels))
-        # Keys and texts with a large share of all entries are counted with partial sums; windows would
+        entries = reduce(DataFrame.unionAll, self.batches)
+        arrays = reduce(DataFrame.unionAll, (array for _, array in self.levels))
+        # The newest array with a key has seen all its entries.
+        near = self._store(arrays.where("near > 1").groupBy("key").agg(F.max("near").alias("near")))
+        # Keys and texts with a large share of all entries are counted with partial sums; a join or window would
         # bring each of them into one task.  There are at most 1 / COMMON_SHARE of either.
-        often = entries.freqItems(["key", "context"], COMMON_SHARE).first()
-        common_key, common_text = (F.col(c).isin(often[f"{c}_freqItems"] or []) for c in ("key", "context"))
-        per_key = F.broadcast(entries.where(common_key).groupBy("key").agg(F.count(F.lit(1)).alias("near")))
-        per_text = F.broadcast(entries.where(common_key & common_text).groupBy("key", "context").agg(
-            F.count(F.lit(1)).alias("alike"), F.min(F.struct("doc_id", "first")).alias("earliest")))
-        rare = entries.where(~common_key).withColumn("near", F.count(F.lit(1)).over(Window.partitionBy("key")))
-        common = entries.where(common_key).join(per_key, "key")
-        many = common.where(common_text).where("near > 1 or loops").join(per_text, ["key", "context"]) \
-            .withColumn("shown", F.struct("doc_id", "first") == F.col("earliest")).drop("earliest")
+        many = COMMON_SHARE * (arrays.agg(F.sum("own")).first()[0] or 0)
+        common_keys = F.broadcast(near.where(F.col("near") > many))
+        rare = entries.join(common_keys, "key", "left_anti").join(near, "key", "left").fillna(1, ["near"])
+        common = entries.join(common_keys, "key")
+        texts = common.groupBy("key", "context").agg(F.count(F.lit(1)).alias("alike"), F.min(F.struct("doc_id", "first")).alias("earliest"))
+        common = common.join(F.broadcast(texts.where(F.col("alike") > many)), ["key", "context"], "left")
+        shown = F.struct("doc_id", "first") == F.col("earliest")
         # Each part is counted by text before the union, so that rare keys are shuffled once.
-        return self._by_text(rare).unionByName(self._by_text(common.where(~common_text))).unionByName(many)
+        return self._by_text(rare).unionByName(self._by_text(common.where("alike is null").drop("earliest"))) \
+            .unionByName(common.where("alike is not null").withColumn("shown", shown).drop("earliest"))
 
     @staticmethod
     def _by_text(entries: DataFrame) -> DataFrame:
@@ -145,7 +159,7 @@ class SuffixLevels:
             .withColumn("shown", F.row_number().over(text.orderBy("doc_id", "first")) == 1)
 
 
-def repeated_spans(docs: DataFrame, match_bytes: int = 200, batches: int = 2) -> DataFrame:
+def repeated_spans(docs: DataFrame, match_bytes: int = 200, batches: int = 3) -> DataFrame:
     """``(doc_id, spans)`` for documents with repeats: byte ranges (start, end, first) that
     strings of ``match_bytes`` bytes cover which also start elsewhere in any text.  ``first``
     marks where such strings stand for the first time, by ``doc_id`` and place."""

@@ -150,6 +150,23 @@ def test_repeats_are_those_of_all_windows(spark, monkeypatch, batches, common_sh
         assert empty.kept_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_new_batches_are_scanned_against_stored_levels(spark):
+    family = suffix_levels.SuffixLevels(spark)
+    batches = [[1, 2, 2], [3, 1], [4, 5], [6], [1, 4, 7]]
+    sizes = []
+    for number, keys in enumerate(batches):
+        rows = [(key, 10 * key + number % 2, number, place, place, False) for place, key in enumerate(keys)]
+        family.add(spark.createDataFrame(rows, suffix_levels.ENTRY))
+        sizes.append([size for size, _ in family.levels])
+    assert sizes == [[1], [2], [2, 1], [4], [4, 1]]
+    merged, newest = ({r.key: (r.own, r.near) for r in array.collect()} for _, array in family.levels)
+    assert merged == {1: (2, 2), 2: (2, 2), 3: (1, 1), 4: (1, 1), 5: (1, 1), 6: (1, 1)}
+    assert newest == {1: (1, 3), 4: (1, 2), 7: (1, 1)}
+    found = {(r.doc_id, r.first): (r.key, r.near, r.alike) for r in family.repeated().collect()}
+    assert found == {(0, 0): (1, 3, 2), (1, 1): (1, 3, 1), (4, 0): (1, 3, 2), (0, 1): (2, 2, 2), (0, 2): (2, 2, 2),
+                     (2, 0): (4, 2, 2), (4, 1): (4, 2, 2)}
+
+
 def test_first_copies_of_passages_can_stay(spark):
     draw = random.Random(5)
     passage, other = ("".join(draw.choice("abcdefgh ij") for _ in range(n)) for n in (700, 300))

@@ -25,7 +25,7 @@ from chargeflow.llm.vocabulary import slices
 from chargeflow.session import run_folder
 
 SEED_BYTES = 48  # length of the short strings whose hashes become keys; shorter ones make fewer entries
-STRETCH = 1 << 20  # bytes hashed at once; a worker holds some 100 bytes for each
+STRETCH = 1 << 18  # bytes hashed at once; a worker holds some 100 bytes for each
 KEY_ENTRIES = 8_000  # entries of a key whose windows one task compares; larger keys get more tasks
 COMMON_SHARE = 0.001  # of all entries: keys and texts above it are counted apart
 ENTRY = "key bigint, context bigint, doc_id bigint, first bigint, last bigint, loops boolean"
@@ -284,12 +284,19 @@ def _covered(size: int, spans: list[dict]) -> np.ndarray:
     return np.cumsum(depth)[:-1] > 0
 
 
-def _cut_out(text: bytes, spans: list[dict] | None, keep_first: bool, whole_characters: bool) -> dict:
+def _loop_starts(text: bytes, spans: list[dict], match_bytes: int) -> list[dict]:
+    """Strings that stand for the first time and start again before they end, as in a row of equal words."""
+    starts = {s["end"] - match_bytes for s in spans if s["first"]}
+    return [{"start": a, "end": a + match_bytes} for a in starts
+            if text.find(text[a:a + match_bytes], a + 1, a + 2 * match_bytes - 1) >= 0]
+
+
+def _cut_out(text: bytes, spans: list[dict] | None, match_bytes: int, keep_first: bool, whole_characters: bool) -> dict:
     if not spans:
         return {"kept": text, "removed": []}
     if keep_first:
         gone = _covered(len(text), [s for s in spans if s["first"] is False])
-        gone &= ~_covered(len(text), [s for s in spans if s["first"]])
+        gone &= ~_covered(len(text), _loop_starts(text, spans, match_bytes))
     else:
         gone = _covered(len(text), spans)
     rest = np.frombuffer(text, np.uint8)[~gone].tobytes()
@@ -305,8 +312,9 @@ def remove_repeats(docs: DataFrame, match_bytes: int = 200, out_col: str = "cut"
     byte ranges taken out.
 
     A byte goes if a string of ``match_bytes`` bytes around it also starts anywhere
-    else, in any text; strings are judged on the input.  With ``keep_first`` each such string
-    stays where it stands first, by ``doc_id`` and place.  NULL texts count as empty,
+    else, in any text; strings are judged on the input.  With ``keep_first`` it goes
+    only if such a string stood before, by ``doc_id`` and place; of text that repeats itself without a
+    break, one string stays.  NULL texts count as empty,
     shorter texts stay whole.  ``doc_id`` is unique.  A column named ``out_col`` is replaced;
     others stay.  ``whole_characters`` also drops what is left of a character cut in two."""
     of = unused("repeats", docs)
@@ -315,7 +323,7 @@ def remove_repeats(docs: DataFrame, match_bytes: int = 200, out_col: str = "cut"
     kind = pa.struct([("kept", pa.binary()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
 
     def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array((_cut_out(t.as_py(), s.as_py(), keep_first, whole_characters) for t, s in zip(texts, spans)), kind)
+        return pa.array((_cut_out(t.as_py(), s.as_py(), match_bytes, keep_first, whole_characters) for t, s in zip(texts, spans)), kind)
 
     return docs.join(spans, docs["doc_id"] == F.col(f"{of}.doc_id"), "left") \
         .withColumn(out_col, F.arrow_udf(cut_out, CUT)(text, F.col(f"{of}.spans"))).drop(of)

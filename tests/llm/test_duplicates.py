@@ -183,11 +183,14 @@ def test_first_copies_of_passages_can_stay(spark):
                                  "doc_id long, text string, repeats int, cut string")
     kept = {r.doc_id: r for r in suffix_levels.remove_repeats(docs, keep_first=True).collect()}
     assert [kept[i].cut.kept.decode() for i in (0, 1, 7)] == [texts[i] for i in (0, 1, 7)]  # first copies
-    left = "\0".join(r.cut.kept.decode(errors="replace") for r in kept.values())
-    for text in filter(str.isascii, filter(None, texts)):  # no string is lost altogether, such as the seam in text 2
-        assert all(text[k:k + 200] in left for k in range(len(text) - 199) if text.count(text[k:k + 200]) > 1
-                   or sum(text[k:k + 200] in (t or "") for t in texts) > 1)
-    for i in (3, 4, 8, 9, 10):
+    before = set()
+    for i, text in enumerate((t or "").encode() for t in texts):  # exactly what stood before goes, also beside the new seam in text 2
+        gone = np.zeros(len(text), bool)
+        for k in range(len(text) - 199):
+            gone[k:k + 200] |= text[k:k + 200] in before
+            before.add(text[k:k + 200])
+        assert i == 5 or kept[i].cut.kept == np.frombuffer(text, np.uint8)[~gone].tobytes(), i
+    for i in (2, 3, 4, 8, 9, 10):
         assert not any(c.isalpha() for c in kept[i].cut.kept.decode()), i
     assert kept[5].cut.kept == b"z" * 200 and kept[6].cut.kept == b"" and kept[0].repeats == 7
     own_text = "".join(c for c in texts[3] if c.isdigit())

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import random
 import statistics
 
+import numpy as np
+import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from chargeflow import jobs
+from chargeflow.plans import models
 from tests.conftest import duck_rows
 from chargeflow.plans.reports_sql import NEWEST_CTE, VALID_SQL
 
@@ -33,6 +38,35 @@ def test_kmeans_is_a_fixed_point(spark, sf001):
         assert own <= best + 1e-9
 
 
+@pytest.mark.parametrize("border", [40, 50_000])
+def test_kmeans_trains_on_cells_and_settles_near_borders(spark, monkeypatch, border):
+    trained = []
+
+    class Counted(KMeans):
+        def fit(self, rows):
+            trained.append(rows.count())
+            return super().fit(rows)
+
+    monkeypatch.setattr(models, "KMeans", Counted)
+    monkeypatch.setattr(models, "BORDER", border)
+    draw = random.Random(4)
+    points = [(i, draw.gauss(10, 0.3), draw.gauss(20, 0.3)) for i in range(3000)]
+    rows = models.kmeans_sites(spark.createDataFrame(points + points[:500], "ID long, latitude double, longitude double"), k=6).collect()
+    assert len(rows) == 3500 and trained[0] < 1000
+    places, cluster = np.array([(r.latitude, r.longitude) for r in rows]), np.array([r.cluster for r in rows])
+    means = np.array([places[cluster == c].mean(axis=0) for c in range(6)])
+    assert np.allclose(means[cluster], [(r.centroid_lat, r.centroid_lon) for r in rows], rtol=0, atol=1e-8)
+    assert (((places[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == cluster).all()
+
+
+def test_kmeans_of_few_places(spark):
+    points = [(1, 10.0, 20.0), (2, 10.0, 20.0), (3, 10.001, 20.0), (4, 10.0, 20.001)]
+    for some, clusters in ((points, 3), (points[:2], 1), ([], 0)):
+        rows = models.kmeans_sites(spark.createDataFrame(some, "ID long, latitude double, longitude double")).collect()
+        assert len(rows) == len(some) and {r.cluster for r in rows} == set(range(clusters))
+        assert all((r.latitude, r.longitude) == (r.centroid_lat, r.centroid_lon) for r in rows)
+
+
 def test_imputation_beats_median_baseline(spark, sf001):
     t = jobs.FeedTables(spark, sf001)
     out = jobs.impute_missing_power(spark, sf001)
